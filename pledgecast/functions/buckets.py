@@ -1,0 +1,15 @@
+"""Reproducible assignment of rows to sides and folds by a hash of their key."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def hash_bucket(key: Column | str, seed: int, buckets: int = 100) -> Column:
+    """The first eight hex digits of md5('<seed>:<key>') modulo `buckets`; a null key hashes as ''.
+
+    MD5 exists in every SQL engine, so anyone can recompute a row's side.
+    """
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(key, F.lit(""))))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
