@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # ASCII letters, digits and underscore; accents and apostrophes separate tokens.
 TOKEN_PATTERN = r"\w+"
+# Tokens are lower-case whatever their pattern, so a capital letter can delimit them.
+_TOKEN_END = "X"
 
 
 def joined_text(first: Column | str, *others: Column | str) -> Column:
@@ -53,10 +55,34 @@ class Tokenizer:
         """All tokens in text order, repeats kept. Null text has none."""
         return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(self.pattern), 0)
 
-    def is_term(self, token: Column) -> Column:
-        """Whether `token` survives the stop list."""
-        return ~token.isin(*self.stop_words) if self.stop_words else F.lit(True)
+    def token_runs(self, text: Column | str) -> Column:
+        """One entry per distinct token, which `run_token` and `run_length` turn into the token and its count.
 
-    def terms(self, tokens: Column | str) -> Column:
-        """The array `tokens` without its stop words, order and repeats kept."""
-        return F.filter(tokens, self.is_term)
+        Sorting brings equal tokens together and a pattern cuts out each run of them. Unlike array lambdas
+        this stays in generated code, and unlike a grouping it needs no shuffle.
+        """
+        chain = F.concat(F.array_join(F.sort_array(self.tokens(text)), _TOKEN_END), F.lit(_TOKEN_END))
+        return F.regexp_extract_all(chain, F.lit(rf"([^{_TOKEN_END}]++{_TOKEN_END})\1*+"), 0)
+
+    def is_term(self, token: str) -> Column:
+        """Whether the token, a column name or SQL expression, survives the stop list."""
+        return F.expr(self._is_term_sql(token))
+
+    def terms(self, tokens: str) -> Column:
+        """The array column `tokens` without its stop words, order and repeats kept."""
+        return F.expr(f"filter({tokens}, token -> {self._is_term_sql('token')})")
+
+    def _is_term_sql(self, token: str) -> str:
+        # Column.isin calls the JVM several times per word. Hexadecimal literals need no escaping.
+        listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in self.stop_words)
+        return f"{token} NOT IN ({listed})" if listed else "true"
+
+
+def run_token(run: Column | str) -> Column:
+    """The token that an entry of `Tokenizer.token_runs` stands for."""
+    return F.substring_index(run, _TOKEN_END, 1)
+
+
+def run_length(run: Column | str) -> Column:
+    """How often the token of an entry of `Tokenizer.token_runs` occurs."""
+    return (F.octet_length(run) / (F.octet_length(run_token(run)) + 1)).cast("bigint")

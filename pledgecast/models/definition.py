@@ -17,6 +17,8 @@ from pledgecast.sources.versions import VersionedFolder
 FEATURE_GROUPS = ("text", "numbers", "categories")
 # Far more than a penalised fit needs, so that the tolerance ends it.
 ITERATIONS_TO_CONVERGE = 1_000
+# Under an L1 penalty the last steps are so small that the usual tolerance would end a fit too soon.
+L1_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ class ModelDefinition:
 
     def converged(self, penalty: float, mix: float = 0.0) -> ModelDefinition:
         """This definition with a penalty, run to its unique optimum so that results can be reproduced."""
-        return replace(self, penalty=penalty, mix=mix, max_iterations=ITERATIONS_TO_CONVERGE)
+        tolerance = min(self.tolerance, L1_TOLERANCE) if mix else self.tolerance
+        return replace(self, penalty=penalty, mix=mix, max_iterations=ITERATIONS_TO_CONVERGE, tolerance=tolerance)
 
     def grid(self, **axes: Sequence[Any]) -> list[ModelDefinition]:
         """One variant per combination of the given field values, the last axis changing fastest."""

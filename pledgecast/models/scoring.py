@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from pledgecast.functions.scores import decision, sigmoid
 from pledgecast.models.definition import ModelDefinition
-from pledgecast.operators.features import TERM_PREFIX, feature_amounts
+from pledgecast.operators.features import INTERCEPT, TERM_PREFIX, feature_amounts
 from pledgecast.operators.joins import Lookup
 from pledgecast.operators.ordering import top_per_group
 from pledgecast.schemas import KEY, LABEL
 
-INTERCEPT = "intercept"
-
 
 @dataclass(frozen=True)
 class Model:
@@ -35,15 +33,9 @@ class Model:
         """`weight` and `scale`, the value of one occurrence, of every feature that a campaign can have."""
         feature = F.col("feature")
         is_text = feature.startswith(TERM_PREFIX)
-        is_usable = ~is_text | self.definition.tokenizer.is_term(F.substr(feature, F.lit(len(TERM_PREFIX) + 1)))
+        is_usable = ~is_text | self.definition.tokenizer.is_term(f"substr(feature, {len(TERM_PREFIX) + 1})")
         scale = F.coalesce(F.when(is_text, F.col("idf")), F.lit(1.0))
-        return Lookup(self.weights.where(is_usable).select(feature, "weight", scale.alias("scale")), "feature")
-
-    @cached_property
-    def intercept(self) -> float:
-        """The margin of a campaign without any feature; 0 if the table has no such row."""
-        found = self.weights.where(F.col("feature") == INTERCEPT).select("weight").take(1)
-        return found[0].weight if found else 0.0
+        return Lookup.computed(self.weights.where(is_usable).select(feature, "weight", scale.alias("scale")), "feature")
 
     def decide(self, margin: Column) -> Column:
         """The 0/1 prediction for a margin of this model."""
@@ -67,7 +59,7 @@ class Model:
         contributions = (
             self.lookup.join(amounts)
             .selectExpr(*keep, "feature", "amount * scale * weight AS contribution")
-            .where("contribution != 0")
+            .where(f"contribution != 0 AND feature != '{INTERCEPT}'")
         )
         top = top_per_group(contributions, keep, [F.abs("contribution").desc(), "feature"], k)
         return top.select(*keep, "place", "feature", "contribution")
@@ -86,7 +78,7 @@ def margins(rows: DataFrame, keep: Sequence[str], models: Mapping[str, Model]) -
     for name, model in models.items():
         contribution = F.expr("coalesce(amount * scale * weight, 0D)")
         entries = model.lookup.join(entries, "left").select(*entries.columns, contribution.alias(name))
-    return entries.groupBy(*keep).agg(*((F.sum(name) + model.intercept).alias(name) for name, model in models.items()))
+    return entries.groupBy(*keep).agg(*(F.sum(name).alias(name) for name in models))
 
 
 def predictions_by_model(rows: DataFrame, models: Mapping[str, Model], key: str = KEY) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.functions.scores import log_loss, sigmoid
-from pledgecast.models.scoring import INTERCEPT
+from pledgecast.operators.features import INTERCEPT
 from pledgecast.operators.profiling import for_every_column
 from pledgecast.schemas import LABEL
-from pledgecast.sources.scratch import checkpoint
+from pledgecast.sources.scratch import checkpoint, checkpoint_measuring
 
 log = logging.getLogger(__name__)
 
@@ -48,17 +48,14 @@ def fit_per_group(
             F.count("*").alias("n"), F.avg(LABEL).alias("rate")
         )
     )
-    moments = checkpoint(
-        rows.groupBy(F.col(group).alias("key"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg(LABEL).alias("rate"),
-            F.array(*map(F.avg, columns)).alias("center"),
-            F.array(*map(F.stddev_samp, columns)).alias("spread"),
-        )
-        .where("rate > 0 AND rate < 1")
+    summaries = rows.groupBy(F.col(group).alias("key")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(LABEL).alias("rate"),
+        F.array(*map(F.avg, columns)).alias("center"),
+        F.array(*map(F.stddev_samp, columns)).alias("spread"),
     )
-    n_shards = max(1, math.ceil(moments.count() / groups_per_shard))
+    moments, n_groups = checkpoint_measuring(summaries.where("rate > 0 AND rate < 1"), F.count("*"))
+    n_shards = max(1, math.ceil(n_groups / groups_per_shard))
     fitted = []
     for shard in range(n_shards):
         in_shard = F.pmod(F.xxhash64("key"), F.lit(n_shards)) == shard

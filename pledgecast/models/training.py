@@ -2,9 +2,12 @@
 
 Tuning and experiments fit many models that differ in their rows, vocabulary or penalty. Reading the
 text is the costly part, so a `Workbench` does it only twice, however many fits follow: once to count
-terms, and once to write every row's counts as a vector. Each fit then weights those vectors by the idf
-of its own rows, with 0 for whatever its own rows would not have made a feature. Held-out rows thus
+terms, and once to write every row's counts as a vector. Each fit then blanks the slots that
+its own rows would not have made features, and takes its idf from those rows too. Held-out rows thus
 never influence a model, exactly as if the feature steps were refitted every time.
+
+Standardising a feature cancels any factor on it, so fits run on the counts, and the idf is divided out
+of the weights afterwards.
 """
 
 from __future__ import annotations
@@ -20,12 +23,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pledgecast.models.definition import ModelDefinition
-from pledgecast.models.scoring import INTERCEPT, Model
-from pledgecast.models.vectors import FeatureRule, VectorLayout, dot, multiplied
+from pledgecast.models.scoring import Model
+from pledgecast.models.vectors import COUNTS, FeatureRule, VectorLayout, dot, multiplied
+from pledgecast.operators.features import INTERCEPT
 from pledgecast.schemas import LABEL, MODEL_WEIGHTS
 from pledgecast.sources.scratch import short_lived_path
 
@@ -60,7 +64,7 @@ class Trial:
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """A trial's coefficients, by slot of the workbench's layout. `objective` is None if a label was absent."""
+    """A trial's weights per count, by slot of the workbench's layout. `objective` is None if a label was absent."""
 
     trial: Trial
     is_used: np.ndarray
@@ -78,7 +82,8 @@ class Fit:
 class Workbench:
     """Labelled campaigns as count vectors in the shared folder, ready for the trials they were made for."""
 
-    def __init__(self, vectors: DataFrame, layout: VectorLayout, outcomes: dict[str, tuple[int, int]]) -> None:
+    def __init__(self, vectors: DataFrame, layout: VectorLayout, outcomes: dict[str, Sequence[int]]) -> None:
+        """`outcomes` has the successes and the failures of each selection of rows."""
         self._vectors = vectors
         self._layout = layout
         self._outcomes = outcomes
@@ -101,7 +106,11 @@ class Workbench:
 
         tasks = self._tasks(trial)
         rows = self._vectors.where(trial.fit_rows).coalesce(tasks)
+        has_value = is_used & (features.idf != 0)
+        if not has_value.all():
+            rows = multiplied(rows, has_value, "masked").selectExpr(LABEL, f"masked AS {COUNTS}")
         fitted = LogisticRegression(
+            featuresCol=COUNTS,
             labelCol=LABEL,
             family="binomial",
             regParam=definition.penalty,
@@ -109,7 +118,7 @@ class Workbench:
             maxIter=definition.max_iterations,
             tol=definition.tolerance,
             aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENT_FAN_IN))),
-        ).fit(multiplied(rows, features.scale * is_used, "features"))
+        ).fit(rows)
         objective = fitted.summary.objectiveHistory[-1]
         return Fit(trial, is_used, n_terms, fitted.coefficients.toArray(), fitted.intercept, objective)
 
@@ -129,8 +138,7 @@ class Workbench:
             rows, entries = self._vectors.where(selection), []
             for number, fit in enumerate(fits):
                 if fit.trial.judged_rows == selection:
-                    scale = self._layout.features[fit.trial.feature_rule].scale
-                    rows = dot(rows, fit.weights * scale, f"sum_{number}")
+                    rows = dot(rows, fit.weights, f"sum_{number}")
                     entries.append(F.struct(F.lit(number), F.col(f"sum_{number}") + fit.intercept))
             parts.append(rows.select(LABEL, F.inline(F.array(*entries)).alias("fit", "margin")))
         return reduce(DataFrame.unionByName, parts)
@@ -138,14 +146,16 @@ class Workbench:
     def model(self, fit: Fit) -> Model:
         """The fit as a model that outlives the workbench."""
         idf = self._layout.features[fit.trial.feature_rule].idf
-        weights = pa.table(
+        per_value = fit.weights / np.where(idf > 0, idf, 1.0)
+        table = pa.table(
             {
                 "feature": pa.array([INTERCEPT, *self._layout.names[fit.is_used]], pa.string()),
-                "weight": np.append(fit.intercept, fit.weights[fit.is_used]),
+                "weight": np.append(fit.intercept, per_value[fit.is_used]),
                 "idf": pa.array(np.append(np.nan, idf[fit.is_used]), from_pandas=True),
             }
         )
-        return Model(self._vectors.sparkSession.createDataFrame(weights, MODEL_WEIGHTS), fit.trial.definition)
+        weights = self._vectors.sparkSession.createDataFrame(table, MODEL_WEIGHTS)
+        return Model(weights.coalesce(math.ceil(table.num_rows / MIN_ROWS_PER_TASK)), fit.trial.definition)
 
     def _tasks(self, trial: Trial) -> int:
         return max(1, min(self._n_splits, self.n_rows(trial.fit_rows) // MIN_ROWS_PER_TASK))
@@ -160,20 +170,18 @@ def open_workbench(campaigns: DataFrame, trials: Sequence[Trial], tags: Sequence
     tokenizers = {trial.definition.tokenizer for trial in trials}
     if len(tokenizers) != 1:
         raise ValueError("a workbench needs at least one trial, and all its trials must share their tokenizer")
-    selections = list(dict.fromkeys(rows for trial in trials for rows in (trial.fit_rows, trial.judged_rows)))
-    outcomes = _count_outcomes(campaigns, selections)
-    rules = {trial.feature_rule: sum(outcomes[trial.fit_rows]) for trial in trials}
+    rules = list(dict.fromkeys(trial.feature_rule for trial in trials))
     layout = VectorLayout.fit(campaigns, tags, tokenizers.pop(), rules)
-    with short_lived_path(campaigns.sparkSession, "vectors") as path:
-        yield Workbench(layout.write_vectors(campaigns, [LABEL, *tags], path), layout, outcomes)
 
-
-def _count_outcomes(campaigns: DataFrame, selections: Sequence[str]) -> dict[str, tuple[int, int]]:
-    """The successes and failures among each selection of rows."""
-    counts = campaigns.selectExpr(
-        *(f"array(count_if(({rows}) AND {LABEL} = 1), count_if(({rows}) AND {LABEL} = 0))" for rows in selections)
-    )
-    return dict(zip(selections, map(tuple, counts.collect()[0])))
+    seen = Observation()
+    selections = {rows for trial in trials for rows in (trial.fit_rows, trial.judged_rows)}
+    outcomes = [
+        F.expr(f"array(count_if(({rows}) AND {LABEL} = 1), count_if(({rows}) AND {LABEL} = 0))").alias(rows)
+        for rows in selections
+    ]
+    with short_lived_path(campaigns.sparkSession, "vectors") as path:
+        vectors = layout.write_vectors(campaigns.observe(seen, *outcomes), [LABEL, *tags], path)
+        yield Workbench(vectors, layout, seen.get)
 
 
 def train(campaigns: DataFrame, definition: ModelDefinition) -> Model:

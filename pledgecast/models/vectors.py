@@ -7,7 +7,7 @@ of categories. Turning rows into vectors needs no shuffle.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.functions.codes import or_unknown
 from pledgecast.functions.text import Tokenizer
-from pledgecast.operators.features import TERM, feature_statistics, number_values, rank_features
-from pledgecast.operators.terms import inverse_document_frequency
+from pledgecast.operators.features import TERM, choose_features, feature_statistics, number_values
 from pledgecast.schemas import CATEGORY_FEATURES, NUMBER_FEATURES, layout
 from pledgecast.sources.tables import read_parquet
 
@@ -44,11 +43,6 @@ class FeatureSet(NamedTuple):
     is_present: np.ndarray
     idf: np.ndarray
 
-    @property
-    def scale(self) -> np.ndarray:
-        """What turns a count into the feature's value; 0 for absent features."""
-        return np.nan_to_num(self.idf, nan=1.0) * self.is_present
-
 
 @dataclass(frozen=True, eq=False)
 class VectorLayout:
@@ -62,10 +56,10 @@ class VectorLayout:
 
     @classmethod
     def fit(
-        cls, campaigns: DataFrame, tags: Sequence[str], tokenizer: Tokenizer, rules: Mapping[FeatureRule, int]
+        cls, campaigns: DataFrame, tags: Sequence[str], tokenizer: Tokenizer, rules: Sequence[FeatureRule]
     ) -> VectorLayout:
-        """Learn the features of all `rules`, given with the number of rows each selects, in one pass."""
-        chosen = _choose_features(feature_statistics(campaigns, tokenizer, tags), rules, is_grouped=bool(tags))
+        """Learn the features of all `rules` in one pass over the text."""
+        chosen = _collect_features(feature_statistics(campaigns, tokenizer, tags), rules, is_grouped=bool(tags))
         chosen["slot"] = chosen.groupby(["kind", "name"]).ngroup()
         counted = chosen.drop_duplicates("slot").sort_values("slot")
         is_term = (counted["kind"] == TERM).to_numpy()
@@ -76,7 +70,10 @@ class VectorLayout:
             own = chosen[chosen["rule"] == number]
             features[rule] = FeatureSet(np.arange(size) >= len(counted), np.full(size, np.nan))
             features[rule].is_present[own["slot"]] = True
-            features[rule].idf[own["slot"]] = own["idf"]
+            # Every row has exactly one country, so the countries' counts add up to the rows.
+            n_rows = own.loc[own["kind"] == CATEGORY_FEATURES[0], "n_campaigns"].sum()
+            terms = own[own["kind"] == TERM]
+            features[rule].idf[terms["slot"]] = np.log((n_rows + 1) / (terms["n_campaigns"] + 1))
 
         pairs = list(zip(counted["kind"], counted["name"]))
         return cls(
@@ -131,11 +128,11 @@ def _category_mark(column: str) -> str:
     return f"{column.upper()}:"
 
 
-def _choose_features(statistics: DataFrame, rules: Mapping[FeatureRule, int], is_grouped: bool) -> pd.DataFrame:
-    """Each rule's terms and categories: `rule` (its place in `rules`), `kind`, `name`, `idf`."""
+def _collect_features(statistics: DataFrame, rules: Sequence[FeatureRule], is_grouped: bool) -> pd.DataFrame:
+    """Each rule's terms and categories: `rule` (its place in `rules`), `kind`, `name`, `n_campaigns`."""
 
-    def per_rule(values: Sequence[int]) -> Column:
-        return F.get(F.array(*(F.lit(value).cast("bigint") for value in values)), "rule")
+    def per_rule(values: Iterable[int]) -> Column:
+        return F.get(F.lit(list(values)), "rule")
 
     applying = F.array(*(F.when(F.expr(rule.rows), number) for number, rule in enumerate(rules)))
     by_rule = statistics.withColumn("rule", F.explode(applying)).where(F.isnotnull("rule"))
@@ -143,15 +140,12 @@ def _choose_features(statistics: DataFrame, rules: Mapping[FeatureRule, int], is
         by_rule = by_rule.groupBy("rule", "kind", "name").agg(
             F.sum("n_uses").alias("n_uses"), F.sum("n_campaigns").alias("n_campaigns")
         )
-    ranking = rank_features(by_rule, per_rule([rule.min_df for rule in rules]), by=["rule"])
-    for (_, kind), size in ranking.sizes.items():
-        if kind != TERM and size > MAX_CATEGORIES:
-            raise ValueError(f"{kind} has {size:,} categories; a model can weigh at most {MAX_CATEGORIES:,}")
-
-    is_term = F.col("kind") == TERM
-    idf = inverse_document_frequency(per_rule(list(rules.values())), F.col("n_campaigns"))
-    kept = ranking.rows.where(~is_term | (F.col("rank") < per_rule([rule.vocabulary_size for rule in rules])))
-    return kept.select("rule", "kind", "name", F.when(is_term, idf).alias("idf")).toArrow().to_pandas()
+    sizes, min_dfs = per_rule(rule.vocabulary_size for rule in rules), per_rule(rule.min_df for rule in rules)
+    is_bounded = F.expr(f"kind = '{TERM}' OR group_size <= {MAX_CATEGORIES}")
+    refusal = F.raise_error(F.concat("kind", F.lit(f" has over {MAX_CATEGORIES:,} categories, too many for a model")))
+    checked = F.when(is_bounded, F.col("name")).otherwise(refusal).alias("name")
+    chosen = choose_features(by_rule, sizes, min_dfs, by=["rule"])
+    return chosen.select("rule", "kind", checked, "n_campaigns").toArrow().to_pandas()
 
 
 def _count_vectorizer(spark: SparkSession, vocabulary: Sequence[str]) -> CountVectorizerModel:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.operators.joins import Lookup
-from pledgecast.operators.ordering import rank_within
+from pledgecast.operators.ordering import with_rank
 from pledgecast.operators.profiling import cells
 from pledgecast.schemas import CATEGORY_FEATURES, MISSING_CATEGORY
 
@@ -30,35 +30,41 @@ class CategoryIndex:
     The numbers stay in a table, so a column may have any number of categories.
     """
 
-    table: DataFrame
-    sizes: dict[str, int]
+    columns: tuple[str, ...]
+    numbers: Lookup
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] = CATEGORY_FEATURES) -> CategoryIndex:
         """Learn the numbers of all `columns` from one scan."""
-        ranking = rank_within(category_counts(rows, columns), ["column_name"], [F.desc("n_rows"), "category"])
-        table = ranking.rows.selectExpr("column_name", "category", "int(rank) AS category_index", "n_rows")
-        return cls(table, {name: ranking.sizes[(name,)] for name in columns})
+        ranked = with_rank(category_counts(rows, columns), ["column_name"], [F.desc("n_rows"), "category"])
+        table = ranked.selectExpr("column_name", "category", "int(rank) AS category_index", "n_rows")
+        return cls(tuple(columns), Lookup.computed(table, "category"))
+
+    @property
+    def table(self) -> DataFrame:
+        """`column_name`, `category`, its `category_index` and the fitted rows `n_rows` that have it."""
+        return self.numbers.table
 
     def number(self, rows: DataFrame, on_unseen: OnUnseen = "error") -> DataFrame:
         """Add `<column>_index`. A category that was not fitted fails the query, or gives null if ignored."""
-        numbered = rows.fillna(MISSING_CATEGORY, list(self.sizes))
-        for name in self.sizes:
+        numbered = rows.fillna(MISSING_CATEGORY, list(self.columns))
+        for name in self.columns:
             index = f"{name}_index"
             own = self.table.where(F.col("column_name") == name).select("category", "category_index")
-            numbered = Lookup(own.toDF(name, index), name).join(numbered, "left")
+            numbered = replace(self.numbers, table=own.toDF(name, index), key=name).join(numbered, "left")
             if on_unseen == "error":
                 complaint = F.raise_error(F.concat(F.lit(f"unseen {name}: "), name))
                 numbered = numbered.withColumn(index, F.coalesce(index, complaint))
-        return numbered.select(*rows.columns, *(f"{name}_index" for name in self.sizes))
+        return numbered.select(*rows.columns, *(f"{name}_index" for name in self.columns))
 
     def one_hot(self, rows: DataFrame, drop_last: bool = True, on_unseen: OnUnseen = "error") -> DataFrame:
         """Add each one-hot vector as `<column>_slot`, the place of its 1, and `<column>_size`.
 
         A null slot is the all-zero vector: the rarest category with `drop_last`, or an ignored unseen one.
         """
+        n_categories = dict(self.table.groupBy("column_name").count().collect())
         vectors = []
-        for name, n_categories in self.sizes.items():
-            index, size = F.col(f"{name}_index"), max(n_categories - drop_last, 0)
+        for name in self.columns:
+            index, size = F.col(f"{name}_index"), max(n_categories.get(name, 0) - drop_last, 0)
             vectors += [F.when(index < size, index).alias(f"{name}_slot"), F.lit(size).alias(f"{name}_size")]
         return self.number(rows, on_unseen).select(*rows.columns, *vectors)

@@ -13,20 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.functions.codes import or_unknown
-from pledgecast.functions.text import Tokenizer
+from pledgecast.functions.text import Tokenizer, run_length, run_token
 from pledgecast.operators.categories import category_counts
 from pledgecast.operators.joins import Lookup
-from pledgecast.operators.ordering import Ranking, rank_within
-from pledgecast.operators.terms import (
-    VOCABULARY_SIZE,
-    inverse_document_frequency,
-    term_statistics,
-    with_token_counts,
-)
+from pledgecast.operators.ordering import with_rank
+from pledgecast.operators.terms import VOCABULARY_SIZE, inverse_document_frequency, term_statistics
 from pledgecast.schemas import CATEGORY_FEATURES, DOUBLE, INT, MISSING_NUMBER, NUMBER_FEATURES, STRING, layout
-from pledgecast.sources.scratch import checkpoint
 from pledgecast.sources.tables import small_table
 
+INTERCEPT = "intercept"
 TERM = "term"
 TERM_PREFIX = f"{TERM}:"
 FEATURE_SPACE = layout(slot=INT, feature=STRING, idf=DOUBLE)
@@ -40,20 +35,24 @@ def number_values() -> list[Column]:
 def feature_amounts(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer, merge_repeats: bool) -> DataFrame:
     """Each row's features before any weighting: `keep`, `feature`, `amount`. No shuffle.
 
-    A repeated token gives one row with its count if `merge_repeats`, else several of amount 1, which
-    is cheaper where amounts are only summed. Stop words are left to the join that follows.
+    A repeated token gives one row with its count if `merge_repeats`, else several of amount 1, which is
+    cheaper where amounts are only summed. The intercept and stop words are there for a join to keep or drop.
     """
-    names = [*map(F.lit, NUMBER_FEATURES), *(F.concat(F.lit(f"{name}:"), or_unknown(name)) for name in CATEGORY_FEATURES)]
-    amounts = F.array(*number_values(), *(F.lit(1.0) for _ in CATEGORY_FEATURES))
+    categories = [F.concat(F.lit(f"{name}:"), or_unknown(name)) for name in CATEGORY_FEATURES]
+    fixed = [*map(F.lit, NUMBER_FEATURES), F.lit(INTERCEPT), *categories]
+    entry, place = F.col("entry"), F.col("place")
     if merge_repeats:
-        rows, amounts = with_token_counts(rows, tokenizer), F.concat(amounts, "counts")
+        entries, token, count = tokenizer.token_runs("text"), run_token(entry), run_length(entry)
     else:
-        rows = rows.withColumn("tokens", tokenizer.tokens("text"))
-    entries = F.arrays_zip(F.concat(F.array(*names), "tokens").alias("name"), amounts.alias("amount"))
-    return rows.select(*keep, F.posexplode(entries).alias("place", "entry")).select(
+        entries, token, count = tokenizer.tokens("text"), entry, F.lit(1)
+    is_token = place >= len(fixed)
+    amount = F.when(is_token, count)
+    for number, value in enumerate(number_values()):
+        amount = amount.when(place == number, value)
+    return rows.select("*", F.posexplode(F.concat(F.array(*fixed), entries)).alias("place", "entry")).select(
         *keep,
-        F.expr(f"if(place < {len(names)}, entry.name, concat('{TERM_PREFIX}', entry.name)) AS feature"),
-        F.expr("coalesce(entry.amount, 1D) AS amount"),
+        F.when(is_token, F.concat(F.lit(TERM_PREFIX), token)).otherwise(entry).alias("feature"),
+        amount.otherwise(1.0).alias("amount"),
     )
 
 
@@ -71,53 +70,57 @@ def feature_statistics(rows: DataFrame, tokenizer: Tokenizer, by: Sequence[str]
     return terms.unionByName(categories)
 
 
-def rank_features(statistics: DataFrame, min_df: Column, by: Sequence[str] = ()) -> Ranking:
-    """Rank all categories, and the terms in at least `min_df` campaigns, by use within their kind."""
-    eligible = statistics.where((F.col("kind") != TERM) | (F.col("n_campaigns") >= min_df))
-    return rank_within(eligible, [*by, "kind"], [F.desc("n_uses"), "name"])
+def choose_features(
+    statistics: DataFrame, vocabulary_size: Column, min_df: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """All categories, and the most used of the terms in at least `min_df` campaigns, with `rank` in their kind."""
+    is_category = F.col("kind") != TERM
+    eligible = statistics.where(is_category | (F.col("n_campaigns") >= min_df))
+    ranked = with_rank(eligible, [*by, "kind"], [F.desc("n_uses"), "name"])
+    return ranked.where(is_category | (F.col("rank") < vocabulary_size))
 
 
 def fit_feature_space(
     training: DataFrame, tokenizer: Tokenizer, vocabulary_size: int = VOCABULARY_SIZE, min_df: int = 1
-) -> DataFrame:
+) -> Lookup:
     """The features that `training` gives rise to: `slot`, `feature` and, for terms, `idf`.
 
     Slots run through the vocabulary, the numbers, the countries and the currencies.
     """
-    ranking = rank_features(feature_statistics(training, tokenizer), F.lit(min_df))
+    chosen = choose_features(feature_statistics(training, tokenizer), F.lit(vocabulary_size), F.lit(min_df))
     kind, rank = F.col("kind"), F.col("rank")
-    n_terms = min(ranking.sizes[(TERM,)], vocabulary_size)
-    numbers = [(slot, name, None) for slot, name in enumerate(NUMBER_FEATURES, start=n_terms)]
+    sizes = dict(chosen.groupBy(kind).count().collect())
+    numbers = [(slot, name, None) for slot, name in enumerate(NUMBER_FEATURES, start=sizes.get(TERM, 0))]
 
-    slot, first_free = F.when(kind == TERM, rank), n_terms + len(numbers)
+    slot, first_free = F.when(kind == TERM, rank), sizes.get(TERM, 0) + len(numbers)
     for name in CATEGORY_FEATURES:
         slot = slot.when(kind == name, rank + first_free)
-        first_free += ranking.sizes[(name,)]
+        first_free += sizes.get(name, 0)
 
     idf = inverse_document_frequency(training.agg(F.count("*")).scalar(), F.col("n_campaigns"))
-    learned = ranking.rows.where((kind != TERM) | (rank < n_terms)).select(
+    learned = chosen.select(
         slot.cast("int").alias("slot"),
         F.concat_ws(":", kind, "name").alias("feature"),
         F.when(kind == TERM, idf).alias("idf"),
     )
-    return checkpoint(learned.unionByName(small_table(training.sparkSession, numbers, FEATURE_SPACE)))
+    return Lookup.computed(learned.unionByName(small_table(training.sparkSession, numbers, FEATURE_SPACE)), "feature")
 
 
-def assemble(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer, space: DataFrame) -> DataFrame:
+def assemble(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer, space: Lookup) -> DataFrame:
     """The non-zero entries of each row's vector in `space`: `keep`, `slot`, `feature`, `feature_value`."""
-    known = Lookup(space, "feature").join(feature_amounts(rows, keep, tokenizer, merge_repeats=True))
+    known = space.join(feature_amounts(rows, keep, tokenizer, merge_repeats=True))
     entries = known.selectExpr(*keep, "slot", "feature", "amount * coalesce(idf, 1D) AS feature_value")
     return entries.where("feature_value != 0")
 
 
-def scale_statistics(rows: DataFrame, tokenizer: Tokenizer, space: DataFrame) -> DataFrame:
+def scale_statistics(rows: DataFrame, tokenizer: Tokenizer, space: Lookup) -> DataFrame:
     """Mean, sample standard deviation and range over all `rows` of every feature in `space`.
 
     Only non-zero entries are aggregated. The zeros are merged in afterwards as a second group, which
     is exact and avoids the cancellation of a sum of squares.
     """
     n_rows = rows.count()
-    every_slot = space.select("slot", F.lit(None).cast("double").alias("feature_value"))
+    every_slot = space.table.select("slot", F.lit(None).cast("double").alias("feature_value"))
     non_zero = (
         assemble(rows, [], tokenizer, space)
         .select(*every_slot.columns)
@@ -137,7 +140,7 @@ def scale_statistics(rows: DataFrame, tokenizer: Tokenizer, space: DataFrame) ->
     squared_deviations = count * (F.col("variance") + mean * mean * (1 - share))
     zero_if_any = F.when(count < n_rows, 0.0)
     return (
-        non_zero.join(space, "slot")
+        non_zero.join(space.table, "slot")
         .where(F.lit(n_rows > 0))
         .select(
             "feature",

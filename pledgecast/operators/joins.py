@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgecast.sources.scratch import checkpoint_measuring
+
 BROADCAST_LIMIT_SETTING = "spark.pledgecast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 BYTES_PER_CELL = 16
@@ -15,24 +17,35 @@ HOT_KEY_SHARE = 0.001
 _SALT = "_salt"
 
 
+def _size_in_bytes(table: DataFrame) -> Column:
+    """Aggregate: the table's size in memory, counted from its cells and the length of its strings."""
+    strings = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_size = " + ".join([f"{BYTES_PER_CELL * len(table.columns)}L", *strings])
+    return F.expr(f"coalesce(sum({row_size}), 0)")
+
+
+@dataclass(frozen=True)
 class Lookup:
-    """A table that many rows are joined to by one key.
+    """A table of known size that many rows are joined to by one key.
 
-    The table is measured first, so it should be cheap to read twice: stored or checkpointed. Within
-    the broadcast limit the rows are not shuffled at all. Beyond it both sides are shuffled, and the
-    rows of each hot key are dealt out over all partitions, each with a copy of that key's entry.
+    Within the broadcast limit the rows are not shuffled at all. Beyond it both sides are shuffled, and
+    the rows of each hot key are dealt out over all partitions, each with a copy of that key's entry.
     """
 
-    def __init__(self, table: DataFrame, key: str) -> None:
-        self.table = table
-        self.key = key
+    table: DataFrame
+    key: str
+    size_in_bytes: int
+
+    @classmethod
+    def stored(cls, table: DataFrame, key: str) -> Lookup:
+        """Measure a table that is cheap to read again."""
+        return cls(table, key, table.agg(_size_in_bytes(table)).collect()[0][0])
 
-    @cached_property
-    def size_in_bytes(self) -> int:
-        """The table's size in memory, counted from its rows and the length of its strings."""
-        strings = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in self.table.dtypes if kind == "string"]
-        row_size = " + ".join([f"{BYTES_PER_CELL * len(self.table.columns)}L", *strings])
-        return self.table.selectExpr(f"sum({row_size})").collect()[0][0] or 0
+    @classmethod
+    def computed(cls, table: DataFrame, key: str) -> Lookup:
+        """Compute a table once, measuring it on the way."""
+        stored, size = checkpoint_measuring(table, _size_in_bytes(table))
+        return cls(stored, key, size)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table; `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""

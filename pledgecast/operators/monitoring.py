@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgecast.functions.codes import or_unknown
 from pledgecast.functions.dates import month_text
+from pledgecast.functions.draws import poisson
 from pledgecast.functions.scores import (
     PROBABILITY_BANDS,
     SUCCESS_THRESHOLD,
@@ -36,7 +35,7 @@ def with_decisions(log: DataFrame, threshold: float = SUCCESS_THRESHOLD) -> Data
 
 def with_country(log: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add each scored campaign's `country`, 'unknown' if it has none or is not in `campaigns`."""
-    countries = Lookup(campaigns.select(KEY, "country"), KEY)
+    countries = Lookup.stored(campaigns.select(KEY, "country"), KEY)
     return countries.join(log, "left").withColumn("country", or_unknown("country"))
 
 
@@ -124,22 +123,17 @@ def bootstrap_error_rate(
     interchangeable, and m of them are drawn Poisson(m) times in all. So one draw per such profile is
     enough, and the resampling costs next to nothing however long the log is.
     """
-
-    @F.pandas_udf("array<bigint>")
-    def draw(profile_seed: pd.Series, n_campaigns: pd.Series) -> pd.Series:
-        """How often a profile occurs in the log itself, and then in each resample."""
-        pairs = zip(profile_seed.to_numpy().view(np.uint64), n_campaigns)
-        return pd.Series([np.append(n, np.random.default_rng(own).poisson(n, resamples)) for own, n in pairs])
-
     is_wrong = decision(F.col("probability"), threshold) != F.col(LABEL)
     profile = [*groups, "rows", "errors"]
-    times = F.col("times")
+    is_original, times = F.col("sample") == 0, F.col("times")
+    drawn = poisson(F.col("count"), F.xxhash64(F.lit(seed), *profile, "sample"))
     samples = (
         scored.groupBy(*groups, KEY)
         .agg(F.count("*").alias("rows"), F.count_if(is_wrong).alias("errors"))
         .groupBy(*profile)
         .count()
-        .select(*profile, F.posexplode(draw(F.xxhash64(F.lit(seed), *profile), "count")).alias("sample", "times"))
+        .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("times", F.when(is_original, F.col("count")).otherwise(drawn))
         .groupBy(*groups, "sample")
         .agg(
             F.sum(times * F.col("rows")).alias("n_rows"),
@@ -148,7 +142,6 @@ def bootstrap_error_rate(
         )
         .withColumn("error_rate", F.try_divide("n_errors", "n_rows"))
     )
-    is_original = F.col("sample") == 0
     resampled_rate, tail = F.when(~is_original, F.col("error_rate")), (1 - confidence) / 2
     return samples.groupBy(*groups).agg(
         *(F.max(F.when(is_original, F.col(name))).alias(name) for name in ("n_rows", "n_campaigns", "error_rate")),

@@ -6,19 +6,17 @@ ranges instead: each range is summed on its own, and only the per-range sums of
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from pledgecast.schemas import BIGINT, layout
-from pledgecast.sources.scratch import checkpoint
-from pledgecast.sources.tables import small_table
+from pledgecast.sources.scratch import checkpoint, checkpoint_measuring
 
 RANGE = "_range"
+# One task sorts this many rows sooner than they could be sampled and cut into ranges.
+ROWS_FOR_ONE_TASK = 200_000
 
 
 def in_ranges(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -61,33 +59,29 @@ def running_totals(
     )
 
 
-class Ranking(NamedTuple):
-    """Rows with their `rank`, and the number of rows under each tuple of group values."""
-
-    rows: DataFrame
-    sizes: Counter[tuple]
-
-
-def rank_within(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> Ranking:
-    """Add `rank`, a row's place in its group counting from 0, with one shuffle.
+def with_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `rank`, a row's place in its group counting from 0, and `group_size`.
 
     Meant for a fixed handful of groups of any size, such as the columns of a table: the offsets that
-    are collected and broadcast have one row per range plus one per group.
+    are broadcast have one row per range plus one per group.
     """
-    laid_out = in_ranges(frame, groups, order).sortWithinPartitions(*groups, *order)
+    stored, n_rows = checkpoint_measuring(frame, F.count("*"))
+    whole = Window.partitionBy(*groups)
+    if n_rows <= ROWS_FOR_ONE_TASK:
+        rank = F.row_number().over(whole.orderBy(*order)).cast("bigint") - 1
+        return stored.withColumns({"rank": rank, "group_size": F.count("*").over(whole)})
+
+    laid_out = in_ranges(stored, groups, order).sortWithinPartitions(*groups, *order)
     numbered = checkpoint(laid_out.withColumn("_row", F.monotonically_increasing_id()))
     stretch = [*groups, RANGE]
-    stretches = numbered.groupBy(*stretch).agg(F.min("_row").alias("first"), F.count("*").alias("size"))
-
-    sizes: Counter[tuple] = Counter()
-    offsets = []
-    for *group, range_number, first, size in sorted(stretches.collect(), key=lambda row: row.first):
-        offsets.append((*group, range_number, sizes[tuple(group)] - first))
-        sizes[tuple(group)] += size
-
-    offset_layout = layout(*(numbered.schema[name] for name in stretch), _offset=BIGINT)
-    ranked = numbered.join(F.broadcast(small_table(frame.sparkSession, offsets, offset_layout)), stretch)
-    return Ranking(ranked.select(*frame.columns, F.expr("_row + _offset AS rank")), sizes)
+    rows_before = F.sum("_size").over(up_to_here(groups, [RANGE])) - F.col("_size")
+    offsets = (
+        numbered.groupBy(*stretch)
+        .agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
+        .withColumns({"_offset": rows_before - F.col("_first"), "group_size": F.sum("_size").over(whole)})
+    )
+    ranked = numbered.join(F.broadcast(offsets), stretch)
+    return ranked.select(*frame.columns, F.expr("_row + _offset AS rank"), "group_size")
 
 
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

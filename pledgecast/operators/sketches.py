@@ -59,11 +59,10 @@ def distinct_counts(frame: DataFrame) -> DataFrame:
 
 def vocabulary_sizes(campaigns: DataFrame, tokenizer: Tokenizer, by: str = "country") -> DataFrame:
     """Campaigns, term uses and the estimated number of different terms, per value of `by` and for 'all'."""
-    token = F.col("token")
     shards = (
         campaigns.select(or_unknown(by).alias(by), "text")
         .select(by, F.posexplode_outer(tokenizer.tokens("text")).alias("place", "token"))
-        .withColumn("term", F.when(tokenizer.is_term(token), token))
+        .withColumn("term", F.when(tokenizer.is_term("token"), F.col("token")))
         .groupBy(by, _shard())
         .agg(
             F.expr("count_if(coalesce(place, 0) = 0) AS n_campaigns"),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgecast.functions.buckets import hash_bucket
+from pledgecast.functions.draws import hash_bucket
 from pledgecast.functions.scores import is_outcome
 from pledgecast.schemas import KEY, LABEL
 

@@ -20,7 +20,7 @@ from pledgecast.sources.scratch import checkpoint
 
 def terms_by_outcome(lines: DataFrame, campaigns: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per outcome and term: its uses, the campaigns using it, and its share of all uses under that outcome."""
-    decided_lines = Lookup(labelled(campaigns).select(KEY, LABEL), KEY).join(lines.select(KEY, "value"))
+    decided_lines = Lookup.stored(labelled(campaigns).select(KEY, LABEL), KEY).join(lines.select(KEY, "value"))
     counts = checkpoint(
         term_occurrences(decided_lines, [LABEL, KEY], tokenizer, text="value")
         .groupBy(LABEL, "term")
@@ -37,6 +37,7 @@ def top_terms(lines: DataFrame, tokenizer: Tokenizer, k: int = 5) -> DataFrame:
     )
     n_stories = lines.agg(F.count_distinct(KEY)).scalar()
     idf = inverse_document_frequency(n_stories, F.col("count"))
-    term_idfs = checkpoint(counts.groupBy("term").count().select("term", idf.alias("idf")))
-    weighted = Lookup(term_idfs, "term").join(counts).selectExpr(KEY, "term", "n_uses", "n_uses * idf AS weight")
-    return top_per_group(weighted, [KEY], [F.desc("weight"), "term"], k).select(KEY, "place", "term", "n_uses", "weight")
+    idfs = Lookup.computed(counts.groupBy("term").count().select("term", idf.alias("idf")), "term")
+    weighted = idfs.join(counts).selectExpr(KEY, "term", "n_uses", "n_uses * idf AS weight")
+    top = top_per_group(weighted, [KEY], [F.desc("weight"), "term"], k)
+    return top.select(KEY, "place", "term", "n_uses", "weight")

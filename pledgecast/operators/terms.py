@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgecast.functions.text import Tokenizer
+from pledgecast.functions.text import Tokenizer, run_length, run_token
 from pledgecast.operators.joins import Lookup
-from pledgecast.operators.ordering import rank_within, running_totals
+from pledgecast.operators.ordering import running_totals, with_rank
 from pledgecast.operators.splitting import labelled
 from pledgecast.schemas import KEY, LABEL
-from pledgecast.sources.scratch import checkpoint
 
 VOCABULARY_SIZE = 262_144
 # Up to this size every task may send its own best terms to one place; beyond it they are ranked in ranges.
@@ -29,54 +28,33 @@ def tokenized(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") -> Data
 
 def term_occurrences(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """One row per occurrence of a term: `keep`, `term`."""
-    return rows.select(*keep, F.explode(tokenizer.tokens(text)).alias("term")).where(tokenizer.is_term(F.col("term")))
+    return rows.select(*keep, F.explode(tokenizer.tokens(text)).alias("term")).where(tokenizer.is_term("term"))
 
 
 def distinct_terms(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
     """One row per input row and term in its text: `keep`, `term`."""
     tokens = F.array_distinct(tokenizer.tokens("text"))
-    return rows.select(*keep, F.explode(tokens).alias("term")).where(tokenizer.is_term(F.col("term")))
-
-
-def with_token_counts(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the parallel arrays `tokens` (distinct, stop words included) and `counts`.
-
-    Sorting brings equal tokens together; the distances between the places where they change are the counts.
-    """
-    changes = F.expr("filter(sequence(0, size(tokens)), i -> NOT get(tokens, i - 1) <=> get(tokens, i))")
-    return (
-        rows.withColumn("tokens", F.sort_array(tokenizer.tokens("text")))
-        .withColumns({"tokens": F.array_distinct("tokens"), "_changes": changes})
-        .withColumn("counts", F.expr("transform(tokens, (token, i) -> _changes[i + 1] - _changes[i])"))
-        .drop("_changes")
-    )
-
-
-def term_counts(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
-    """One row per input row and term in its text: `keep`, `term`, `n_uses`. No shuffle."""
-    return (
-        with_token_counts(rows, tokenizer)
-        .select(*keep, F.inline(F.arrays_zip("tokens", "counts")).alias("term", "n_uses"))
-        .where(tokenizer.is_term(F.col("term")))
-        .withColumn("n_uses", F.col("n_uses").cast("bigint"))
-    )
+    return rows.select(*keep, F.explode(tokens).alias("term")).where(tokenizer.is_term("term"))
 
 
 def count_against(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer, vocabulary: DataFrame) -> DataFrame:
-    """`term_counts` of the terms in `vocabulary`, with that table's other columns."""
-    return Lookup(vocabulary, "term").join(term_counts(rows, keep, tokenizer))
+    """One row per input row and `vocabulary` term in its text: `keep`, that table's columns, `n_uses`."""
+    runs = rows.select(*keep, F.explode(tokenizer.token_runs("text")).alias("run")).withColumn("term", run_token("run"))
+    known = Lookup.computed(vocabulary.where(tokenizer.is_term("term")), "term").join(runs)
+    return known.select(*keep, *vocabulary.columns, run_length("run").alias("n_uses"))
 
 
 def term_statistics(rows: DataFrame, tokenizer: Tokenizer, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and term, its occurrences `n_uses` and the rows `n_campaigns` that hold it, in one shuffle."""
-    preceded = F.arrays_zip("tokens", F.concat(F.array(F.lit(None).cast("string")), "tokens"))
-    term = F.col("term")
+    """Per group and term, its occurrences `n_uses` and the rows `n_campaigns` that hold it, in one shuffle.
+
+    In a row's sorted tokens, a term's first occurrence is the one that differs from its predecessor.
+    """
     return (
         rows.select(*by, F.sort_array(tokenizer.tokens("text")).alias("tokens"))
-        .select(*by, F.inline(preceded).alias("term", "previous"))
-        .where(F.isnotnull(term) & tokenizer.is_term(term))
-        .groupBy(*by, term)
-        .agg(F.count("*").alias("n_uses"), F.count_if(~F.equal_null(term, "previous")).alias("n_campaigns"))
+        .selectExpr(*by, "inline(arrays_zip(tokens, concat(array(string(null)), tokens))) AS (term, previous)")
+        .where(F.isnotnull("term") & tokenizer.is_term("term"))
+        .groupBy(*by, "term")
+        .agg(F.count("*").alias("n_uses"), F.count_if(~F.equal_null("term", "previous")).alias("n_campaigns"))
     )
 
 
@@ -96,7 +74,7 @@ def fit_vocabulary(rows: DataFrame, tokenizer: Tokenizer, size: int = VOCABULARY
         place = F.row_number().over(Window.orderBy(*order))
         kept = candidates.orderBy(*order).limit(size).withColumn("rank", place - 1)
     else:
-        kept = rank_within(candidates, [], order).rows.where(F.col("rank") < size)
+        kept = with_rank(candidates, [], order).where(F.col("rank") < size)
     idf = inverse_document_frequency(rows.agg(F.count("*")).scalar(), F.col("n_campaigns"))
     return kept.select("term", F.col("rank").cast("int").alias("slot"), "n_uses", "n_campaigns", idf.alias("idf"))
 
@@ -112,15 +90,11 @@ def vocabulary_coverage(campaigns: DataFrame, tokenizer: Tokenizer) -> DataFrame
 
     A campaign is kept as long as its most widespread term is, so each counts at that term's frequency.
     """
-    statistics = checkpoint(term_statistics(campaigns, tokenizer).withColumnRenamed("n_campaigns", "min_df"))
-    campaign_limits = (
-        Lookup(statistics.select("term", "min_df"), "term")
-        .join(term_occurrences(campaigns, [KEY], tokenizer))
-        .groupBy(KEY)
-        .agg(F.max("min_df").alias("min_df"))
-    )
+    terms = Lookup.computed(term_statistics(campaigns, tokenizer).withColumnRenamed("n_campaigns", "min_df"), "term")
+    occurrences = terms.join(term_occurrences(campaigns, [KEY], tokenizer))
+    campaign_limits = occurrences.groupBy(KEY).agg(F.max("min_df").alias("min_df"))
     steps = (
-        statistics.select("min_df", "n_uses")
+        terms.table.select("min_df", "n_uses")
         .unionByName(campaign_limits.select("min_df"), allowMissingColumns=True)
         .groupBy("min_df")
         .agg(

@@ -6,3 +6,33 @@ outputs in a scratch folder, which lasts as long as the application.
 Where SQL can state a query's result, the constant `<QUERY>_SQL` beside it does so in DuckDB's dialect,
 over views named after the tables. It is the query's specification, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from typing import get_type_hints
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every public function of this package that returns a DataFrame, by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and get_type_hints(function).get("return") is DataFrame
+    }
+
+
+def sql_of(query: Query) -> str | None:
+    """The DuckDB statement beside a query, if it has one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -23,9 +23,9 @@ def threshold_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("score_id", KEY, "model_name", "prediction", "is_correct")
 
 
-THRESHOLD_PREDICT_SQL = """
+THRESHOLD_PREDICT_SQL = f"""
 SELECT score_id, project_id, model_name,
-       CASE WHEN probability BETWEEN 0 AND 1 THEN (probability > 0.3::DOUBLE)::INTEGER END AS prediction,
+       CASE WHEN {sql.HAS_PROBABILITY} THEN (probability > 0.3::DOUBLE)::INTEGER END AS prediction,
        CASE WHEN final_status IN (0, 1) THEN prediction = final_status END AS is_correct
 FROM score_log"""
 
@@ -147,7 +147,7 @@ SCORE_DRIFT_SQL = f"""
 WITH bands AS (
     SELECT model_name, strftime(scored_at, '%Y-%m') AS score_month, band, count(*) AS n_rows,
            avg(probability) AS mean_probability, count(*) FILTER (band = {_BAND}) AS n_in_band
-    FROM (SELECT *, unnest(range(10)) AS band FROM score_log WHERE probability BETWEEN 0 AND 1)
+    FROM (SELECT *, unnest(range(10)) AS band FROM score_log WHERE {sql.HAS_PROBABILITY})
     GROUP BY ALL),
 shares AS (
     SELECT *, (n_in_band + 1) / (n_rows + 10) AS a, (sum(n_in_band) OVER w + 1) / (sum(n_rows) OVER w + 10) AS e

@@ -11,12 +11,11 @@ from pledgecast.operators.categories import CategoryIndex
 from pledgecast.operators.splitting import TEST_SPLIT, labelled, with_random_side
 from pledgecast.plans import sql
 from pledgecast.schemas import CATEGORY_FEATURES, KEY, LABEL
-from pledgecast.sources.scratch import checkpoint
-from pledgecast.sources.tables import load, load_spread, load_tokenizer
+from pledgecast.sources.tables import load, load_tokenizer
 
 
 def _texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tokenizer]:
-    return load_spread(spark, data_dir, "prepared_campaigns"), load_tokenizer(spark, data_dir)
+    return load(spark, data_dir, "prepared_campaigns"), load_tokenizer(spark, data_dir)
 
 
 def _codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +49,8 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOKENIZE_TEXT_SQL = f"""
-SELECT project_id, coalesce(array_to_string(every, ' '), '') AS tokens, coalesce(array_to_string(kept, ' '), '') AS terms,
-       len(every)::INTEGER AS n_tokens, len(kept)::INTEGER AS n_terms
+SELECT project_id, coalesce(array_to_string(every, ' '), '') AS tokens,
+       coalesce(array_to_string(kept, ' '), '') AS terms, len(every)::INTEGER AS n_tokens, len(kept)::INTEGER AS n_terms
 FROM (SELECT *, list_filter(every, lambda token: NOT list_contains(stop_list, token)) AS kept
       FROM (SELECT project_id, {sql.tokens("text")} AS every,
                    (SELECT coalesce(list(lower(word)), []) FROM stop_words) AS stop_list
@@ -122,8 +121,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, data_dir: str, size: int = terms.VOCABULARY_SIZE, min_df: int = 1) -> DataFrame:
     """Each campaign's count vector over the vocabulary that the texts themselves give."""
     campaigns, tokenizer = _texts(spark, data_dir)
-    vocabulary = checkpoint(terms.fit_vocabulary(campaigns, tokenizer, size, min_df).select("term", "slot"))
-    return terms.count_against(campaigns, [KEY], tokenizer, vocabulary).select(KEY, "term", "slot", "n_uses")
+    vocabulary = terms.fit_vocabulary(campaigns, tokenizer, size, min_df).select("term", "slot")
+    return terms.count_against(campaigns, [KEY], tokenizer, vocabulary)
 
 
 TERM_COUNTS_SQL = _counts_sql(VOCABULARY_FIT_SQL)
@@ -140,8 +139,7 @@ TERM_COUNTS_PRUNED_SQL = _counts_sql(_vocabulary_sql("prepared_campaigns", size=
 def term_counts_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's count vector over the supplied `term_list`. Nothing is fitted."""
     campaigns, tokenizer = _texts(spark, data_dir)
-    counts = terms.count_against(campaigns, [KEY], tokenizer, load(spark, data_dir, "term_list"))
-    return counts.select(KEY, "term", "slot", "n_uses")
+    return terms.count_against(campaigns, [KEY], tokenizer, load(spark, data_dir, "term_list"))
 
 
 TERM_COUNTS_FIXED_SQL = _counts_sql("SELECT * FROM term_list")
@@ -150,7 +148,7 @@ TERM_COUNTS_FIXED_SQL = _counts_sql("SELECT * FROM term_list")
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every campaign's term counts and TF-IDF weights."""
     campaigns, tokenizer = _texts(spark, data_dir)
-    return terms.tf_idf(campaigns, [KEY], tokenizer, checkpoint(terms.fit_vocabulary(campaigns, tokenizer)))
+    return terms.tf_idf(campaigns, [KEY], tokenizer, terms.fit_vocabulary(campaigns, tokenizer))
 
 
 TF_IDF_SQL = f"""
@@ -193,10 +191,10 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ONE_HOT_SQL = f"""
-SELECT project_id,
-       nullif(country_index, max(country_index) OVER ()) AS country_slot, max(country_index) OVER () AS country_size,
-       nullif(currency_index, max(currency_index) OVER ()) AS currency_slot, max(currency_index) OVER () AS currency_size
-FROM ({INDEX_CATEGORIES_SQL})"""
+SELECT project_id, nullif(country_index, country_size) AS country_slot, country_size,
+       nullif(currency_index, currency_size) AS currency_slot, currency_size
+FROM (SELECT *, max(country_index) OVER () AS country_size, max(currency_index) OVER () AS currency_size
+      FROM ({INDEX_CATEGORIES_SQL}))"""
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +210,8 @@ SELECT feature, idf, (row_number() OVER (ORDER BY block, n DESC, feature) - 1)::
 FROM (SELECT 0 AS block, 'term:' || term AS feature, n_uses AS n, idf FROM ({_vocabulary_sql(sql.TRAINING_ROWS)})
       UNION ALL VALUES (1, 'days_campaign', 0, 1), (2, 'days_prep', 0, 1), (3, 'goal', 0, 1)
       UNION ALL SELECT 4, 'country:' || coalesce(country, 'unknown'), count(*), 1 FROM {sql.TRAINING_ROWS} GROUP BY 2
-      UNION ALL SELECT 5, 'currency:' || coalesce(currency, 'unknown'), count(*), 1 FROM {sql.TRAINING_ROWS} GROUP BY 2))"""
+      UNION ALL SELECT 5, 'currency:' || coalesce(currency, 'unknown'), count(*), 1 FROM {sql.TRAINING_ROWS} GROUP BY 2)
+)"""
 ASSEMBLE_FEATURES_SQL = f"""
 SELECT project_id, {sql.SPLIT_NAME} AS split_name, slot, feature, amount * idf AS feature_value
 FROM {sql.feature_amounts(sql.LABELLED)} JOIN {_FEATURE_SPACE} USING (feature)

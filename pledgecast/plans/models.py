@@ -12,17 +12,18 @@ from pledgecast.jobs import training as jobs
 from pledgecast.jobs.chain import Chain
 from pledgecast.models import experiments, small_models, tuning
 from pledgecast.models.definition import ModelDefinition
-from pledgecast.models.scoring import INTERCEPT, Model, margins
+from pledgecast.models.scoring import Model, margins
 from pledgecast.models.store import ModelRegistry, ModelStore
 from pledgecast.models.training import train
 from pledgecast.operators import evaluation
 from pledgecast.operators.cleaning import fill_categories, fill_numbers
+from pledgecast.operators.features import INTERCEPT
 from pledgecast.operators.splitting import TEST_SPLIT, labelled
 from pledgecast.plans import sql
 from pledgecast.plans.exports import export_folder
 from pledgecast.schemas import KEY, LABEL, NUMBER_FEATURES
 from pledgecast.sources.scratch import scratch_path
-from pledgecast.sources.tables import load, load_spread, load_tokenizer, table_path
+from pledgecast.sources.tables import load, load_tokenizer, table_path
 
 RIDGE_PENALTY = 0.1
 PATH_PENALTIES = (0.1, 0.03, 0.01)
@@ -41,7 +42,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> Model:
 
 
 def _campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "prepared_campaigns")
+    return load(spark, data_dir, "prepared_campaigns")
 
 
 def split_campaigns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -211,7 +212,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model as it would have been used: trained on ended campaigns, judged on next year's launches."""
-    return experiments.backtest_by_year(load_spread(spark, data_dir, "raw_campaigns"), _ridge(spark, data_dir))
+    return experiments.backtest_by_year(load(spark, data_dir, "raw_campaigns"), _ridge(spark, data_dir))
 
 
 def _filled_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

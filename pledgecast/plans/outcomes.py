@@ -10,7 +10,7 @@ from pledgecast.operators.profiling import cells
 from pledgecast.operators.splitting import labelled
 from pledgecast.plans import sql
 from pledgecast.schemas import CATEGORY_FEATURES, LABEL, MISSING_NUMBER, NUMBER_FEATURES
-from pledgecast.sources.tables import load, load_spread, load_tokenizer
+from pledgecast.sources.tables import load, load_tokenizer
 
 GOAL_PERCENTS = (25, 50, 75, 99)
 ESTIMATED_PERCENTS = (1, 25, 50, 75, 99)
@@ -88,7 +88,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that go with success or failure, and the strength of the evidence."""
-    return terms.term_success_rates(load_spread(spark, data_dir, "prepared_campaigns"), load_tokenizer(spark, data_dir))
+    return terms.term_success_rates(load(spark, data_dir, "prepared_campaigns"), load_tokenizer(spark, data_dir))
 
 
 TERM_SUCCESS_RATES_SQL = f"""

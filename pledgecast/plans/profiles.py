@@ -8,7 +8,7 @@ from pledgecast.operators import outcomes, profiling, sketches, validation
 from pledgecast.operators.cleaning import cast_numbers, clean_campaigns
 from pledgecast.plans import sql
 from pledgecast.schemas import MEASURE_COLUMNS, NUMERIC_COLUMNS, RAW_COLUMNS, SUMMARY_COLUMNS
-from pledgecast.sources.tables import load, load_spread
+from pledgecast.sources.tables import load
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ GROUP BY ALL"""
 
 def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns that the export holds more than once, and whether their rows or labels conflict."""
-    return validation.repeated_ids(load_spread(spark, data_dir, "raw_campaigns"))
+    return validation.repeated_ids(load(spark, data_dir, "raw_campaigns"))
 
 
 REPEATED_ID_AUDIT_SQL = f"""

@@ -75,9 +75,11 @@ LABELLED = "(SELECT * FROM prepared_campaigns WHERE final_status IN (0, 1))"
 TRAINING_ROWS = f"(SELECT * FROM {LABELLED} WHERE {BUCKET} < 80)"
 TEST_ROWS = f"(SELECT * FROM {LABELLED} WHERE {BUCKET} >= 80)"
 
-JUDGED_SCORES = """(
+# DuckDB trusts Parquet statistics, which overlook NaN, so a range alone does not rule it out.
+HAS_PROBABILITY = "(probability BETWEEN 0 AND 1 AND NOT isnan(probability))"
+JUDGED_SCORES = f"""(
     SELECT *, (probability > 0.3::DOUBLE)::INTEGER AS prediction FROM score_log
-    WHERE final_status IN (0, 1) AND probability BETWEEN 0 AND 1)"""
+    WHERE final_status IN (0, 1) AND {HAS_PROBABILITY})"""
 
 MESSAGES = "(SELECT DISTINCT * FROM campaign_feed)"
 IS_LATEST_MESSAGE = "row_number() OVER (PARTITION BY project_id ORDER BY changed_at DESC NULLS LAST, feed_id DESC) = 1"

@@ -10,18 +10,18 @@ from pledgecast.jobs import word_report as word_report_job
 from pledgecast.operators import profiling, sketches, stories, words
 from pledgecast.plans import sql
 from pledgecast.plans.exports import story_folder
-from pledgecast.sources.tables import load, load_spread, load_tokenizer
+from pledgecast.sources.tables import load, load_tokenizer
 
 TOP_WORDS = 10
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "story_lines")
+    return load(spark, data_dir, "story_lines")
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten lines of the stories, in full and shortened."""
-    return profiling.preview(load(spark, data_dir, "story_lines").select("line_id", "value"), ["line_id"])
+    return profiling.preview(_lines(spark, data_dir).select("line_id", "value"), ["line_id"])
 
 
 PREVIEW_ROWS_SQL = """
@@ -31,7 +31,7 @@ FROM story_lines ORDER BY line_id LIMIT 10"""
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each line splits at single spaces: its number of words, trailing empty ones, first and last."""
-    split = load(spark, data_dir, "story_lines").withColumn("words", text.words("value"))
+    split = _lines(spark, data_dir).withColumn("words", text.words("value"))
     return split.select(
         "line_id",
         F.size("words").alias("n_words"),
@@ -50,7 +50,7 @@ FROM (SELECT *, string_split(value, ' ') AS words FROM story_lines)"""
 
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word of every line, with its place in the line counting from 0."""
-    return load(spark, data_dir, "story_lines").select("line_id", F.posexplode(text.words("value")).alias("place", "word"))
+    return _lines(spark, data_dir).select("line_id", F.posexplode(text.words("value")).alias("place", "word"))
 
 
 EXPLODE_WORDS_SQL = """

@@ -6,8 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pledgecast.sources import storage
 
@@ -35,6 +36,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_measuring(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`checkpoint`, and the value of `aggregate` over the rows, taken in the same pass."""
+    seen = Observation()
+    return checkpoint(frame.observe(seen, aggregate.alias("value"))), seen.get["value"]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this run's own part of the shared folder, which goes when the application ends."""
     own_folder = storage.child(shared_folder(spark), _RUN_FOLDER)

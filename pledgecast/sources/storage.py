@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def has_entry(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """Whether the name of any entry of `folder` starts with `prefix`."""
+    files, pattern = locate(spark, child(folder, f"{prefix}*"))
+    return bool(files.globStatus(pattern))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     files, location = locate(spark, path)

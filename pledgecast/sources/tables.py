@@ -27,10 +27,6 @@ TABLES = {
 }
 
 MAX_STOP_WORDS = 100_000
-# About the amount of compressed text whose tokenising outweighs the cost of one more task.
-TEXT_BYTES_PER_TASK = 256 * 1024
-# Spark cuts no file into smaller splits than this, so smaller tables leave cores idle.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,27 +55,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `load`, for work that costs far more per row than the scan does."""
-    return spread(load(spark, data_dir, name), table_path(data_dir, name))
-
-
-def worthwhile_tasks(spark: SparkSession, n_bytes: int) -> int:
-    """How many of the cores it pays to use on this much stored text."""
-    return max(1, min(spark.sparkContext.defaultParallelism, n_bytes // TEXT_BYTES_PER_TASK))
-
-
-def spread(frame: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows read from `path` if its files are too small to occupy the cores.
-
-    A table that is large enough to scan in parallel is returned as it is, without a shuffle.
-    """
-    size = storage.size_in_bytes(frame.sparkSession, path)
-    tasks = worthwhile_tasks(frame.sparkSession, size)
-    splits = size // SMALLEST_SPLIT_BYTES + 1
-    return frame.repartition(tasks) if tasks >= 2 * splits else frame
-
-
 def read_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     """A tokenizer whose stop list is the `word` column of the table at `path`."""
     rows = read_parquet(spark, schemas.STOP_WORDS, path).dropna().take(MAX_STOP_WORDS + 1)

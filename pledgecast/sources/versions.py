@@ -82,3 +82,8 @@ class VersionedFolder:
                 files.delete(location, True)
             self.versions.remove(version)
             self._published.remove(version.path)
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder of the version in force if `path` is a versioned folder, else `path` itself."""
+    return VersionedFolder(spark, path).latest().path if storage.has_entry(spark, path, PREFIX) else str(path)

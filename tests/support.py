@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -120,3 +122,10 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
         expected = connection.sql(statement)
         assert frame.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert_same_rows(rows_of(frame), expected.fetchall())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
