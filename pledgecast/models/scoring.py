@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.functions.scores import decision, sigmoid
 from pledgecast.models.definition import ModelDefinition
-from pledgecast.operators.features import INTERCEPT, TERM_PREFIX, feature_amounts
+from pledgecast.operators.features import INTERCEPT, TERM_PREFIX, feature_amounts, feature_fingerprint
 from pledgecast.operators.joins import Lookup
 from pledgecast.operators.ordering import top_per_group
 from pledgecast.schemas import KEY, LABEL
@@ -47,42 +47,62 @@ class Model:
         return scored.withColumns({"probability": sigmoid(margin), "prediction": self.decide(margin)})
 
     def score(self, rows: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
-        """`keep`, which must tell the rows apart, with `margin`, `probability` and `prediction`.
+        """Each row's `keep` columns with `margin`, `probability` and `prediction`.
 
         Every row is scored: nulls are filled, and features that the model lacks add nothing.
         """
         return self.with_predictions(margins(rows, keep, {"margin": self}))
 
-    def explain(self, rows: DataFrame, keep: Sequence[str] = (KEY,), k: int = 3) -> DataFrame:
-        """Each row's `k` greatest non-zero contributions to its margin, by absolute size."""
+    def contributions(self, rows: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
+        """What each feature adds to each row's margin: `keep`, `feature`, `contribution`. No zeros, no intercept."""
         amounts = feature_amounts(rows, keep, self.definition.tokenizer, merge_repeats=True)
-        contributions = (
-            self.lookup.join(amounts)
-            .selectExpr(*keep, "feature", "amount * scale * weight AS contribution")
-            .where(f"contribution != 0 AND feature != '{INTERCEPT}'")
-        )
-        top = top_per_group(contributions, keep, [F.abs("contribution").desc(), "feature"], k)
+        weighted = self.lookup.join(amounts).selectExpr(*keep, "feature", "amount * scale * weight AS contribution")
+        return weighted.where(f"contribution != 0 AND feature != '{INTERCEPT}'")
+
+    def explain(self, rows: DataFrame, keep: Sequence[str] = (KEY,), k: int = 3) -> DataFrame:
+        """The `k` greatest `contributions` by absolute size under each value of `keep`, numbered in `place`."""
+        top = top_per_group(self.contributions(rows, keep), keep, [F.abs("contribution").desc(), "feature"], k)
         return top.select(*keep, "place", "feature", "contribution")
 
+    def influence(self, rows: DataFrame) -> DataFrame:
+        """Per feature: the rows it moves, its mean contribution to them, and its absolute ones in total."""
+        return (
+            self.contributions(rows, keep=[])
+            .groupBy("feature")
+            .agg(
+                F.count("*").alias("n_campaigns"),
+                F.avg("contribution").alias("mean_contribution"),
+                F.sum(F.abs("contribution")).alias("total_influence"),
+            )
+        )
+
 
 def margins(rows: DataFrame, keep: Sequence[str], models: Mapping[str, Model]) -> DataFrame:
-    """`keep`, which must tell the rows apart, and each model's log-odds of success under its name.
+    """Each row's `keep` columns, and each model's log-odds of success under its name.
 
     The texts are read once for all models. A row's entries are summed in the task that made them, so
-    only one short row per campaign is shuffled.
+    only one short row per campaign is shuffled. Rows need no key: they are told apart by their features,
+    and equal ones are scored together. A generated row number could change when a task is retried.
     """
     tokenizers = [model.definition.tokenizer for model in models.values()]
     if len({tokenizer.pattern for tokenizer in tokenizers}) != 1:
         raise ValueError("models that are scored together must share their token pattern")
-    entries = feature_amounts(rows, keep, tokenizers[0], merge_repeats=False)
+    marked = rows.withColumn("_mark", F.xxhash64(F.spark_partition_id(), feature_fingerprint()))
+    entries = feature_amounts(marked, [*keep, "_mark"], tokenizers[0], merge_repeats=False)
     for name, model in models.items():
         contribution = F.expr("coalesce(amount * scale * weight, 0D)")
         entries = model.lookup.join(entries, "left").select(*entries.columns, contribution.alias(name))
-    return entries.groupBy(*keep).agg(*(F.sum(name).alias(name) for name in models))
-
-
-def predictions_by_model(rows: DataFrame, models: Mapping[str, Model], key: str = KEY) -> DataFrame:
-    """One row per campaign and model: `key`, the label, `model_name` and `prediction`."""
-    keep = [key, LABEL]
+    n_equal = F.count_if(F.col("feature") == INTERCEPT)
+    return (
+        entries.groupBy(*keep, "_mark")
+        .agg(n_equal.alias("_n_equal"), *((F.sum(name) / n_equal).alias(name) for name in models))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n_equal")))
+        .select(*keep, *models)
+    )
+
+
+def predictions_by_model(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """One row per input row and model: id, label, `model_name` and `prediction`."""
+    keep = [KEY, LABEL]
     decided = margins(rows, keep, models).withColumns({name: m.decide(F.col(name)) for name, m in models.items()})
     return decided.unpivot(keep, list(models), "model_name", "prediction")

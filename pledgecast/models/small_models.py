@@ -72,6 +72,23 @@ def fit_with_errors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_column(fitted.select(entries), names).withColumnRenamed("column_name", "feature")
 
 
+def fit_recalibration(scored: DataFrame, group: str) -> DataFrame:
+    """Platt scaling per group: the outcome fitted on the log-odds of `probability`, with standard errors.
+
+    A `slope` below 1 marks an overconfident model. Probabilities of exactly 0 or 1 have no log-odds.
+    """
+    uncertain = scored.where("probability > 0 AND probability < 1")
+    rows = uncertain.withColumn("log_odds", F.expr("ln(probability) - log1p(-probability)"))
+    return fit_per_group(rows, group, ["log_odds"]).selectExpr(
+        group,
+        "n_rows",
+        "weights[0] AS intercept",
+        "weights[1] AS slope",
+        "std_errors[0] AS intercept_error",
+        "std_errors[1] AS slope_error",
+    )
+
+
 def _fit_shard(points: DataFrame, values: Sequence[str], moments: pa.Table, penalty: float) -> DataFrame:
     """Damped Newton iterations on standardised columns, for all groups of `moments` at once."""
     spark, width = points.sparkSession, len(values) + 1

@@ -74,6 +74,27 @@ def roc_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def lift(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and tenth of its rows from the top score down: how concentrated the successes are.
+
+    `captured_share` is the share of all successes found down to that tenth, and `lift` its own success
+    rate over the group's. Equal scores stay together, in the tenth where they begin.
+    """
+    counts = outcome_counts(scored, groups, "probability").withColumn("n_rows", F.expr("n_success + n_failure"))
+    successes, rows, all_successes = F.sum("n_success"), F.sum("n_rows"), F.max("total_n_success")
+    return (
+        running_totals(counts, groups, [F.desc("probability")], ["n_rows", "n_success"])
+        .groupBy(*groups, F.expr("int((running_n_rows - n_rows) * 10 DIV total_n_rows) + 1").alias("decile"))
+        .agg(
+            F.min("probability").alias("min_probability"),
+            rows.alias("n_rows"),
+            successes.alias("n_success"),
+            F.try_divide(F.max("running_n_success"), all_successes).alias("captured_share"),
+            F.try_divide(successes / rows, all_successes / F.max("total_n_rows")).alias("lift"),
+        )
+    )
+
+
 def confusion_matrix(predicted: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """`n_rows` per group, label and `prediction`. Empty cells are absent."""
     return predicted.groupBy(*groups, LABEL, "prediction").agg(F.count("*").alias("n_rows"))

@@ -32,6 +32,11 @@ def number_values() -> list[Column]:
     return [F.coalesce(name, F.lit(float(MISSING_NUMBER))) for name in NUMBER_FEATURES]
 
 
+def feature_fingerprint() -> Column:
+    """A 64-bit hash of everything that a row's features come from."""
+    return F.xxhash64("text", *number_values(), *map(or_unknown, CATEGORY_FEATURES))
+
+
 def feature_amounts(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer, merge_repeats: bool) -> DataFrame:
     """Each row's features before any weighting: `keep`, `feature`, `amount`. No shuffle.
 

@@ -47,10 +47,15 @@ class Lookup:
         stored, size = checkpoint_measuring(table, _size_in_bytes(table))
         return cls(stored, key, size)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is within the session's broadcast limit."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_in_bytes <= int(limit)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table; `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.size_in_bytes <= limit:
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.key, how)
         return self._salted_join(rows, how)
 

@@ -15,10 +15,13 @@ from pledgecast.operators.joins import Lookup
 from pledgecast.operators.ordering import running_totals, with_rank
 from pledgecast.operators.splitting import labelled
 from pledgecast.schemas import KEY, LABEL
+from pledgecast.sources.scratch import checkpoint
 
 VOCABULARY_SIZE = 262_144
 # Up to this size every task may send its own best terms to one place; beyond it they are ranked in ranges.
 SMALL_VOCABULARY = 1_000
+# A term counts as common if it has at least one such share of all document frequencies.
+MAX_COMMON_TERMS = 1_000_000
 
 
 def tokenized(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
@@ -85,14 +88,32 @@ def tf_idf(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer, vocabular
     return counts.select(*keep, "term", "n_uses", F.expr("n_uses * idf AS weight"))
 
 
+def _widest_term_frequencies(campaigns: DataFrame, tokenizer: Tokenizer, terms: Lookup) -> DataFrame:
+    """Per campaign that has terms, the greatest `min_df` among them.
+
+    Nearly every campaign has a common term, and that settles it. So if the vocabulary is too large to
+    broadcast, its common terms are tried first, and only the tokens of the few other campaigns are shuffled.
+    """
+
+    def widest(rows: DataFrame, among: Lookup, how: str) -> DataFrame:
+        occurrences = among.join(term_occurrences(rows, [KEY], tokenizer), how)
+        return occurrences.groupBy(KEY).agg(F.max("min_df").alias("min_df"))
+
+    if terms.is_broadcast:
+        return widest(campaigns, terms, "inner")
+    is_common = F.col("min_df") >= terms.table.agg(F.sum("min_df") / MAX_COMMON_TERMS).scalar()
+    by_common = checkpoint(widest(campaigns, Lookup.computed(terms.table.where(is_common), "term"), "left"))
+    unsettled = Lookup.stored(by_common.where(F.isnull("min_df")).select(KEY), KEY).join(campaigns, "left_semi")
+    return by_common.dropna().unionByName(widest(checkpoint(unsettled.select(KEY, "text")), terms, "inner"))
+
+
 def vocabulary_coverage(campaigns: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """For every `min_df` that makes a difference: the terms, share of text and campaigns that it keeps.
 
     A campaign is kept as long as its most widespread term is, so each counts at that term's frequency.
     """
     terms = Lookup.computed(term_statistics(campaigns, tokenizer).withColumnRenamed("n_campaigns", "min_df"), "term")
-    occurrences = terms.join(term_occurrences(campaigns, [KEY], tokenizer))
-    campaign_limits = occurrences.groupBy(KEY).agg(F.max("min_df").alias("min_df"))
+    campaign_limits = _widest_term_frequencies(campaigns, tokenizer, terms)
     steps = (
         terms.table.select("min_df", "n_uses")
         .unionByName(campaign_limits.select("min_df"), allowMissingColumns=True)

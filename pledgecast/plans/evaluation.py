@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.models import small_models
 from pledgecast.operators import evaluation, monitoring, sketches
 from pledgecast.plans import sql
 from pledgecast.schemas import KEY, LABEL
@@ -79,6 +80,23 @@ FROM {sql.JUDGED_SCORES}
 WINDOW model AS (PARTITION BY model_name), at_or_above AS (PARTITION BY model_name ORDER BY probability DESC)"""
 
 
+def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the successes each model puts in its top tenths, for using it to shortlist campaigns."""
+    return evaluation.lift(_judged(spark, data_dir), BY_MODEL)
+
+
+LIFT_TABLE_SQL = f"""
+SELECT model_name, decile, min(probability) AS min_probability, count(*) AS n_rows,
+       sum(final_status)::BIGINT AS n_success,
+       sum(n_success) OVER (PARTITION BY model_name ORDER BY decile)
+           / nullif(sum(n_success) OVER (PARTITION BY model_name), 0) AS captured_share,
+       avg(final_status) / nullif(any_value(usual_rate), 0) AS lift
+FROM (SELECT *, avg(final_status) OVER model AS usual_rate,
+             ((rank() OVER (model ORDER BY probability DESC) - 1) * 10 // count(*) OVER model + 1)::INTEGER AS decile
+      FROM {sql.JUDGED_SCORES} WINDOW model AS (PARTITION BY model_name))
+GROUP BY model_name, decile"""
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's errors at every threshold in steps of one percent, to check the fixed one against."""
     return evaluation.threshold_sweep(_judged(spark, data_dir), BY_MODEL)
@@ -106,6 +124,11 @@ FROM {sql.JUDGED_SCORES}
 GROUP BY model_name, band"""
 
 
+def recalibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line that would correct each model's log-odds. Intercept 0 and slope 1 need no correction."""
+    return small_models.fit_recalibration(_judged(spark, data_dir), "model_name")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base and tuned models on the same campaigns: where they agree, and who is right where they don't."""
     return monitoring.compare_models(load(spark, data_dir, "score_log"), "base", "tuned")

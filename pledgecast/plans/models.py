@@ -113,6 +113,19 @@ WHERE contribution != 0
 QUALIFY place <= 3"""
 
 
+def feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the saved model's features moves scores overall; a large weight may hardly ever apply."""
+    return saved_model(spark, data_dir).influence(_campaigns(spark, data_dir))
+
+
+FEATURE_INFLUENCE_SQL = f"""
+SELECT feature, count(*) AS n_campaigns, avg(contribution) AS mean_contribution,
+       sum(abs(contribution)) AS total_influence
+FROM {sql.contributions("prepared_campaigns")}
+WHERE contribution != 0
+GROUP BY feature"""
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test campaigns per outcome and prediction of the saved model."""
     _, test = split_campaigns(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,8 @@ class OnlineModel(StreamJob):
     """Fits each batch's training rows on their own and averages the fit into the saved model.
 
     This is parameter mixing (Mann et al., 2009): the model's margin is the mean of all batches' margins,
-    weighted by their rows. The work per batch does not grow with history, and new terms enter as they
-    appear. A batch with a single label says nothing about features and is passed over, so batches
-    should not be tiny.
+    weighted by their rows. Earlier rows are never read again, and new terms enter as they appear.
+    Each batch must be able to support a fit of its own, so batches of a few rows learn little.
     """
 
     def __init__(self, spark: SparkSession, folder: str, definition: ModelDefinition) -> None:
@@ -54,12 +54,13 @@ class OnlineModel(StreamJob):
             return
         trial = Trial(self._definition)
         with open_workbench(batch, [trial]) as bench:
-            fit = bench.fit(trial)
-            fresh, n_fresh = bench.model(fit), bench.n_rows(trial.fit_rows)
-        if fit.objective is None:
-            return
+            fit, n_fresh = bench.fit(trial), bench.n_rows(trial.fit_rows)
+            if fit.objective is None:
+                # Rows of a single label are certain of it. Let them claim only the odds that their number supports.
+                fit = replace(fit, intercept=math.copysign(math.log(n_fresh + 1), fit.intercept))
+            fresh = bench.model(fit)
         n_learned = self.n_learned + n_fresh
-        self._store.save(average(self.model(), fresh, n_fresh / n_learned), number, n_learned=n_learned)
+        self._store.save(average(self.model(), fresh, n_fresh / max(n_learned, 1)), number, n_learned=n_learned)
         self._store.folder.retire_before(number - MODELS_KEPT + 1)
 
     def result(self) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from pledgecast.operators import ordering
+from pledgecast.operators import ordering, terms
 from pledgecast.operators.joins import BROADCAST_LIMIT_SETTING
 from pledgecast.plans import named_queries, sql_of
 from tests.support import assert_matches_sql, physical_plan
@@ -69,6 +69,7 @@ def test_result_is_the_same_on_the_paths_for_large_tables(spark, odd_dir, config
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr(ordering, "ROWS_FOR_ONE_TASK", 0)
+    monkeypatch.setattr(terms, "MAX_COMMON_TERMS", 15)
     assert_matches_sql(QUERIES[name](spark, odd_dir), sql_of(QUERIES[name]), odd_dir)
 
 

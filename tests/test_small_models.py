@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -12,11 +13,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pledgecast.models import small_models
 from pledgecast.operators.cleaning import fill_numbers
 from pledgecast.operators.splitting import labelled
-from pledgecast.plans import models
-from pledgecast.schemas import INT, LABEL, NUMBER_FEATURES, layout
+from pledgecast.plans import evaluation, models
+from pledgecast.schemas import DOUBLE, INT, LABEL, NUMBER_FEATURES, STRING, layout
 from pledgecast.sources.tables import load, small_table
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, read_records, records_of, rows_of
 
 POINTS = layout(x=INT, final_status=INT)
 
@@ -66,3 +67,23 @@ def test_separable_labels_still_give_an_answer(spark):
     rows = small_table(spark, [(0, 0), (1, 0), (2, 1), (3, 1)], POINTS)
     found = dict(small_models.fit_with_errors(rows, ["x"]).select("feature", "weight").collect())
     assert found["x"] > 10 and 1 < -found["intercept"] / found["x"] < 2
+
+
+def test_recalibration_finds_the_optimum_of_each_logged_model(spark, medium_dir):
+    log = [row for row in read_records(medium_dir, "score_log") if row[LABEL] in (0, 1)]
+    fitted = records_of(evaluation.recalibration_fit(spark, medium_dir))
+    assert {"base", "tuned"} <= {row["model_name"] for row in fitted}
+    for found in fitted:
+        own = [row for row in log if row["model_name"] == found["model_name"] and 0 < (row["probability"] or 0) < 1]
+        log_odds = np.array([[math.log(row["probability"] / (1 - row["probability"]))] for row in own])
+        optimum = brute_force.minimise(log_odds, brute_force.labels(own), penalty=0.0)
+        expected = (len(own), optimum.intercept, *optimum.weights)
+        assert (found["n_rows"], found["intercept"], found["slope"]) == pytest.approx(expected)
+
+
+def test_recalibration_halves_the_log_odds_of_an_overconfident_model(spark):
+    cells = [(0.9, 1)] * 3 + [(0.9, 0), (0.1, 1)] + [(0.1, 0)] * 3 + [(0.0, 1), (1.0, 0)]
+    rows = [("bold", *cell) for cell in cells] + [("one label", 0.5, 1)]
+    scored = small_table(spark, rows, layout(model=STRING, probability=DOUBLE, final_status=INT))
+    (found,) = small_models.fit_recalibration(scored, "model").collect()
+    assert (found.n_rows, found.intercept, found.slope) == pytest.approx((8, 0, 0.5))

@@ -6,6 +6,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pledgecast.models.definition import ModelDefinition
 from pledgecast.models.scoring import margins
@@ -134,3 +135,15 @@ def test_the_online_model_ranks_test_campaigns_well(spark, medium_dir):
     scored = records_of(feeds.stream_update_model(spark, medium_dir))
     assert sorted(row[KEY] for row in scored) == sorted(row[KEY] for row in brute_force.load(medium_dir)[1])
     assert brute_force.auc([row["probability"] for row in scored], brute_force.labels(scored)) > 0.62
+
+
+def test_a_batch_of_one_label_moves_the_online_model_only_a_little(spark, odd_dir, tmp_path):
+    job = OnlineModel(spark, tmp_path, ModelDefinition())
+    training, test = models.split_campaigns(spark, odd_dir)
+    job.process(training, 0)
+    before = job.model()
+    job.process(training.where(F.col(KEY) == training.first()[KEY]), 1)
+    job.process(training.limit(0), 2)
+    assert job.n_learned == training.count() + 1
+    for row in margins(test, [KEY], {"before": before, "after": job.model()}).collect():
+        assert row.after == pytest.approx(row.before, abs=0.05)

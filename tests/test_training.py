@@ -58,6 +58,13 @@ def test_a_saturated_model_learns_the_observed_rates(two_rates):
     assert evaluation.auc(scored, []).first().auc == pytest.approx(0.619048, abs=1e-6)
 
 
+def test_rows_that_share_an_id_are_scored_one_by_one(two_rates):
+    model = train(two_rates, ModelDefinition())
+    repeated = two_rates.union(two_rates).withColumn(KEY, F.lit(None).cast("string")).coalesce(2)
+    probabilities = sorted(row.probability for row in model.score(repeated).collect())
+    assert probabilities == pytest.approx([0.2] * 10 + [0.4] * 10, rel=1e-4)
+
+
 def test_the_mix_matters_only_under_a_penalty(two_rates):
     trials = [Trial(each) for each in ModelDefinition().grid(penalty=[0.0, 0.05], mix=[0.0, 0.5, 1.0])]
     with open_workbench(two_rates, trials) as bench:
