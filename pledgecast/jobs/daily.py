@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pledgecast.operators.cleaning import clean_campaigns
 from pledgecast.schemas import CAMPAIGN_FEED, DATE, PREPARED_CAMPAIGNS, layout
 from pledgecast.sources import storage
-from pledgecast.sources.tables import read_parquet
+from pledgecast.sources.tables import small_table
 from pledgecast.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,9 @@ class DailyTable:
     """A Parquet table of cleaned messages in which single days can be added, redone or backfilled.
 
     Copies of a message share its arrival time, so a day can be loaded without looking at any other.
-    A record beside the data tells which days were written to the end.
+    Each load writes to `received_day=<day>/load=<name>` and is then entered in a record beside the data,
+    which makes it the current one for its days. A day is thus replaced all at once and nothing is deleted,
+    but readers must go through `read` to skip superseded and unfinished loads.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -53,33 +56,35 @@ class DailyTable:
         return days
 
     def complete_days(self) -> set[date]:
-        """The days whose last write ran to its end."""
-        states = {day: load.notes["is_complete"] for load in self._record.versions for day in load.notes["days"]}
-        return {date.fromisoformat(day) for day, is_complete in states.items() if is_complete}
+        """The days that a load has written to the end."""
+        return set(map(date.fromisoformat, self._current_loads()))
 
     def read(self) -> DataFrame:
         """The stored messages. A filter on `received_day` reads only those days' folders."""
-        paths = [self.path] if self._record.versions else []
-        return read_parquet(self.spark, _STORED, *paths).select(*_STORED.names)
+        loads = self._current_loads()
+        folders = [storage.child(self.path, f"{DAY}={day}", f"load={name}") for day, name in loads.items()]
+        if not folders:
+            return small_table(self.spark, [], _STORED)
+        return self.spark.read.schema(_STORED).option("basePath", self.path).parquet(*folders).select(*_STORED.names)
+
+    def _current_loads(self) -> dict[str, str]:
+        return {day: load.notes["name"] for load in self._record.versions for day in load.notes["days"]}
 
     def _write(self, feed: DataFrame, days: Sequence[date]) -> None:
         messages = _arriving(feed, days[0], days[-1]).where(F.col(DAY).isin(*days))
-        self._note(days, is_complete=False)
-        (
-            clean_campaigns(messages)
-            .select(*_STORED.names)
-            .dropDuplicates(["feed_id"])
-            # Few files for a quiet day, and several tasks for a busy one.
-            .hint("rebalance", DAY)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=DAY)
-        )
-        self._note(days, is_complete=True)
-        log.info("loaded %d days from %s to %s", len(days), days[0], days[-1])
-
-    def _note(self, days: Sequence[date], is_complete: bool) -> None:
+        name = str(uuid.uuid4())
         with self._record.publish() as load:
-            load.notes.update(days=[day.isoformat() for day in days], is_complete=is_complete)
+            (
+                clean_campaigns(messages)
+                .select(*_STORED.names)
+                .dropDuplicates(["feed_id"])
+                # Few files for a quiet day, and several tasks for a busy one.
+                .hint("rebalance", DAY)
+                .withColumn("load", F.lit(name))
+                .write.parquet(self.path, mode="append", partitionBy=[DAY, "load"])
+            )
+            load.notes.update(name=name, days=[day.isoformat() for day in days])
+        log.info("loaded %d days from %s to %s", len(days), days[0], days[-1])
 
 
 def _arriving(feed: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:

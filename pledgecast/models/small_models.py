@@ -55,13 +55,14 @@ def fit_per_group(
         F.array(*map(F.stddev_samp, columns)).alias("spread"),
     )
     moments, n_groups = checkpoint_measuring(summaries.where("rate > 0 AND rate < 1"), F.count("*"))
-    n_shards = max(1, math.ceil(n_groups / groups_per_shard))
-    fitted = []
+    if n_groups <= groups_per_shard:
+        return _fit_shard(points, values, moments.toArrow(), penalty).withColumnRenamed("key", group)
+
+    n_shards, shards = math.ceil(n_groups / groups_per_shard), []
     for shard in range(n_shards):
-        in_shard = F.pmod(F.xxhash64("key"), F.lit(n_shards)) == shard
-        models = _fit_shard(points.where(in_shard), values, moments.where(in_shard).toArrow(), penalty)
-        fitted.append(checkpoint(models) if n_shards > 1 else models)
-    return reduce(DataFrame.unionByName, fitted).withColumnRenamed("key", group)
+        is_own = F.pmod(F.xxhash64("key"), F.lit(n_shards)) == shard
+        shards.append(checkpoint(_fit_shard(points.where(is_own), values, moments.where(is_own).toArrow(), penalty)))
+    return reduce(DataFrame.unionByName, shards).withColumnRenamed("key", group)
 
 
 def fit_with_errors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

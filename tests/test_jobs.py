@@ -102,18 +102,22 @@ def test_a_message_without_a_change_time_still_replaces_a_seeded_row(spark, tmp_
 def test_a_stopped_backfill_goes_on_with_the_open_days(spark, odd_dir, tmp_path, stopping_before):
     feed = load(spark, odd_dir, "campaign_feed")
     assert DailyTable(spark, tmp_path).load(feed, first_day=date(2024, 3, 12)) == [date(2024, 3, 12)]
-    with stopping_before("version=0000000005"):
+    with stopping_before("version=0000000002"):
         DailyTable(spark, tmp_path).load(feed, resume=True, days_per_write=1)
     assert DailyTable(spark, tmp_path).complete_days() == {date(2024, 3, 9), date(2024, 3, 12)}
     assert DailyTable(spark, tmp_path).load(feed, resume=True) == [date(2024, 3, 10), date(2024, 3, 11)]
     assert_matches_sql(DailyTable(spark, tmp_path).read(), feeds.PREPARE_DAILY_INCREMENT_SQL, odd_dir)
 
 
-def test_a_rerun_replaces_only_its_own_days(spark, odd_dir, tmp_path):
+def test_a_rerun_replaces_only_its_own_days_and_only_once_it_is_done(spark, odd_dir, tmp_path, stopping_before):
     feed, day = load(spark, odd_dir, "campaign_feed"), date(2024, 3, 10)
     DailyTable(spark, tmp_path).load(feed)
-    before = set(tmp_path.glob("received_day=*/*.parquet"))
-    DailyTable(spark, tmp_path).load(feed, day, day)
-    changed = before ^ set(tmp_path.glob("received_day=*/*.parquet"))
-    assert {file.parent.name for file in changed} == {"received_day=2024-03-10"}
+    revised = feed.withColumn("goal", F.lit("4242"))
+    with stopping_before("version="):
+        DailyTable(spark, tmp_path).load(revised, day, day)
     assert_matches_sql(DailyTable(spark, tmp_path).read(), feeds.PREPARE_DAILY_INCREMENT_SQL, odd_dir)
+
+    DailyTable(spark, tmp_path).load(revised, day, day)
+    new_goal = f"if(received_day = '{day}', 4242, goal) AS goal"
+    expected = f"SELECT * REPLACE ({new_goal}) FROM ({feeds.PREPARE_DAILY_INCREMENT_SQL})"
+    assert_matches_sql(DailyTable(spark, tmp_path).read(), expected, odd_dir)
