@@ -22,7 +22,7 @@ from pledgecast.functions.scores import log_loss, sigmoid
 from pledgecast.operators.features import INTERCEPT
 from pledgecast.operators.profiling import for_every_column
 from pledgecast.schemas import LABEL
-from pledgecast.sources.scratch import checkpoint, checkpoint_measuring
+from pledgecast.sources.scratch import checkpoint, checkpoint_measuring, materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +43,8 @@ def fit_per_group(
     columns' own units and with the intercept first. The errors are the usual ones only without a penalty.
     """
     values = [f"x{place}" for place in range(len(columns))]
-    points = checkpoint(
-        rows.groupBy(F.col(group).alias("key"), *(F.col(name).alias(x) for name, x in zip(columns, values))).agg(
-            F.count("*").alias("n"), F.avg(LABEL).alias("rate")
-        )
-    )
+    cells = rows.groupBy(F.col(group).alias("key"), *(F.col(name).alias(x) for name, x in zip(columns, values)))
+    points = materialize(cells.agg(F.count("*").alias("n"), F.avg(LABEL).alias("rate")), "points")
     summaries = rows.groupBy(F.col(group).alias("key")).agg(
         F.count("*").alias("n_rows"),
         F.avg(LABEL).alias("rate"),

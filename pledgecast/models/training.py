@@ -2,9 +2,9 @@
 
 Tuning and experiments fit many models that differ in their rows, vocabulary or penalty. Reading the
 text is the costly part, so a `Workbench` does it only twice, however many fits follow: once to count
-terms, and once to write every row's counts as a vector. Each fit then blanks the slots that
-its own rows would not have made features, and takes its idf from those rows too. Held-out rows thus
-never influence a model, exactly as if the feature steps were refitted every time.
+terms, and once to write every row's counts as a vector. Each fit then blanks the slots that its own
+rows would not have made features, and takes its idf from those rows too. Held-out rows thus never
+influence a model, exactly as if the feature steps were refitted every time.
 
 Standardising a feature cancels any factor on it, so fits run on the counts, and the idf is divided out
 of the weights afterwards.
@@ -30,6 +30,7 @@ from pledgecast.models.definition import ModelDefinition
 from pledgecast.models.scoring import Model
 from pledgecast.models.vectors import COUNTS, FeatureRule, VectorLayout, dot, multiplied
 from pledgecast.operators.features import INTERCEPT
+from pledgecast.operators.splitting import labelled
 from pledgecast.schemas import LABEL, MODEL_WEIGHTS
 from pledgecast.sources.scratch import short_lived_path
 
@@ -146,10 +147,11 @@ class Workbench:
     def model(self, fit: Fit) -> Model:
         """The fit as a model that outlives the workbench."""
         idf = self._layout.features[fit.trial.feature_rule].idf
+        names = self._layout.names.filter(fit.is_used)
         per_value = fit.weights / np.where(idf > 0, idf, 1.0)
         table = pa.table(
             {
-                "feature": pa.array([INTERCEPT, *self._layout.names[fit.is_used]], pa.string()),
+                "feature": pa.chunked_array([pa.array([INTERCEPT], names.type), *names.chunks]),
                 "weight": np.append(fit.intercept, per_value[fit.is_used]),
                 "idf": pa.array(np.append(np.nan, idf[fit.is_used]), from_pandas=True),
             }
@@ -163,13 +165,14 @@ class Workbench:
 
 @contextmanager
 def open_workbench(campaigns: DataFrame, trials: Sequence[Trial], tags: Sequence[str] = ()) -> Iterator[Workbench]:
-    """Vectorise prepared `campaigns`, all labelled 0 or 1, for `trials`. The vectors go when the block ends.
+    """Vectorise the prepared `campaigns` that have an outcome, for `trials`. The vectors go when the block ends.
 
     `tags` are the columns, with few values each, by which the trials select their rows.
     """
     tokenizers = {trial.definition.tokenizer for trial in trials}
     if len(tokenizers) != 1:
         raise ValueError("a workbench needs at least one trial, and all its trials must share their tokenizer")
+    campaigns = labelled(campaigns)
     rules = list(dict.fromkeys(trial.feature_rule for trial in trials))
     layout = VectorLayout.fit(campaigns, tags, tokenizers.pop(), rules)
 
@@ -185,7 +188,7 @@ def open_workbench(campaigns: DataFrame, trials: Sequence[Trial], tags: Sequence
 
 
 def train(campaigns: DataFrame, definition: ModelDefinition) -> Model:
-    """Learn vocabulary, idf, categories and weights from prepared `campaigns`, all labelled 0 or 1."""
+    """Learn vocabulary, idf, categories and weights from the prepared `campaigns` that have an outcome."""
     trial = Trial(definition)
     with open_workbench(campaigns, [trial]) as bench:
         return bench.model(bench.fit(trial))

@@ -6,13 +6,14 @@ of categories. Turning rows into vectors needs no shuffle.
 
 from __future__ import annotations
 
-import uuid
+import itertools
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import DenseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +51,7 @@ class VectorLayout:
 
     tokenizer: Tokenizer
     counted_tokens: list[str]
-    names: np.ndarray
+    names: pa.ChunkedArray
     groups: np.ndarray
     features: dict[FeatureRule, FeatureSet]
 
@@ -60,34 +61,24 @@ class VectorLayout:
     ) -> VectorLayout:
         """Learn the features of all `rules` in one pass over the text."""
         chosen = _collect_features(feature_statistics(campaigns, tokenizer, tags), rules, is_grouped=bool(tags))
-        chosen["slot"] = chosen.groupby(["kind", "name"]).ngroup()
-        counted = chosen.drop_duplicates("slot").sort_values("slot")
-        is_term = (counted["kind"] == TERM).to_numpy()
-        size = len(counted) + len(NUMBER_FEATURES)
-
-        features = {}
-        for number, rule in enumerate(rules):
-            own = chosen[chosen["rule"] == number]
-            features[rule] = FeatureSet(np.arange(size) >= len(counted), np.full(size, np.nan))
-            features[rule].is_present[own["slot"]] = True
-            # Every row has exactly one country, so the countries' counts add up to the rows.
-            n_rows = own.loc[own["kind"] == CATEGORY_FEATURES[0], "n_campaigns"].sum()
-            terms = own[own["kind"] == TERM]
-            features[rule].idf[terms["slot"]] = np.log((n_rows + 1) / (terms["n_campaigns"] + 1))
-
-        pairs = list(zip(counted["kind"], counted["name"]))
+        slots = chosen.group_by(["feature", "kind", "token"]).aggregate([]).sort_by("feature").combine_chunks()
+        chosen = chosen.append_column("slot", pc.index_in(chosen["feature"], slots["feature"]))
+        groups = np.where(pc.equal(slots["kind"], TERM), "text", "categories")
         return cls(
             tokenizer,
-            counted_tokens=[name if kind == TERM else _category_mark(kind) + name for kind, name in pairs],
-            names=np.array([*(f"{kind}:{name}" for kind, name in pairs), *NUMBER_FEATURES], dtype=object),
-            groups=np.append(np.where(is_term, "text", "categories"), ["numbers"] * len(NUMBER_FEATURES)),
-            features=features,
+            counted_tokens=slots["token"].to_pylist(),
+            names=pa.chunked_array([*slots["feature"].chunks, pa.array(NUMBER_FEATURES, slots["feature"].type)]),
+            groups=np.append(groups, ["numbers"] * len(NUMBER_FEATURES)),
+            features={
+                rule: _feature_set(chosen.filter(pc.field("rule") == number), slots.num_rows)
+                for number, rule in enumerate(rules)
+            },
         )
 
     def write_vectors(self, campaigns: DataFrame, keep: Sequence[str], path: str) -> DataFrame:
         """Write `keep` and each row's unweighted vector `COUNTS` to a new table, and return its rows."""
         spark = campaigns.sparkSession
-        categories = [F.concat(F.lit(_category_mark(name)), or_unknown(name)) for name in CATEGORY_FEATURES]
+        categories = [_category_token(F.lit(name), or_unknown(name)) for name in CATEGORY_FEATURES]
         tokens = campaigns.select(
             *keep,
             F.concat(F.array(*categories), self.tokenizer.tokens("text")).alias("tokens"),
@@ -123,13 +114,13 @@ def dot(vectors: DataFrame, factors: np.ndarray, output: str) -> DataFrame:
     return multiplied(vectors, factors, output).withColumn(output, total)
 
 
-def _category_mark(column: str) -> str:
-    """Categories are counted along with the tokens. Tokens are lower-case, so this start sets them apart."""
-    return f"{column.upper()}:"
+def _category_token(kind: Column | str, category: Column | str) -> Column:
+    """Categories are counted along with the tokens. Those are lower-case, so a capital sets these apart."""
+    return F.concat_ws(":", F.lit("C"), kind, category)
 
 
-def _collect_features(statistics: DataFrame, rules: Sequence[FeatureRule], is_grouped: bool) -> pd.DataFrame:
-    """Each rule's terms and categories: `rule` (its place in `rules`), `kind`, `name`, `n_campaigns`."""
+def _collect_features(statistics: DataFrame, rules: Sequence[FeatureRule], is_grouped: bool) -> pa.Table:
+    """Each rule's terms and categories: `rule` (its place in `rules`), `kind`, `feature`, `token`, `n_campaigns`."""
 
     def per_rule(values: Iterable[int]) -> Column:
         return F.get(F.lit(list(values)), "rule")
@@ -143,13 +134,36 @@ def _collect_features(statistics: DataFrame, rules: Sequence[FeatureRule], is_gr
     sizes, min_dfs = per_rule(rule.vocabulary_size for rule in rules), per_rule(rule.min_df for rule in rules)
     is_bounded = F.expr(f"kind = '{TERM}' OR group_size <= {MAX_CATEGORIES}")
     refusal = F.raise_error(F.concat("kind", F.lit(f" has over {MAX_CATEGORIES:,} categories, too many for a model")))
-    checked = F.when(is_bounded, F.col("name")).otherwise(refusal).alias("name")
-    chosen = choose_features(by_rule, sizes, min_dfs, by=["rule"])
-    return chosen.select("rule", "kind", checked, "n_campaigns").toArrow().to_pandas()
+    token = F.when(F.col("kind") == TERM, F.col("name")).otherwise(_category_token("kind", "name"))
+    return (
+        choose_features(by_rule, sizes, min_dfs, by=["rule"])
+        .select(
+            "rule",
+            "kind",
+            F.when(is_bounded, F.concat_ws(":", "kind", "name")).otherwise(refusal).alias("feature"),
+            token.alias("token"),
+            "n_campaigns",
+        )
+        .toArrow()
+    )
+
+
+def _feature_set(chosen: pa.Table, n_counted: int) -> FeatureSet:
+    """Lay one rule's `chosen` terms and categories out by slot. The numbers, which come last, are always there."""
+    size = n_counted + len(NUMBER_FEATURES)
+    is_present, idf = np.arange(size) >= n_counted, np.full(size, np.nan)
+    is_present[chosen["slot"].to_numpy()] = True
+    terms, countries = (chosen.filter(pc.field("kind") == kind) for kind in (TERM, "country"))
+    # Every row has exactly one country, so the countries' counts add up to the rows.
+    n_rows = countries["n_campaigns"].to_numpy().sum()
+    idf[terms["slot"].to_numpy()] = np.log((n_rows + 1) / (terms["n_campaigns"].to_numpy() + 1))
+    return FeatureSet(is_present, idf)
 
 
 def _count_vectorizer(spark: SparkSession, vocabulary: Sequence[str]) -> CountVectorizerModel:
     """Like `CountVectorizerModel.from_vocabulary`, which makes one call to the JVM per term."""
-    separator = uuid.uuid4().hex
-    in_jvm = spark._jvm.java.util.regex.Pattern.compile(separator).split(separator.join(vocabulary), -1)
+    characters = set("".join(vocabulary))
+    separator = next(code for code in itertools.count(ord("A")) if chr(code) not in characters)
+    splitter = spark._jvm.java.util.regex.Pattern.compile(rf"\x{{{separator:x}}}")
+    in_jvm = splitter.split(chr(separator).join(vocabulary), -1)
     return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(in_jvm))

@@ -15,7 +15,7 @@ from pledgecast.operators.ordering import top_per_group
 from pledgecast.operators.splitting import labelled
 from pledgecast.operators.terms import inverse_document_frequency, term_occurrences
 from pledgecast.schemas import KEY, LABEL
-from pledgecast.sources.scratch import checkpoint
+from pledgecast.sources.scratch import checkpoint, materialize
 
 
 def terms_by_outcome(lines: DataFrame, campaigns: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -32,9 +32,8 @@ def terms_by_outcome(lines: DataFrame, campaigns: DataFrame, tokenizer: Tokenize
 
 def top_terms(lines: DataFrame, tokenizer: Tokenizer, k: int = 5) -> DataFrame:
     """Each story's `k` terms with the highest TF-IDF, over an unlimited vocabulary."""
-    counts = checkpoint(
-        term_occurrences(lines, [KEY], tokenizer, text="value").groupBy(KEY, "term").agg(F.count("*").alias("n_uses"))
-    )
+    occurrences = term_occurrences(lines, [KEY], tokenizer, text="value")
+    counts = materialize(occurrences.groupBy(KEY, "term").agg(F.count("*").alias("n_uses")), "story-terms")
     n_stories = lines.agg(F.count_distinct(KEY)).scalar()
     idf = inverse_document_frequency(n_stories, F.col("count"))
     idfs = Lookup.computed(counts.groupBy("term").count().select("term", idf.alias("idf")), "term")

@@ -15,12 +15,12 @@ from pledgecast.operators.joins import Lookup
 from pledgecast.operators.ordering import running_totals, with_rank
 from pledgecast.operators.splitting import labelled
 from pledgecast.schemas import KEY, LABEL
-from pledgecast.sources.scratch import checkpoint
+from pledgecast.sources.scratch import materialize
 
 VOCABULARY_SIZE = 262_144
 # Up to this size every task may send its own best terms to one place; beyond it they are ranked in ranges.
 SMALL_VOCABULARY = 1_000
-# A term counts as common if it has at least one such share of all document frequencies.
+# A common term has at least 1 / this of all document frequencies, so there cannot be more of them.
 MAX_COMMON_TERMS = 1_000_000
 
 
@@ -102,9 +102,11 @@ def _widest_term_frequencies(campaigns: DataFrame, tokenizer: Tokenizer, terms:
     if terms.is_broadcast:
         return widest(campaigns, terms, "inner")
     is_common = F.col("min_df") >= terms.table.agg(F.sum("min_df") / MAX_COMMON_TERMS).scalar()
-    by_common = checkpoint(widest(campaigns, Lookup.computed(terms.table.where(is_common), "term"), "left"))
-    unsettled = Lookup.stored(by_common.where(F.isnull("min_df")).select(KEY), KEY).join(campaigns, "left_semi")
-    return by_common.dropna().unionByName(widest(checkpoint(unsettled.select(KEY, "text")), terms, "inner"))
+    common = Lookup.computed(terms.table.where(is_common), "term")
+    by_common = materialize(widest(campaigns, common, "left"), "widest-terms")
+    unsettled = Lookup.stored(by_common.where(F.isnull("min_df")).select(KEY), KEY)
+    others = materialize(unsettled.join(campaigns.select(KEY, "text"), "left_semi"), "unsettled-texts")
+    return by_common.dropna().unionByName(widest(others, terms, "inner"))
 
 
 def vocabulary_coverage(campaigns: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pledgecast.sources import storage
+from pledgecast.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"pledgecast-{uuid.uuid4().hex}"
@@ -52,6 +53,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return storage.child(own_folder, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: slower to start, and far smaller for many rows of text."""
+    return write_parquet(frame, scratch_path(frame.sparkSession, purpose))
+
+
 @contextmanager
 def short_lived_path(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A `scratch_path` whose content is removed as soon as the block ends."""
