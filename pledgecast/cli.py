@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgecast import schemas
@@ -21,7 +22,7 @@ from pledgecast.models.store import ModelRegistry, ModelStore, load_model
 from pledgecast.plans import named_queries
 from pledgecast.session import build_session
 from pledgecast.sources.csv_export import DOUBLED_QUOTE
-from pledgecast.sources.tables import read_parquet, read_tokenizer, write_parquet
+from pledgecast.sources.tables import read_checked, tokenizer_from, write_parquet
 from pledgecast.streaming import feed
 from pledgecast.streaming.job import StreamJob, read_stream
 from pledgecast.streaming.learning import OnlineModel
@@ -35,7 +36,8 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 def _definition(spark: SparkSession, args: Namespace) -> ModelDefinition:
     definition = ModelDefinition.load(spark, args.definition) if args.definition else ModelDefinition()
     if args.stop_words:
-        definition = replace(definition, tokenizer=read_tokenizer(spark, args.stop_words))
+        stop_words = read_checked(spark, schemas.STOP_WORDS, args.stop_words)
+        definition = replace(definition, tokenizer=tokenizer_from(stop_words))
     return replace(definition, min_df=args.min_df) if args.min_df else definition
 
 
@@ -64,7 +66,8 @@ def _words(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune and save a model, and show the test confusion counts."""
-    return training.train_and_evaluate(spark, args.table, args.model, _definition(spark, args)).confusion
+    confusion = training.train_and_evaluate(spark, args.table, args.model, _definition(spark, args)).confusion
+    return confusion.orderBy(confusion.columns)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -93,12 +96,12 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     table = CampaignTable(spark, args.table)
     if args.seed:
         table.seed(training.read_prepared(spark, args.seed))
-    table.merge(read_parquet(spark, schemas.CAMPAIGN_FEED, args.feed))
+    table.merge(read_checked(spark, schemas.CAMPAIGN_FEED, args.feed))
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load a range of the feed's arrival days into a table stored by day."""
-    messages = read_parquet(spark, schemas.CAMPAIGN_FEED, args.feed)
+    messages = read_checked(spark, schemas.CAMPAIGN_FEED, args.feed)
     DailyTable(spark, args.table).load(messages, args.first_day, args.last_day, args.resume)
 
 
@@ -137,7 +140,7 @@ def _add_stream_jobs(parser: ArgumentParser) -> None:
         return [load_model(spark, args.model)]
 
     def score_log(spark: SparkSession, args: Namespace) -> list:
-        return [read_parquet(spark, schemas.SCORE_LOG, args.score_log)]
+        return [read_checked(spark, schemas.SCORE_LOG, args.score_log)]
 
     def definition(spark: SparkSession, args: Namespace) -> list:
         return [_definition(spark, args)]
@@ -206,4 +209,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pledgecast").setLevel(logging.INFO)
     with build_session() as spark:
-        run(spark, args)
+        try:
+            run(spark, args)
+        except (schemas.SchemaError, FileNotFoundError, AnalysisException) as error:
+            raise SystemExit(f"pledgecast: {error}") from error

@@ -99,14 +99,14 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return frame
 
 
-def require_schema(frame: DataFrame, schema: T.StructType) -> DataFrame:
-    """Like `require_columns`, and also insist on the types of `schema`. Further columns are allowed."""
-    found = dict(require_columns(frame, schema.names).dtypes)
+def require_schema(frame: DataFrame, schema: T.StructType) -> None:
+    """Like `require_columns`, and also insist on the types of `schema`. A time may be stored with a zone."""
+    require_columns(frame, schema.names)
+    found = {field.name: UTC_TIME if field.dataType == T.TimestampType() else field.dataType for field in frame.schema}
     wrong = [
-        f"{field.name} is {found[field.name]}, not {field.dataType.simpleString()}"
+        f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
         for field in schema
-        if found[field.name] != field.dataType.simpleString()
+        if found[field.name] != field.dataType
     ]
     if wrong:
         raise SchemaError(f"wrong column types: {'; '.join(wrong)}")
-    return frame

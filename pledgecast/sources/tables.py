@@ -40,8 +40,9 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 
 
 def read_checked(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """Read a table from elsewhere, raising `SchemaError` unless it has the columns of `schema`."""
-    return schemas.require_schema(spark.read.parquet(str(path)), schema)
+    """Read the columns of `schema` from a table from elsewhere, raising `SchemaError` unless it has them."""
+    schemas.require_schema(spark.read.parquet(str(path)), schema)
+    return read_parquet(spark, schema, path)
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
@@ -55,17 +56,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
-def read_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
-    """A tokenizer whose stop list is the `word` column of the table at `path`."""
-    rows = read_parquet(spark, schemas.STOP_WORDS, path).dropna().take(MAX_STOP_WORDS + 1)
+def tokenizer_from(stop_words: DataFrame) -> Tokenizer:
+    """A tokenizer whose stop list is the column `word`."""
+    rows = stop_words.select("word").dropna().take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"{path} has more than {MAX_STOP_WORDS:,} rows, too many for a stop list")
+        raise ValueError(f"more than {MAX_STOP_WORDS:,} rows are too many for a stop list")
     return Tokenizer(tuple(row.word for row in rows))
 
 
 def load_tokenizer(spark: SparkSession, data_dir: str) -> Tokenizer:
     """A tokenizer with the stop list of a data folder."""
-    return read_tokenizer(spark, table_path(data_dir, "stop_words"))
+    return tokenizer_from(load(spark, data_dir, "stop_words"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
