@@ -13,7 +13,8 @@ BROADCAST_LIMIT_SETTING = "spark.pledgecast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 BYTES_PER_CELL = 16
 
-HOT_KEY_SHARE = 0.001
+# The smallest share of the rows that `freqItems` can look for.
+MIN_HOT_SHARE = 1e-4
 _SALT = "_salt"
 
 
@@ -61,8 +62,8 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # The sketch names every key above the share, and never more than 1 / share keys.
-        hot_keys = rows.freqItems([self.key], HOT_KEY_SHARE).collect()[0][0]
+        # Names every key that would fill a partition on its own, and never more keys than there are partitions.
+        hot_keys = rows.freqItems([self.key], max(1 / salts, MIN_HOT_SHARE)).collect()[0][0]
         is_hot = F.col(self.key).isin(hot_keys) | F.isnull(self.key)
         # The partition number separates rows that are exact copies; unlike rand() it survives a retry.
         salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
