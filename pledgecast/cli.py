@@ -21,7 +21,7 @@ from pledgecast.models.definition import ModelDefinition
 from pledgecast.models.store import ModelRegistry, ModelStore, load_model
 from pledgecast.plans import named_queries
 from pledgecast.session import build_session
-from pledgecast.sources.csv_export import DOUBLED_QUOTE
+from pledgecast.sources.csv_export import DOUBLED_QUOTE, read_export_inferring_types
 from pledgecast.sources.tables import read_checked, tokenizer_from, write_parquet
 from pledgecast.streaming import feed
 from pledgecast.streaming.job import StreamJob, read_stream
@@ -29,6 +29,16 @@ from pledgecast.streaming.learning import OnlineModel
 from pledgecast.streaming.words import WordFrequencies
 
 ROWS_SHOWN = 50
+# Each streaming job with the layout of the files that it reads.
+STREAM_JOBS = {
+    "prepare": (feed.PrepareMessages, schemas.CAMPAIGN_FEED),
+    "score": (feed.ScoreMessages, schemas.CAMPAIGN_FEED),
+    "quality": (feed.FeedQuality, schemas.CAMPAIGN_FEED),
+    "countries": (feed.SuccessByCountry, schemas.CAMPAIGN_FEED),
+    "confusion": (feed.OutcomeConfusion, schemas.CAMPAIGN_FEED),
+    "words": (WordFrequencies, schemas.STORY_LINES),
+    "learn": (OnlineModel, schemas.PREPARED_CAMPAIGNS),
+}
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -45,6 +55,8 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Clean a CSV export into a new Parquet table."""
     if args.multiline:
         preparation.prepare_multiline_export(spark, args.export, args.output)
+    elif args.infer_types:
+        preparation.prepare(read_export_inferring_types(spark, args.export), args.output)
     else:
         preparation.prepare_export(spark, args.export, args.output, args.escape)
 
@@ -105,9 +117,19 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     DailyTable(spark, args.table).load(messages, args.first_day, args.last_day, args.resume)
 
 
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    if args.kind is feed.ScoreMessages:
+        return feed.ScoreMessages(spark, args.folder, load_model(spark, args.model))
+    if args.kind is feed.OutcomeConfusion:
+        return feed.OutcomeConfusion(spark, args.folder, read_checked(spark, schemas.SCORE_LOG, args.score_log))
+    if args.kind is OnlineModel:
+        return OnlineModel(spark, args.folder, _definition(spark, args))
+    return args.kind(spark, args.folder)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job: StreamJob = args.make_job(spark, args)
+    job = _stream_job(spark, args)
     job.start(read_stream(spark, args.schema, args.arrivals, args.files_per_batch), args.every).awaitTermination()
     return job.result()
 
@@ -126,32 +148,16 @@ def _add_definition_options(parser: ArgumentParser) -> None:
 
 def _add_stream_jobs(parser: ArgumentParser) -> None:
     jobs = parser.add_subparsers(required=True, metavar="job")
-
-    def add(name: str, kind: type[StreamJob], schema=schemas.CAMPAIGN_FEED, extra=lambda spark, args: ()):
+    for name, (kind, schema) in STREAM_JOBS.items():
         job = jobs.add_parser(name, help=kind.__doc__.splitlines()[0])
+        job.set_defaults(kind=kind, schema=schema)
         job.add_argument("arrivals")
         job.add_argument("folder", help="where the job keeps its tables and progress")
         job.add_argument("--every", help="keep polling at this interval, like '1 minute' (default: stop when done)")
         job.add_argument("--files-per-batch", type=int)
-        job.set_defaults(schema=schema, make_job=lambda spark, args: kind(spark, args.folder, *extra(spark, args)))
-        return job
-
-    def model(spark: SparkSession, args: Namespace) -> list:
-        return [load_model(spark, args.model)]
-
-    def score_log(spark: SparkSession, args: Namespace) -> list:
-        return [read_checked(spark, schemas.SCORE_LOG, args.score_log)]
-
-    def definition(spark: SparkSession, args: Namespace) -> list:
-        return [_definition(spark, args)]
-
-    add("prepare", feed.PrepareMessages)
-    add("quality", feed.FeedQuality)
-    add("countries", feed.SuccessByCountry)
-    add("score", feed.ScoreMessages, extra=model).add_argument("model")
-    add("confusion", feed.OutcomeConfusion, extra=score_log).add_argument("score_log")
-    add("words", WordFrequencies, schemas.STORY_LINES)
-    _add_definition_options(add("learn", OnlineModel, schemas.PREPARED_CAMPAIGNS, definition))
+    jobs.choices["score"].add_argument("model")
+    jobs.choices["confusion"].add_argument("score_log")
+    _add_definition_options(jobs.choices["learn"])
 
 
 def build_parser() -> ArgumentParser:
@@ -169,6 +175,7 @@ def build_parser() -> ArgumentParser:
     prepare, ingest = add(_prepare, "export", "output"), add(_ingest, "export", "output", "malformed")
     dialect = prepare.add_mutually_exclusive_group()
     dialect.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+    dialect.add_argument("--infer-types", action="store_true", help="go by the header; keep any further columns")
     for reader in (dialect, ingest):
         reader.add_argument("--escape", default=DOUBLED_QUOTE, help="escapes a quote in a field (default: a quote)")
     add(_validate, "raw", "valid", "quarantine")

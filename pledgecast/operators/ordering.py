@@ -16,7 +16,7 @@ from pledgecast.sources.scratch import checkpoint, checkpoint_measuring
 
 RANGE = "_range"
 # One task sorts this many rows sooner than they could be sampled and cut into ranges.
-ROWS_FOR_ONE_TASK = 200_000
+ROWS_FOR_ONE_TASK = 100_000
 
 
 def in_ranges(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pledgecast.operators import ordering, terms
 from pledgecast.operators.joins import BROADCAST_LIMIT_SETTING
 from pledgecast.plans import named_queries, sql_of
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 QUERIES = named_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_of(query))
@@ -63,16 +63,40 @@ def test_result_matches_sql_with_a_sound_plan(spark, data_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", physical_plan(result))
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_result_is_the_same_on_the_paths_for_large_tables(spark, odd_dir, configure, monkeypatch, name):
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Takes the paths for large tables, and keeps the tasks that adaptive execution would merge."""
     configure(BROADCAST_LIMIT_SETTING, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr(ordering, "ROWS_FOR_ONE_TASK", 0)
     monkeypatch.setattr(terms, "MAX_COMMON_TERMS", 15)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_result_is_the_same_on_the_paths_for_large_tables(spark, odd_dir, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), sql_of(QUERIES[name]), odd_dir)
 
 
+@pytest.mark.parametrize("name", ["metrics_by_country", "model_load_score", "roc_curve", "vocabulary_fit"])
+def test_result_is_the_same_after_shuffle_output_is_lost(spark, odd_dir, as_if_large, name):
+    """Recomputed tasks must fit together with the surviving ones, as after the loss of an executor."""
+    environment = spark.sparkContext._jsc.sc().env()
+    outputs = environment.mapOutputTracker()
+
+    def shuffles():
+        return set(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))
+
+    earlier = shuffles()
+    result = QUERIES[name](spark, odd_dir)
+    before, own = result.collect(), shuffles() - earlier
+    assert own
+    for shuffle in own:
+        if outputs.getNumAvailableOutputs(shuffle):
+            outputs.unregisterMapOutput(shuffle, 0, environment.blockManager().shuffleServerId())
+    assert_same_rows(result.collect(), before)
+
+
 @pytest.mark.parametrize("name", ["prepare_campaigns", "cast_failure_report", "csv_infer_types", "column_profile"])
 def test_result_is_the_same_without_ansi_mode(spark, odd_dir, configure, name):
     configure("spark.sql.ansi.enabled", False)
