@@ -39,10 +39,10 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*map(str, paths)) if paths else small_table(spark, [], schema)
 
 
-def read_checked(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+def read_checked(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read the columns of `schema` from a table from elsewhere, raising `SchemaError` unless it has them."""
-    schemas.require_schema(spark.read.parquet(str(path)), schema)
-    return read_parquet(spark, schema, path)
+    schemas.require_schema(spark.read.parquet(str(paths[0])), schema)
+    return read_parquet(spark, schema, *paths)
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:

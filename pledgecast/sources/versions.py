@@ -20,6 +20,8 @@ from pledgecast.sources import storage
 
 MANIFEST = "_manifest.json"
 PREFIX = "version="
+# The note of a version that adds rows to the earlier ones instead of replacing them.
+EXTENDS = "extends"
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,10 @@ class VersionedFolder:
             self._published.remove(version.path)
 
 
-def current_path(spark: SparkSession, path: str) -> str:
-    """The folder of the version in force if `path` is a versioned folder, else `path` itself."""
-    return VersionedFolder(spark, path).latest().path if storage.has_entry(spark, path, PREFIX) else str(path)
+def current_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the table at `path`, whether it is plain, replaced by each version or extended by it."""
+    if not storage.has_entry(spark, path, PREFIX):
+        return [str(path)]
+    folder = VersionedFolder(spark, path)
+    in_force = folder.versions if folder.latest().notes.get(EXTENDS) else [folder.latest()]
+    return [version.path for version in in_force]

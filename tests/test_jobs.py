@@ -121,3 +121,5 @@ def test_a_rerun_replaces_only_its_own_days_and_only_once_it_is_done(spark, odd_
     new_goal = f"if(received_day = '{day}', 4242, goal) AS goal"
     expected = f"SELECT * REPLACE ({new_goal}) FROM ({feeds.PREPARE_DAILY_INCREMENT_SQL})"
     assert_matches_sql(DailyTable(spark, tmp_path).read(), expected, odd_dir)
+    prepared = f"SELECT * EXCLUDE (feed_id, received_day) FROM ({expected})"
+    assert_matches_sql(training.read_prepared(spark, tmp_path), prepared, odd_dir)

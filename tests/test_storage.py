@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from pledgecast.sources import scratch
-from pledgecast.sources.versions import VersionedFolder, current_path
+from pledgecast.sources.versions import VersionedFolder, current_paths
 
 
 def publish(folder, **notes):
@@ -26,7 +26,7 @@ def test_an_unfinished_version_does_not_count(spark, tmp_path):
         raise ZeroDivisionError
 
     assert VersionedFolder(spark, tmp_path).versions == [first]
-    assert current_path(spark, tmp_path) == first.path
+    assert current_paths(spark, tmp_path) == [first.path]
     second = publish(VersionedFolder(spark, tmp_path), by="é")
     assert VersionedFolder(spark, f"{tmp_path}/").versions == [first, second]
 

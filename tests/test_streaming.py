@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pledgecast.jobs.training import read_prepared
 from pledgecast.models.definition import ModelDefinition
 from pledgecast.models.scoring import margins
 from pledgecast.models.training import train
@@ -72,6 +73,12 @@ def test_a_restart_loses_and_doubles_nothing(
     assert_matches_sql(job().run(arrivals("campaign_feed")), statement, odd_dir)
 
 
+def test_training_reads_every_batch_of_a_streamed_table(spark, odd_dir, tmp_path, arrivals):
+    feed.PrepareMessages(spark, tmp_path / "job").run(arrivals("campaign_feed"))
+    expected = f"SELECT * EXCLUDE (feed_id) FROM ({feeds.STREAM_PREPARE_CAMPAIGNS_SQL})"
+    assert_matches_sql(read_prepared(spark, tmp_path / "job" / "prepared"), expected, odd_dir)
+
+
 @pytest.mark.parametrize("max_parts", [1, 2])
 def test_word_counts_survive_merging_without_the_earlier_text(
     spark, odd_dir, tmp_path, arrivals, stopping_before, max_parts
