@@ -2,27 +2,69 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, MapType, NumericType, StringType, StructType
 
 from pledgecast.sources.scratch import checkpoint_measuring
+from pledgecast.sources.tables import small_table
 
 BROADCAST_LIMIT_SETTING = "spark.pledgecast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+# Collecting, hashing and serialising a table takes several times its size.
+BROADCAST_SHARE_OF_HEAP = 1 / 32
 BYTES_PER_CELL = 16
 
-# The smallest share of the rows that `freqItems` can look for.
-MIN_HOT_SHARE = 1e-4
-_SALT = "_salt"
+SAMPLED_SHARE = 0.01
+# A key that a sample holds less often than this may be there by chance.
+MIN_SAMPLED_PER_SALT = 4
+_KEY_HASH, _SALTS, _SALT = "_key_hash", "_salts", "_salt"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size up to which a table is broadcast: the session's setting, or else what its memory allows."""
+    chosen = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    if chosen is not None:
+        return int(chosen)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_LIMIT, int(heap * BROADCAST_SHARE_OF_HEAP))
+
+
+def _cell_size(cell: Column, kind: DataType) -> Column:
+    size = F.lit(BYTES_PER_CELL).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return size + F.coalesce(F.octet_length(cell), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_cell_size(cell[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(cell, size, lambda total, item: total + _cell_size(item, kind.elementType)), size)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _cell_size(F.map_entries(cell), ArrayType(entry))
+    return size
 
 
 def _size_in_bytes(table: DataFrame) -> Column:
     """Aggregate: the table's size in memory, counted from its cells and the length of its strings."""
-    strings = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_size = " + ".join([f"{BYTES_PER_CELL * len(table.columns)}L", *strings])
-    return F.expr(f"coalesce(sum({row_size}), 0)")
+    plain = [field for field in table.schema if isinstance(field.dataType, NumericType | BooleanType)]
+    others = (_cell_size(F.col(f"`{field.name}`"), field.dataType) for field in table.schema if field not in plain)
+    return F.coalesce(F.sum(sum(others, F.lit(BYTES_PER_CELL * len(plain)))), F.lit(0))
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """The number of tasks that each key needs which would overfill one, by the key's `xxhash64`.
+
+    Keys are counted on a sample. There are fewer such keys than shuffle partitions, and together
+    they get less than twice as many salts.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(F.xxhash64(key).alias(_KEY_HASH)).sample(SAMPLED_SHARE, seed=0).groupBy(_KEY_HASH).count()
+    per_task = counts.agg(F.greatest(F.sum("count") / partitions, F.lit(MIN_SAMPLED_PER_SALT))).scalar()
+    loads = counts.select(_KEY_HASH, (F.col("count") / per_task).alias("tasks")).where("tasks > 1")
+    return {key_hash: math.ceil(tasks) for key_hash, tasks in loads.collect()}
 
 
 @dataclass(frozen=True)
@@ -30,7 +72,7 @@ class Lookup:
     """A table of known size that many rows are joined to by one key.
 
     Within the broadcast limit the rows are not shuffled at all. Beyond it both sides are shuffled, and
-    the rows of each hot key are dealt out over all partitions, each with a copy of that key's entry.
+    the rows of a hot key are dealt out over as many tasks as they fill, each with a copy of its entry.
     """
 
     table: DataFrame
@@ -48,28 +90,35 @@ class Lookup:
         stored, size = checkpoint_measuring(table, _size_in_bytes(table))
         return cls(stored, key, size)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.size_in_bytes == 0
+
     @property
     def is_broadcast(self) -> bool:
         """Whether the table is within the session's broadcast limit."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_in_bytes <= int(limit)
+        return self.size_in_bytes <= broadcast_limit(self.table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table; `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return self._salted_join(rows, how)
+        salted_rows, salted_table = self.salted(rows)
+        return salted_rows.join(salted_table.hint("merge"), [self.key, _SALT], how).drop(_SALT)
+
+    def salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides of the join, with a column that completes the key and is 0 unless the key is hot."""
+        schema = StructType().add(_KEY_HASH, "long").add(_SALTS, "integer")
+        hot = F.broadcast(small_table(rows.sparkSession, hot_keys(rows, self.key).items(), schema))
+        key_hash = F.xxhash64(F.col(self.key).try_cast(rows.schema[self.key].dataType))
+        salts = F.coalesce(_SALTS, F.lit(1))
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn(_KEY_HASH, key_hash).join(hot, _KEY_HASH, "left")
+            return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Names every key that would fill a partition on its own, and never more keys than there are partitions.
-        hot_keys = rows.freqItems([self.key], max(1 / salts, MIN_HOT_SHARE)).collect()[0][0]
-        is_hot = F.col(self.key).isin(hot_keys) | F.isnull(self.key)
         # The partition number separates rows that are exact copies; unlike rand() it survives a retry.
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        return (
-            rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-            .join(self.table.withColumn(_SALT, F.explode(every_salt)).hint("merge"), [self.key, _SALT], how)
-            .drop(_SALT)
-        )
+        hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        one_salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)
+        return with_salt(rows, one_salt), with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
