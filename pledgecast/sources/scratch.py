@@ -1,11 +1,15 @@
-"""Intermediate results on shared storage, where they outlive the loss of any executor."""
+"""Intermediate results on shared storage, where they outlive the loss of any executor.
+
+They are removed when the application ends, or sooner if made inside `short_lived_results`.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +19,20 @@ from pledgecast.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"pledgecast-{uuid.uuid4().hex}"
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
+
+def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
+    files, location = storage.locate(spark, own_path)
+    files.deleteOnExit(location)
+
+
+def _remove_after_block(own_path: str) -> bool:
+    """Hand a path to the enclosing `short_lived_results`, if there is one."""
+    paths = _short_lived.get()
+    if paths is not None:
+        paths.append(own_path)
+    return paths is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,6 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="pledgecast-")
+        _remove_at_exit(spark, folder)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -34,7 +53,11 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    own_path = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    if not _remove_after_block(own_path):
+        _remove_at_exit(frame.sparkSession, own_path)
+    return stored
 
 
 def checkpoint_measuring(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -49,13 +72,37 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     files, location = storage.locate(spark, own_folder)
     if not files.exists(location):
         files.mkdirs(location)
-        files.deleteOnExit(location)
+        _remove_at_exit(spark, own_folder)
     return storage.child(own_folder, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table: slower to start, and far smaller for many rows of text."""
-    return write_parquet(frame, scratch_path(frame.sparkSession, purpose))
+    path = scratch_path(frame.sparkSession, purpose)
+    _remove_after_block(path)
+    return write_parquet(frame, path, compression)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`materialize` what `compute` returns, and free the space of all that it stored on the way."""
+    path = scratch_path(spark, purpose)
+    _remove_after_block(path)
+    with short_lived_results(spark):
+        return write_parquet(compute(), path)
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """What `checkpoint` and `materialize` store within the block is removed when it ends."""
+    own_paths: list[str] = []
+    outer = _short_lived.set(own_paths)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in own_paths:
+            files, location = storage.locate(spark, path)
+            files.delete(location, True)
 
 
 @contextmanager

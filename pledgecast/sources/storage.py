@@ -55,13 +55,13 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_small_file(spark: SparkSession, path: str, content: str) -> None:
+def create_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a new file so that readers see all of it or nothing."""
     files, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = files.create(draft, False)
     try:
-        stream.write(content.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if not files.rename(draft, location):

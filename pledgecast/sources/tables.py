@@ -26,8 +26,6 @@ TABLES = {
     "term_list": schemas.TERM_LIST,
 }
 
-MAX_STOP_WORDS = 100_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder."""
@@ -45,9 +43,9 @@ def read_checked(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return read_parquet(spark, schema, *paths)
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new table, refusing a path that exists, and return its stored rows."""
-    frame.write.mode("errorifexists").parquet(str(path))
+    frame.write.mode("errorifexists").parquet(str(path), compression=compression)
     return read_parquet(frame.sparkSession, frame.schema, path)
 
 
@@ -58,10 +56,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def tokenizer_from(stop_words: DataFrame) -> Tokenizer:
     """A tokenizer whose stop list is the column `word`."""
-    rows = stop_words.select("word").dropna().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"more than {MAX_STOP_WORDS:,} rows are too many for a stop list")
-    return Tokenizer(tuple(row.word for row in rows))
+    return Tokenizer(tuple(sorted(row.word for row in stop_words.select("word").dropna().distinct().collect())))
 
 
 def load_tokenizer(spark: SparkSession, data_dir: str) -> Tokenizer:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -67,3 +69,35 @@ def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
     assert Path(scratch.shared_folder(session_on("local[2]", None))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_on("yarn", None))
+
+
+def files_in_shared_folder(spark):
+    return {path for path in Path(scratch.shared_folder(spark).removeprefix("file:")).rglob("part-*")}
+
+
+def test_short_lived_results_are_removed_when_their_block_ends(spark):
+    lasting = scratch.checkpoint(spark.range(3))
+    before = files_in_shared_folder(spark)
+    with scratch.short_lived_results(spark):
+        assert scratch.materialize(scratch.checkpoint(lasting), "copy").count() == 3
+        assert files_in_shared_folder(spark) - before
+    assert files_in_shared_folder(spark) <= before and lasting.count() == 3
+
+
+def test_a_materialized_result_outlives_the_steps_that_led_to_it(spark):
+    before = files_in_shared_folder(spark)
+    result = scratch.materialize_result(spark, lambda: scratch.checkpoint(spark.range(3)), "result")
+    assert result.count() == 3
+    assert all(path.parent.name.startswith("result-") for path in files_in_shared_folder(spark) - before)
+
+
+def test_an_application_leaves_no_files_in_the_shared_folder(tmp_path):
+    application = f"""
+from pledgecast.session import build_session
+from pledgecast.sources import scratch
+spark = build_session(settings={{"spark.master": "local", "spark.ui.enabled": "false", "spark.checkpoint.dir": "{tmp_path}"}})
+assert scratch.materialize(scratch.checkpoint(spark.range(3)), "copy").count() == 3
+"""
+    (tmp_path / "not-ours").write_text("")
+    subprocess.run([sys.executable, "-c", application], cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["not-ours"]
