@@ -20,7 +20,9 @@ BYTES_PER_CELL = 16
 
 SAMPLED_SHARE = 0.01
 # A key that a sample holds less often than this may be there by chance.
-MIN_SAMPLED_PER_SALT = 4
+MIN_SAMPLED_PER_TASK = 4
+# Salts land in tasks by hash, and small pieces fill those more evenly than large ones.
+SALTS_PER_TASK = 8
 _KEY_HASH, _SALTS, _SALT = "_key_hash", "_salts", "_salt"
 
 
@@ -55,24 +57,45 @@ def _size_in_bytes(table: DataFrame) -> Column:
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """The number of tasks that each key needs which would overfill one, by the key's `xxhash64`.
+    """The number of salts for each key that would overfill a task, by the key's `xxhash64`.
 
-    Keys are counted on a sample. There are fewer such keys than shuffle partitions, and together
-    they get less than twice as many salts.
+    Keys are counted on a sample. There are fewer such keys than shuffle partitions, and each gets
+    salts in proportion to the tasks that it fills.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(F.xxhash64(key).alias(_KEY_HASH)).sample(SAMPLED_SHARE, seed=0).groupBy(_KEY_HASH).count()
-    per_task = counts.agg(F.greatest(F.sum("count") / partitions, F.lit(MIN_SAMPLED_PER_SALT))).scalar()
+    per_task = counts.agg(F.greatest(F.sum("count") / partitions, F.lit(MIN_SAMPLED_PER_TASK))).scalar()
     loads = counts.select(_KEY_HASH, (F.col("count") / per_task).alias("tasks")).where("tasks > 1")
-    return {key_hash: math.ceil(tasks) for key_hash, tasks in loads.collect()}
+    return {key_hash: math.ceil(tasks * SALTS_PER_TASK) for key_hash, tasks in loads.collect()}
+
+
+def salted(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, with a column that completes the key and is 0 unless the key is hot in `rows`."""
+    schema = StructType().add(_KEY_HASH, "long").add(_SALTS, "integer")
+    hot = F.broadcast(small_table(rows.sparkSession, hot_keys(rows, key).items(), schema))
+    key_hash, salts = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.coalesce(_SALTS, F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn(_KEY_HASH, key_hash).join(hot, _KEY_HASH, "left")
+        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
+
+    # The partition number separates rows that are exact copies; unlike rand() it survives a retry.
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    one_salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)
+    return with_salt(rows, one_salt), with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Shuffle both sides, dealing the rows of a hot key over as many tasks as they fill, each with its entry."""
+    salted_rows, salted_table = salted(rows, table, key)
+    return salted_rows.join(salted_table.hint("merge"), [key, _SALT], how).drop(_SALT)
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table of known size that many rows are joined to by one key.
 
-    Within the broadcast limit the rows are not shuffled at all. Beyond it both sides are shuffled, and
-    the rows of a hot key are dealt out over as many tasks as they fill, each with a copy of its entry.
+    Within the broadcast limit the rows are not shuffled at all. Beyond it they take a `salted_join`.
     """
 
     table: DataFrame
@@ -104,21 +127,4 @@ class Lookup:
         """`rows` joined to the table; `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.key, how)
-        salted_rows, salted_table = self.salted(rows)
-        return salted_rows.join(salted_table.hint("merge"), [self.key, _SALT], how).drop(_SALT)
-
-    def salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Both sides of the join, with a column that completes the key and is 0 unless the key is hot."""
-        schema = StructType().add(_KEY_HASH, "long").add(_SALTS, "integer")
-        hot = F.broadcast(small_table(rows.sparkSession, hot_keys(rows, self.key).items(), schema))
-        key_hash = F.xxhash64(F.col(self.key).try_cast(rows.schema[self.key].dataType))
-        salts = F.coalesce(_SALTS, F.lit(1))
-
-        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn(_KEY_HASH, key_hash).join(hot, _KEY_HASH, "left")
-            return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
-
-        # The partition number separates rows that are exact copies; unlike rand() it survives a retry.
-        hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-        one_salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)
-        return with_salt(rows, one_salt), with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted_join(rows, self.table, self.key, how)
