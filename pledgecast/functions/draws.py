@@ -8,8 +8,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_POISSON_LIMIT = 100
-_UNIT_POISSON_CDF = list(itertools.accumulate(1 / (math.e * math.factorial(k)) for k in range(12)))
+# Greater counts are rarer than the step between two uniform draws.
+_UNIT_POISSON_CDF = list(itertools.accumulate(1 / (math.e * math.factorial(k)) for k in range(18)))
 
 
 def hash_bucket(key: Column | str, seed: int, buckets: int = 100) -> Column:
@@ -26,19 +26,7 @@ def uniform(*key: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*key), 12) + 0.5) / 2.0**52
 
 
-def poisson(mean: Column, key: Column) -> Column:
-    """A Poisson count whose `mean` is a positive whole number.
-
-    Up to `EXACT_POISSON_LIMIT` it is the sum of that many counts of mean 1. Beyond, it comes from a
-    normal draw with the Cornish-Fisher correction for skew, whose error is far below one count.
-    """
-
-    def add_unit_draw(total: Column, number: Column) -> Column:
-        chance = uniform(key, number)
-        at_most = (F.when(chance <= bound, count) for count, bound in enumerate(_UNIT_POISSON_CDF))
-        return total + F.coalesce(*at_most, F.lit(len(_UNIT_POISSON_CDF)))
-
-    exact = F.aggregate(F.sequence(F.lit(1), F.least(mean, F.lit(EXACT_POISSON_LIMIT))), F.lit(0), add_unit_draw)
-    normal = F.sqrt(-2 * F.log(uniform(key, F.lit(-1)))) * F.cos(2 * math.pi * uniform(key, F.lit(-2)))
-    corrected = F.rint(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6).cast("bigint")
-    return F.when(mean <= EXACT_POISSON_LIMIT, exact).otherwise(corrected)
+def unit_poisson(chance: Column) -> Column:
+    """The Poisson count of mean 1 that a `uniform` draw stands for."""
+    at_most = (F.when(chance <= bound, count) for count, bound in enumerate(_UNIT_POISSON_CDF))
+    return F.coalesce(*at_most, F.lit(len(_UNIT_POISSON_CDF)))

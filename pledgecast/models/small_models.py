@@ -8,10 +8,9 @@ all rows, and what comes back is a gradient and a Hessian of a few numbers per g
 from __future__ import annotations
 
 import itertools
-import logging
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +23,35 @@ from pledgecast.operators.profiling import for_every_column
 from pledgecast.schemas import LABEL
 from pledgecast.sources.scratch import checkpoint, checkpoint_measuring, materialize
 
-log = logging.getLogger(__name__)
-
 # Bounds what is broadcast and collected per iteration. More groups are fitted in several shards.
 GROUPS_PER_SHARD = 100_000
-MAX_ITERATIONS = 60
+MAX_ITERATIONS = 200
 # A fit is done once the next step promises to lower the objective by less than this.
 CONVERGED_BELOW = 1e-16
+# A fit that ends where the objective bends less than this has run off towards infinity, or lies in a valley.
+FLAT_BELOW = 1e-13
+
+
+class ConvergenceError(RuntimeError):
+    """A fit used up its iterations before it reached its optimum."""
 
 
 def fit_per_group(
-    rows: DataFrame, group: str, columns: Sequence[str], penalty: float = 0.0, groups_per_shard: int = GROUPS_PER_SHARD
+    rows: DataFrame,
+    group: str,
+    columns: Sequence[str],
+    penalty: float = 0.0,
+    groups_per_shard: int = GROUPS_PER_SHARD,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Fit the 0/1 label on `columns` within each `group` that has both labels. No value may be null.
 
     Each fit minimises mean log loss + `penalty` / 2 * the squared standardised weights; a constant
     column weighs 0. The result has `group`, `n_rows`, and the arrays `weights` and `std_errors`, in the
     columns' own units and with the intercept first. The errors are the usual ones only without a penalty.
+
+    Both arrays hold nulls where no single finite optimum exists, as with separable labels and no penalty.
+    Raises `ConvergenceError` if any fit needs more than `max_iterations`.
     """
     values = [f"x{place}" for place in range(len(columns))]
     cells = rows.groupBy(F.col(group).alias("key"), *(F.col(name).alias(x) for name, x in zip(columns, values)))
@@ -52,18 +63,19 @@ def fit_per_group(
         F.array(*map(F.stddev_samp, columns)).alias("spread"),
     )
     moments, n_groups = checkpoint_measuring(summaries.where("rate > 0 AND rate < 1"), F.count("*"))
+    fit = partial(_fit_shard, values=values, penalty=penalty, max_iterations=max_iterations)
     if n_groups <= groups_per_shard:
-        return _fit_shard(points, values, moments.toArrow(), penalty).withColumnRenamed("key", group)
+        return fit(points, moments.toArrow()).withColumnRenamed("key", group)
 
     n_shards, shards = math.ceil(n_groups / groups_per_shard), []
     for shard in range(n_shards):
         is_own = F.pmod(F.xxhash64("key"), F.lit(n_shards)) == shard
-        shards.append(checkpoint(_fit_shard(points.where(is_own), values, moments.where(is_own).toArrow(), penalty)))
+        shards.append(checkpoint(fit(points.where(is_own), moments.where(is_own).toArrow())))
     return reduce(DataFrame.unionByName, shards).withColumnRenamed("key", group)
 
 
 def fit_with_errors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The maximum-likelihood fit on all rows: `feature`, `weight`, `std_error`; nulls if a label is absent."""
+    """The maximum-likelihood fit on all rows: `feature`, `weight`, `std_error`; nulls if there is none."""
     names = [INTERCEPT, *columns]
     fitted = fit_per_group(rows.withColumn("everyone", F.lit(0)), "everyone", columns)
     entries = F.inline(F.arrays_zip(F.lit(names), "weights", "std_errors")).alias("column_name", "weight", "std_error")
@@ -87,7 +99,9 @@ def fit_recalibration(scored: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _fit_shard(points: DataFrame, values: Sequence[str], moments: pa.Table, penalty: float) -> DataFrame:
+def _fit_shard(
+    points: DataFrame, moments: pa.Table, values: Sequence[str], penalty: float, max_iterations: int
+) -> DataFrame:
     """Damped Newton iterations on standardised columns, for all groups of `moments` at once."""
     spark, width = points.sparkSession, len(values) + 1
     n_rows, rate = moments["n_rows"].to_numpy(), moments["rate"].to_numpy()
@@ -96,7 +110,7 @@ def _fit_shard(points: DataFrame, values: Sequence[str], moments: pa.Table, pena
 
     search = _NewtonSearch(np.log(rate / (1 - rate)), width, penalty)
     projections, sums = _derivative_columns(values)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         active = np.flatnonzero(search.is_active)
         if not active.size:
             break
@@ -107,13 +121,16 @@ def _fit_shard(points: DataFrame, values: Sequence[str], moments: pa.Table, pena
         numbers = totals["number"].to_numpy()
         search.advance(numbers, _to_matrix(totals["sums"], search.n_sums) / n_rows[numbers, None])
     if search.is_active.any():
-        log.warning("%d fits did not converge; their labels may be separable", search.is_active.sum())
+        raise ConvergenceError(f"{search.is_active.sum()} fits did not converge in {max_iterations} iterations")
 
     # Standardising is linear, so the same map takes the weights and their covariance back to raw units.
     to_raw = np.eye(width) * np.insert(unit, 0, 1.0, axis=1)[:, None, :]
     to_raw[:, 0, 1:] = -center * unit
     weights = np.einsum("gij,gj->gi", to_raw, search.proposal)
     variances = np.einsum("gij,gjk,gik->gi", to_raw, search.inverse_hessian, to_raw) / n_rows[:, None]
+    is_constant = np.eye(width) * np.insert(unit == 0, 0, False, axis=1)[:, None, :]
+    is_flat = np.linalg.eigvalsh(search.hessian + is_constant)[:, 0] < FLAT_BELOW
+    weights[is_flat] = variances[is_flat] = np.nan
     estimates = _to_lists({"weights": weights, "std_errors": np.sqrt(np.maximum(variances, 0.0))})
     return spark.createDataFrame(pa.table({"key": moments["key"], "n_rows": moments["n_rows"]} | estimates))
 
@@ -125,7 +142,7 @@ class _NewtonSearch:
         self.proposal = np.zeros((len(intercepts), width))
         self.proposal[:, 0] = intercepts
         self.is_active = np.ones(len(intercepts), dtype=bool)
-        self.inverse_hessian = np.zeros((len(intercepts), width, width))
+        self.hessian, self.inverse_hessian = np.zeros((2, len(intercepts), width, width))
         self.n_sums = 1 + width + width * width
         self._accepted = self.proposal.copy()
         self._objective = np.full(len(intercepts), np.inf)
@@ -141,8 +158,8 @@ class _NewtonSearch:
 
         groups, beta, means = groups[~overshot], beta[~overshot], means[~overshot]
         gradient = means[:, 1 : 1 + width] + beta * self._ridge
-        hessian = means[:, 1 + width :].reshape(-1, width, width) + np.diag(self._ridge)
-        self.inverse_hessian[groups] = np.linalg.pinv(hessian, hermitian=True)
+        self.hessian[groups] = means[:, 1 + width :].reshape(-1, width, width) + np.diag(self._ridge)
+        self.inverse_hessian[groups] = np.linalg.pinv(self.hessian[groups], hermitian=True)
         step = np.einsum("gij,gj->gi", self.inverse_hessian[groups], gradient)
         self._accepted[groups], self._objective[groups] = beta, objective[~overshot]
         self.proposal[groups] = beta - step
@@ -167,4 +184,4 @@ def _to_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _to_lists(matrices: dict[str, np.ndarray]) -> dict[str, pa.Array]:
-    return {name: pa.array(list(matrix), pa.list_(pa.float64())) for name, matrix in matrices.items()}
+    return {name: pa.array(list(matrix), pa.list_(pa.float64()), from_pandas=True) for name, matrix in matrices.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.functions.codes import or_unknown
 from pledgecast.functions.dates import month_text
-from pledgecast.functions.draws import poisson
+from pledgecast.functions.draws import uniform, unit_poisson
 from pledgecast.functions.scores import (
     PROBABILITY_BANDS,
     SUCCESS_THRESHOLD,
@@ -119,21 +119,18 @@ def bootstrap_error_rate(
 ) -> DataFrame:
     """Per group, the error rate with a Poisson bootstrap interval that resamples whole campaigns.
 
-    Each resample draws every campaign Poisson(1) times. Campaigns with equally many rows and errors are
-    interchangeable, and m of them are drawn Poisson(m) times in all. So one draw per such profile is
-    enough, and the resampling costs next to nothing however long the log is.
+    Each resample draws every campaign Poisson(1) times, by a hash of both. The draws are summed in the
+    task that makes them, so only one row per task, group and resample is shuffled.
     """
     is_wrong = decision(F.col("probability"), threshold) != F.col(LABEL)
-    profile = [*groups, "rows", "errors"]
     is_original, times = F.col("sample") == 0, F.col("times")
-    drawn = poisson(F.col("count"), F.xxhash64(F.lit(seed), *profile, "sample"))
     samples = (
         scored.groupBy(*groups, KEY)
         .agg(F.count("*").alias("rows"), F.count_if(is_wrong).alias("errors"))
-        .groupBy(*profile)
-        .count()
+        .withColumn("campaign", F.xxhash64(F.lit(seed), KEY))
         .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("times", F.when(is_original, F.col("count")).otherwise(drawn))
+        .withColumn("chance", uniform(F.col("campaign"), F.col("sample")))
+        .withColumn("times", F.when(is_original, 1).otherwise(unit_poisson(F.col("chance"))))
         .groupBy(*groups, "sample")
         .agg(
             F.sum(times * F.col("rows")).alias("n_rows"),

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pledgecast.functions.draws import EXACT_POISSON_LIMIT, poisson
+from pledgecast.functions.draws import uniform, unit_poisson
 from pledgecast.operators import sketches
 from pledgecast.plans import evaluation, features, outcomes, profiles, words
 from tests import brute_force
@@ -108,9 +108,10 @@ def test_auc_of_scores_that_crowd_at_the_ends(spark):
     assert sketches.auc(scored, []).first().auc == pytest.approx(exact, abs=0.002)
 
 
-@pytest.mark.parametrize("mean", [1, 4, EXACT_POISSON_LIMIT + 1, 10**9])
+@pytest.mark.parametrize("mean", [1, 4, 101, 400])
 def test_poisson_draws_have_the_right_distribution(spark, mean):
-    draws = np.sort(spark.range(50_000).select(poisson(F.lit(mean), F.col("id"))).toArrow()[0].to_numpy())
+    sums = spark.range(50_000 * mean).groupBy(F.expr(f"id DIV {mean}")).agg(F.sum(unit_poisson(uniform(F.col("id")))))
+    draws = np.sort(sums.toArrow()[1].to_numpy())
     expected = np.sort(np.random.default_rng(0).poisson(mean, 500_000))
     points = mean + math.sqrt(mean) * np.linspace(-3, 3, 25)
     shares = [np.searchsorted(sample, points, "right") / len(sample) for sample in (draws, expected)]

@@ -63,10 +63,18 @@ def test_a_first_step_that_overshoots_is_cut_back(spark):
     assert found == pytest.approx({"intercept": -math.log(2000), "x": math.log(2000)})
 
 
-def test_separable_labels_still_give_an_answer(spark):
-    rows = small_table(spark, [(0, 0), (1, 0), (2, 1), (3, 1)], POINTS)
-    found = dict(small_models.fit_with_errors(rows, ["x"]).select("feature", "weight").collect())
-    assert found["x"] > 10 and 1 < -found["intercept"] / found["x"] < 2
+@pytest.mark.parametrize("points", [[(0, 0), (1, 0), (2, 1), (3, 1)], [(0, 0), (1, 0), (1, 1), (2, 1)]])
+def test_separable_labels_have_no_weights_unless_there_is_a_penalty(spark, points):
+    rows = small_table(spark, points, POINTS)
+    assert rows_of(small_models.fit_with_errors(rows, ["x"])) == [("intercept", None, None), ("x", None, None)]
+    assert 0 < small_models.fit_per_group(rows.selectExpr("*", "0 AS g"), "g", ["x"], 0.1).first().weights[1] < 5
+
+
+@pytest.mark.parametrize("penalty", [0.0, 0.1])
+def test_a_fit_that_runs_out_of_iterations_fails(spark, penalty):
+    rows = small_table(spark, [(0, 0)] * 20 + [(0, 1), (1, 0), (1, 1)], POINTS).selectExpr("*", "0 AS g")
+    with pytest.raises(small_models.ConvergenceError, match="1 fits did not converge in 2 iterations"):
+        small_models.fit_per_group(rows, "g", ["x"], penalty, max_iterations=2)
 
 
 def test_recalibration_finds_the_optimum_of_each_logged_model(spark, medium_dir):
