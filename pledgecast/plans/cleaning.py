@@ -31,7 +31,7 @@ def _durations(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goal, backers and label of every raw row. The other columns are not read."""
+    """Id, goal, backers and label of every raw row. The other columns are not read."""
     return _raw(spark, data_dir, *SUMMARY_COLUMNS)
 
 
