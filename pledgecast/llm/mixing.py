@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import WindowSpec
 
 from pledgecast.llm.rows import apply_decisions, row_key
 from pledgecast.operators.joins import Lookup
@@ -108,7 +109,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     sized = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows")), "sizes")
 
     sources = sized.groupBy("source").agg(F.expr("sum(size * n_rows) AS source_size"))
-    sources = checkpoint(_with_targets(_with_weights(sources, recipe.weights), recipe))
+    limit, budget = recipe.max_epochs * F.col("source_size"), recipe.budget * F.sum("source_size").over(_everyone())
+    sources = checkpoint(_with_targets(_with_weights(sources, recipe.weights), F.col("weight"), limit, budget))
     n_sources, total = sources.where("target > 0").selectExpr("count(*)", "coalesce(bigint(round(sum(target))), 0)").first()
     block_tokens = recipe.block_tokens or min(MAX_BLOCK_TOKENS, max(1, total // max(1, n_sources * BLOCKS_PER_SOURCE)))
 
@@ -130,10 +132,10 @@ def sainte_lague(bidders: DataFrame, n_blocks: int, blocks_per_shard: int) -> Da
 
     Returns `shard, source_no, first_block, blocks`. Nobody gets more blocks than their capacity.
     """
-    everyone = Window.partitionBy()
+    shares = _with_targets(bidders.where("votes > 0"), F.col("votes"), F.col("capacity"), F.lit(n_blocks))
     # Nobody wins more than their exact share plus one block for each rival that is rounded down.
-    reach = F.ceil(n_blocks * F.col("votes") / F.sum("votes").over(everyone)) + F.count("*").over(everyone)
-    limited = bidders.where("votes > 0").withColumn("n_bids", F.least(reach, "capacity")).where("n_bids > 0")
+    reach = F.ceil("target") + F.count("*").over(_everyone())
+    limited = shares.withColumn("n_bids", F.least(reach, "capacity")).where("n_bids > 0")
     # Two steps with a shuffle between them, so that many tasks list the bids of a large source.
     stretches = limited.withColumn("first", F.expr(f"explode(sequence(0, n_bids - 1, {_BIDS_PER_ROW}))"))
     tasks = int(bidders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -156,20 +158,22 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
     return numbered.join(named, F.expr("source <=> name"), "left").drop("name").fillna({"weight": 0.0})
 
 
-def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Share the budget by weight, and again among the others what exceeds a source's limit.
+def _everyone() -> WindowSpec:
+    """A window over a table that has one row per source."""
+    return Window.partitionBy()
+
+
+def _with_targets(sources: DataFrame, weight: Column, limit: Column, budget: Column) -> DataFrame:
+    """Add `target`: share the budget by weight, and again among the others what exceeds a source's limit.
 
     Sources reach their limits in order of limit per weight. Each step supposes that those before are
-    full and works out the tokens per weight of the rest; the greatest such level is the true one.
+    full and works out what the rest would get per weight; the greatest such level is the true one.
     """
-    limit, weight, everyone = recipe.max_epochs * F.col("source_size"), F.col("weight"), Window.partitionBy()
     in_turn = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source_no")
-    filled = F.sum(limit).over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - limit
-    weight_left = F.sum(weight).over(everyone) - F.sum(weight).over(in_turn) + weight
-    level = F.try_divide(recipe.budget * F.sum("source_size").over(everyone) - filled, weight_left)
-    levelled = sources.withColumn("level", F.when(weight > 0, level).otherwise(0.0))
-    target = F.least(limit, weight * F.max("level").over(everyone))
-    return levelled.select("source_no", "source", "source_size", "weight", target.alias("target"))
+    filled = F.sum(limit).over(in_turn) - limit
+    weight_left = F.sum(weight).over(_everyone()) - F.sum(weight).over(in_turn) + weight
+    levelled = sources.withColumn("level", F.when(weight > 0, (budget - filled) / weight_left).otherwise(0.0))
+    return levelled.select(*sources.columns, F.least(limit, weight * F.max("level").over(_everyone())).alias("target"))
 
 
 def _select_blocks(rows: DataFrame, quotas: DataFrame, block_tokens: int, recipe: Recipe) -> DataFrame:
