@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,7 @@ from pledgecast.jobs.upsert import CampaignTable
 from pledgecast.jobs.word_report import word_report
 from pledgecast.models.definition import ModelDefinition
 from pledgecast.models.store import ModelRegistry, ModelStore, load_model
+from pledgecast.models.tuning import METRICS
 from pledgecast.plans import named_queries
 from pledgecast.session import build_session
 from pledgecast.sources.csv_export import DOUBLED_QUOTE, read_export_inferring_types
@@ -55,6 +57,8 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Clean a CSV export into a new Parquet table."""
     if args.multiline:
         preparation.prepare_multiline_export(spark, args.export, args.output)
+    elif args.by_header:
+        preparation.prepare_export_by_header(spark, args.export, args.output)
     elif args.infer_types:
         preparation.prepare(read_export_inferring_types(spark, args.export), args.output)
     else:
@@ -78,8 +82,31 @@ def _words(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune and save a model, and show the test confusion counts."""
-    confusion = training.train_and_evaluate(spark, args.table, args.model, _definition(spark, args)).confusion
-    return confusion.orderBy(confusion.columns)
+    definition = _definition(spark, args)
+    candidates = definition.grid(**dict(args.grid)) if args.grid else None
+    result = training.train_and_evaluate(spark, args.table, args.model, definition, candidates, args.metric, args.folds)
+    return result.confusion.orderBy(result.confusion.columns)
+
+
+def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Search a grid of settings, save the best model, and show how every candidate did."""
+    definition = _definition(spark, args)
+    return training.search_grid(spark, args.table, args.model, dict(args.grid), args.metric, args.folds, definition)
+
+
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Train on each campaign's latest state in a table of cleaned messages, and score them all."""
+    training.train_from_messages(spark, args.messages, args.model, args.output, _definition(spark, args))
+
+
+def _vectors(spark: SparkSession, args: Namespace) -> None:
+    """Store a prepared table's features as vector columns for any MLlib learner."""
+    training.write_feature_table(spark, args.table, args.output, _definition(spark, args))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export a saved model so that plain Spark can load it as a PipelineModel."""
+    training.export_saved_model(spark, args.model, args.output)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -146,6 +173,20 @@ def _add_definition_options(parser: ArgumentParser) -> None:
     parser.add_argument("--min-df", type=int, help="campaigns that a term must appear in")
 
 
+def _grid_axis(text: str) -> tuple[str, list]:
+    name, _, values = text.partition("=")
+    if name not in {setting.name for setting in fields(ModelDefinition)} - {"tokenizer"} or not values:
+        raise ArgumentTypeError(f"{text!r} is not a model setting with values, like penalty=0,0.01")
+    return name, json.loads(f"[{values}]")
+
+
+def _add_search_options(parser: ArgumentParser, metric: str, needs_grid: bool) -> None:
+    about = "values of a setting, like penalty=0,0.01 or standardise=true,false; may be repeated"
+    parser.add_argument("--grid", type=_grid_axis, action="append", required=needs_grid, help=about)
+    parser.add_argument("--metric", choices=METRICS, default=metric, help="picks the winner (default: %(default)s)")
+    parser.add_argument("--folds", type=int, help="cross-validate instead of using one holdout")
+
+
 def _add_stream_jobs(parser: ArgumentParser) -> None:
     jobs = parser.add_subparsers(required=True, metavar="job")
     for name, (kind, schema) in STREAM_JOBS.items():
@@ -175,7 +216,8 @@ def build_parser() -> ArgumentParser:
     prepare, ingest = add(_prepare, "export", "output"), add(_ingest, "export", "output", "malformed")
     dialect = prepare.add_mutually_exclusive_group()
     dialect.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
-    dialect.add_argument("--infer-types", action="store_true", help="go by the header; keep any further columns")
+    dialect.add_argument("--by-header", action="store_true", help="files may differ in their columns and order")
+    dialect.add_argument("--infer-types", action="store_true", help="go by the files' one header, and infer types")
     for reader in (dialect, ingest):
         reader.add_argument("--escape", default=DOUBLED_QUOTE, help="escapes a quote in a field (default: a quote)")
     add(_validate, "raw", "valid", "quarantine")
@@ -184,8 +226,12 @@ def build_parser() -> ArgumentParser:
     train, promote = add(_train, "table", "model"), add(_promote, "table", "registry")
     chain = add(_chain, "export", "work")
     chain.add_argument("--step", choices=STEPS, help="run only this step")
-    for trainer in (train, promote, chain):
+    tune, history = add(_tune, "table", "model"), add(_history, "messages", "model", "output")
+    _add_search_options(train, "rmse", needs_grid=False)
+    _add_search_options(tune, "auc", needs_grid=True)
+    for trainer in (train, promote, chain, tune, history, add(_vectors, "table", "output")):
         _add_definition_options(trainer)
+    add(_export, "model", "output")
     add(_score, "model", "table", "output")
     add(_serve, "model", "registry")
 
@@ -193,7 +239,7 @@ def build_parser() -> ArgumentParser:
     daily = add(_daily, "feed", "table")
     daily.add_argument("--first-day", type=date.fromisoformat)
     daily.add_argument("--last-day", type=date.fromisoformat)
-    daily.add_argument("--resume", action="store_true", help="skip the days that are complete")
+    daily.add_argument("--resume", action="store_true", help="skip the days to which the feed has added nothing")
     _add_stream_jobs(add(_stream))
 
     query = add(_query)
@@ -218,5 +264,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session() as spark:
         try:
             run(spark, args)
-        except (schemas.SchemaError, FileNotFoundError, AnalysisException) as error:
+        except (schemas.SchemaError, FileNotFoundError, FileExistsError, AnalysisException) as error:
             raise SystemExit(f"pledgecast: {error}") from error

@@ -3,39 +3,37 @@
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.operators.cleaning import clean_campaigns
-from pledgecast.schemas import CAMPAIGN_FEED, DATE, PREPARED_CAMPAIGNS, layout
+from pledgecast.schemas import DATE, PREPARED_COLUMNS, PREPARED_MESSAGES, layout
 from pledgecast.sources import storage
-from pledgecast.sources.tables import small_table
-from pledgecast.sources.versions import VersionedFolder
+from pledgecast.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
 DAY = "received_day"
 DAYS_PER_WRITE = 31
-_STORED = layout(CAMPAIGN_FEED["feed_id"], *layout(received_day=DATE), *PREPARED_CAMPAIGNS)
+_STORED = layout(*PREPARED_MESSAGES, received_day=DATE)
+# An empty file in each day's folder, whose name goes on to say what the feed held of that day.
+_RECEIPT = "_loaded-"
 
 
 class DailyTable:
-    """A Parquet table of cleaned messages in which single days can be added, redone or backfilled.
+    """A plain Parquet table of cleaned messages in which single days can be added, redone or backfilled.
 
     Copies of a message share its arrival time, so a day can be loaded without looking at any other.
-    Each load writes to `received_day=<day>/load=<name>` and is then entered in a record beside the data,
-    which makes it the current one for its days. A day is thus replaced all at once and nothing is deleted,
-    but readers must go through `read` to skip superseded and unfinished loads.
+    A day is written out of sight and then moved into place. What it replaces is not deleted but kept
+    under `_replaced`, which readers skip.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
-        self._record = VersionedFolder(spark, storage.child(path, "_loads"))
 
     def load(
         self,
@@ -45,45 +43,52 @@ class DailyTable:
         resume: bool = False,
         days_per_write: int = DAYS_PER_WRITE,
     ) -> list[date]:
-        """Replace the days from `first_day` to `last_day` (inclusive, open if None) and return those written.
+        """Replace the days from `first_day` to `last_day`, inclusive, and return those that were replaced.
 
-        With `resume`, days that are already complete are skipped. A stop loses one write at most.
+        An open end is the feed's own first or last day. A stored day of the range for which the feed has
+        nothing becomes empty. With `resume`, a day is skipped if the feed still has as many rows and the
+        same last id for it as when it was loaded. A stop loses one write at most.
         """
-        in_range = _arriving(feed, first_day, last_day).select(DAY).distinct().collect()
-        days = sorted({row[DAY] for row in in_range} - (self.complete_days() if resume else set()))
+        tallies = _arriving(feed, first_day, last_day).groupBy(DAY).agg(F.count("*"), F.max("feed_id")).collect()
+        arrived = {day: f"{_RECEIPT}{n_rows}-rows-to-id-{last_id}" for day, n_rows, last_id in tallies}
+        first_day, last_day = first_day or min(arrived, default=date.max), last_day or max(arrived, default=date.min)
+        stored = {day: receipt for day, receipt in self._receipts().items() if first_day <= day <= last_day}
+        days = sorted(day for day in arrived | stored if not resume or arrived.get(day) != stored.get(day))
         for start in range(0, len(days), days_per_write):
-            self._write(feed, days[start : start + days_per_write])
+            self._write(feed, days[start : start + days_per_write], arrived)
         return days
 
     def complete_days(self) -> set[date]:
-        """The days that a load has written to the end."""
-        return set(map(date.fromisoformat, self._current_loads()))
+        """The days that hold the messages of a finished load."""
+        return set(self._receipts())
 
     def read(self) -> DataFrame:
         """The stored messages. A filter on `received_day` reads only those days' folders."""
-        loads = self._current_loads()
-        folders = [storage.child(self.path, f"{DAY}={day}", f"load={name}") for day, name in loads.items()]
-        if not folders:
-            return small_table(self.spark, [], _STORED)
-        return self.spark.read.schema(_STORED).option("basePath", self.path).parquet(*folders).select(*_STORED.names)
+        folders = [self.path] if self._receipts() else []
+        return read_parquet(self.spark, _STORED, *folders).select("feed_id", DAY, *PREPARED_COLUMNS)
 
-    def _current_loads(self) -> dict[str, str]:
-        return {day: load.notes["name"] for load in self._record.versions for day in load.notes["days"]}
+    def _receipts(self) -> dict[date, str]:
+        found = storage.find_in_subfolders(self.spark, self.path, f"{DAY}=", f"{_RECEIPT}*")
+        return {date.fromisoformat(folder.removeprefix(f"{DAY}=")): receipt for folder, receipt in found}
 
-    def _write(self, feed: DataFrame, days: Sequence[date]) -> None:
+    def _write(self, feed: DataFrame, days: Sequence[date], receipts: Mapping[date, str]) -> None:
         messages = _arriving(feed, days[0], days[-1]).where(F.col(DAY).isin(*days))
-        name = str(uuid.uuid4())
-        with self._record.publish() as load:
+        with storage.draft_in(self.spark, self.path) as draft:
             (
                 clean_campaigns(messages)
                 .select(*_STORED.names)
                 .dropDuplicates(["feed_id"])
                 # Few files for a quiet day, and several tasks for a busy one.
                 .hint("rebalance", DAY)
-                .withColumn("load", F.lit(name))
-                .write.parquet(self.path, mode="append", partitionBy=[DAY, "load"])
+                .write.parquet(draft, partitionBy=DAY)
             )
-            load.notes.update(name=name, days=[day.isoformat() for day in days])
+            for day in days:
+                written, target = (storage.child(folder, f"{DAY}={day}") for folder in (draft, self.path))
+                if day in receipts:
+                    storage.create_small_file(self.spark, storage.child(written, receipts[day]), "")
+                storage.set_aside(self.spark, target)
+                if day in receipts:
+                    storage.rename(self.spark, written, target)
         log.info("loaded %d days from %s to %s", len(days), days[0], days[-1])
 
 

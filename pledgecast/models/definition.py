@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,10 +23,12 @@ L1_TOLERANCE = 1e-8
 
 @dataclass(frozen=True)
 class ModelDefinition:
-    """A logistic regression with intercept on standardised TF-IDF, number and category features.
+    """A logistic regression on TF-IDF, number and category features. A constant feature weighs 0.
 
     The fit minimises mean log loss + `penalty` * (`mix` * L1 + (1 - `mix`) / 2 * squared L2), the
-    norms being those of the standardised weights. Success is predicted above `threshold`.
+    norms being those of the standardised weights unless `standardise` is off. Success is predicted above
+    `threshold`. Training fails, and never truncates, if a column has more than `max_categories` values:
+    the optimiser keeps some twenty dense copies of the weights, so raise it only along with memory.
     """
 
     tokenizer: Tokenizer = field(default_factory=Tokenizer)
@@ -38,6 +40,9 @@ class ModelDefinition:
     max_iterations: int = 20
     tolerance: float = 1e-6
     threshold: float = SUCCESS_THRESHOLD
+    fit_intercept: bool = True
+    standardise: bool = True
+    max_categories: int = 5_000_000
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "feature_groups", tuple(self.feature_groups))
@@ -53,6 +58,8 @@ class ModelDefinition:
 
     def grid(self, **axes: Sequence[Any]) -> list[ModelDefinition]:
         """One variant per combination of the given field values, the last axis changing fastest."""
+        if unknown := sorted(axes.keys() - {setting.name for setting in fields(self)}):
+            raise ValueError(f"no such model settings: {', '.join(unknown)}")
         return [replace(self, **dict(zip(axes, values))) for values in itertools.product(*axes.values())]
 
     def to_dict(self) -> dict[str, Any]:

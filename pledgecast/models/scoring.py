@@ -15,27 +15,43 @@ from pyspark.sql import functions as F
 
 from pledgecast.functions.scores import decision, sigmoid
 from pledgecast.models.definition import ModelDefinition
-from pledgecast.operators.features import INTERCEPT, TERM_PREFIX, feature_amounts, feature_fingerprint
+from pledgecast.operators.features import INTERCEPT, TERM_PREFIX, feature_amounts, feature_fingerprint, is_usable
 from pledgecast.operators.joins import Lookup
 from pledgecast.operators.ordering import top_per_group
 from pledgecast.schemas import KEY, LABEL
+from pledgecast.sources.scratch import lasting_results
 
 
 @dataclass(frozen=True)
 class Model:
-    """`weights` (`feature`, `weight`, `idf`) with the definition that supplies tokenizer and threshold."""
+    """`weights` (`feature`, `weight`, `idf`) with the definition that supplies tokenizer and threshold.
+
+    With `hash_slots`, terms and categories share that many weights per kind, named like 'term:#17'.
+    """
 
     weights: DataFrame
     definition: ModelDefinition
+    hash_slots: int | None = None
 
     @cached_property
     def lookup(self) -> Lookup:
-        """`weight` and `scale`, the value of one occurrence, of every feature that a campaign can have."""
+        """`weight` and `scale`, the value of one occurrence, by the `stored_name` of every usable feature."""
+        scale = F.coalesce(F.when(F.col("feature").startswith(TERM_PREFIX), F.col("idf")), F.lit(1.0))
+        usable = self.weights.where(is_usable(self.definition.tokenizer))
+        with lasting_results():
+            return Lookup.computed(usable.select(F.expr("feature AS _name"), "weight", scale.alias("scale")), "_name")
+
+    def stored_name(self) -> Column:
+        """The name under which `weights` holds the weight of `feature`."""
         feature = F.col("feature")
-        is_text = feature.startswith(TERM_PREFIX)
-        is_usable = ~is_text | self.definition.tokenizer.is_term(f"substr(feature, {len(TERM_PREFIX) + 1})")
-        scale = F.coalesce(F.when(is_text, F.col("idf")), F.lit(1.0))
-        return Lookup.computed(self.weights.where(is_usable).select(feature, "weight", scale.alias("scale")), "feature")
+        if not self.hash_slots:
+            return feature
+        slot = F.concat_ws(":#", F.substring_index(feature, ":", 1), F.pmod(F.xxhash64(feature), F.lit(self.hash_slots)))
+        return F.when(~feature.contains(":"), feature).when(is_usable(self.definition.tokenizer), slot)
+
+    def with_weights(self, entries: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows that have a `feature` to its `weight` and `scale`."""
+        return self.lookup.join(entries.withColumn("_name", self.stored_name()), how).drop("_name")
 
     def decide(self, margin: Column) -> Column:
         """The 0/1 prediction for a margin of this model."""
@@ -56,7 +72,7 @@ class Model:
     def contributions(self, rows: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """What each feature adds to each row's margin: `keep`, `feature`, `contribution`. No zeros, no intercept."""
         amounts = feature_amounts(rows, keep, self.definition.tokenizer, merge_repeats=True)
-        weighted = self.lookup.join(amounts).selectExpr(*keep, "feature", "amount * scale * weight AS contribution")
+        weighted = self.with_weights(amounts).selectExpr(*keep, "feature", "amount * scale * weight AS contribution")
         return weighted.where(f"contribution != 0 AND feature != '{INTERCEPT}'")
 
     def explain(self, rows: DataFrame, keep: Sequence[str] = (KEY,), k: int = 3) -> DataFrame:
@@ -91,7 +107,7 @@ def margins(rows: DataFrame, keep: Sequence[str], models: Mapping[str, Model]) -
     entries = feature_amounts(marked, [*keep, "_mark"], tokenizers[0], merge_repeats=False)
     for name, model in models.items():
         contribution = F.expr("coalesce(amount * scale * weight, 0D)")
-        entries = model.lookup.join(entries, "left").select(*entries.columns, contribution.alias(name))
+        entries = model.with_weights(entries, "left").select(*entries.columns, contribution.alias(name))
     n_equal = F.count_if(F.col("feature") == INTERCEPT)
     return (
         entries.groupBy(*keep, "_mark")

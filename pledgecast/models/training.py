@@ -6,8 +6,8 @@ terms, and once to write every row's counts as a vector. Each fit then blanks th
 rows would not have made features, and takes its idf from those rows too. Held-out rows thus never
 influence a model, exactly as if the feature steps were refitted every time.
 
-Standardising a feature cancels any factor on it, so fits run on the counts, and the idf is divided out
-of the weights afterwards.
+Standardising a feature cancels any factor on it, so such fits run on the counts, and the idf is divided
+out of the weights afterwards.
 """
 
 from __future__ import annotations
@@ -55,7 +55,8 @@ class Trial:
     @property
     def feature_rule(self) -> FeatureRule:
         """What decides this trial's features."""
-        return FeatureRule(self.fit_rows, self.definition.vocabulary_size, self.definition.min_df)
+        limits = self.definition.vocabulary_size, self.definition.min_df, self.definition.max_categories
+        return FeatureRule(self.fit_rows, *limits)
 
     def essence(self) -> Trial:
         """The same for all trials that have the same fit. Without a penalty, the mix changes nothing."""
@@ -102,18 +103,20 @@ class Workbench:
         n_terms = int(is_used[self._layout.groups == "text"].sum())
         n_success, n_failure = self._outcomes[trial.fit_rows]
         if not (n_success and n_failure):
-            intercept = CERTAIN_MARGIN * float(np.sign(n_success - n_failure))
+            intercept = CERTAIN_MARGIN * float(np.sign(n_success - n_failure)) if definition.fit_intercept else 0.0
             return Fit(trial, is_used, n_terms, np.zeros(len(is_used)), intercept, objective=None)
 
         tasks = self._tasks(trial)
         rows = self._vectors.where(trial.fit_rows).coalesce(tasks)
-        has_value = is_used & (features.idf != 0)
-        if not has_value.all():
-            rows = multiplied(rows, has_value, "masked").selectExpr(LABEL, f"masked AS {COUNTS}")
+        scales = is_used * (features.idf != 0 if definition.standardise else np.nan_to_num(features.idf, nan=1.0))
+        if (scales != 1).any():
+            rows = multiplied(rows, scales, "scaled").selectExpr(LABEL, f"scaled AS {COUNTS}")
         fitted = LogisticRegression(
             featuresCol=COUNTS,
             labelCol=LABEL,
             family="binomial",
+            fitIntercept=definition.fit_intercept,
+            standardization=definition.standardise,
             regParam=definition.penalty,
             elasticNetParam=definition.mix,
             maxIter=definition.max_iterations,
@@ -121,7 +124,7 @@ class Workbench:
             aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENT_FAN_IN))),
         ).fit(rows)
         objective = fitted.summary.objectiveHistory[-1]
-        return Fit(trial, is_used, n_terms, fitted.coefficients.toArray(), fitted.intercept, objective)
+        return Fit(trial, is_used, n_terms, fitted.coefficients.toArray() * scales, fitted.intercept, objective)
 
     def fit_all(self, trials: Sequence[Trial]) -> list[Fit]:
         """Fit the trials, equivalent ones only once, and side by side as far as cores would stay idle."""

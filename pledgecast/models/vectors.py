@@ -26,8 +26,6 @@ from pledgecast.schemas import CATEGORY_FEATURES, NUMBER_FEATURES, layout
 from pledgecast.sources.tables import read_parquet
 
 COUNTS = "counts"
-# The optimiser keeps some twenty dense copies of the weights, and every task sends it one more.
-MAX_CATEGORIES = 5_000_000
 
 
 class FeatureRule(NamedTuple):
@@ -36,6 +34,7 @@ class FeatureRule(NamedTuple):
     rows: str
     vocabulary_size: int
     min_df: int
+    max_categories: int
 
 
 class FeatureSet(NamedTuple):
@@ -84,7 +83,7 @@ class VectorLayout:
             F.concat(F.array(*categories), self.tokenizer.tokens("text")).alias("tokens"),
             F.array(*number_values()).alias("numbers"),
         )
-        counted = _count_vectorizer(spark, self.counted_tokens).setInputCol("tokens").setOutputCol(COUNTS)
+        counted = count_vectorizer(spark, self.counted_tokens).setInputCol("tokens").setOutputCol(COUNTS)
         # The numbers are appended in the stored form of a sparse vector. VectorAssembler would do the
         # same, but attach a name per slot to the schema, which then travels with every task.
         stored_form = F.expr(
@@ -114,6 +113,18 @@ def dot(vectors: DataFrame, factors: np.ndarray, output: str) -> DataFrame:
     return multiplied(vectors, factors, output).withColumn(output, total)
 
 
+def vector_size(vector: str) -> Column:
+    """The length of a dense or sparse vector."""
+    return F.coalesce(F.unwrap_udt(vector)["size"], F.size(F.unwrap_udt(vector)["values"]))
+
+
+def non_zero_entries(vector: str) -> Column:
+    """The `slot` and `value` of each entry of a dense or sparse vector that is not 0, in order."""
+    values = F.unwrap_udt(vector)["values"]
+    slots = F.coalesce(F.unwrap_udt(vector)["indices"], F.transform(values, lambda _, place: place))
+    return F.filter(F.arrays_zip(slots.alias("slot"), values.alias("value")), lambda entry: entry["value"] != 0)
+
+
 def _category_token(kind: Column | str, category: Column | str) -> Column:
     """Categories are counted along with the tokens. Those are lower-case, so a capital sets these apart."""
     return F.concat_ws(":", F.lit("C"), kind, category)
@@ -132,8 +143,9 @@ def _collect_features(statistics: DataFrame, rules: Sequence[FeatureRule], is_gr
             F.sum("n_uses").alias("n_uses"), F.sum("n_campaigns").alias("n_campaigns")
         )
     sizes, min_dfs = per_rule(rule.vocabulary_size for rule in rules), per_rule(rule.min_df for rule in rules)
-    is_bounded = F.expr(f"kind = '{TERM}' OR group_size <= {MAX_CATEGORIES}")
-    refusal = F.raise_error(F.concat("kind", F.lit(f" has over {MAX_CATEGORIES:,} categories, too many for a model")))
+    limit = per_rule(rule.max_categories for rule in rules)
+    is_bounded = (F.col("kind") == TERM) | (F.col("rank") < limit)
+    refusal = F.raise_error(F.format_string("%s has over %,d categories; see max_categories", "kind", limit))
     token = F.when(F.col("kind") == TERM, F.col("name")).otherwise(_category_token("kind", "name"))
     return (
         choose_features(by_rule, sizes, min_dfs, by=["rule"])
@@ -160,10 +172,11 @@ def _feature_set(chosen: pa.Table, n_counted: int) -> FeatureSet:
     return FeatureSet(is_present, idf)
 
 
-def _count_vectorizer(spark: SparkSession, vocabulary: Sequence[str]) -> CountVectorizerModel:
+def count_vectorizer(spark: SparkSession, vocabulary: Sequence[str]) -> CountVectorizerModel:
     """Like `CountVectorizerModel.from_vocabulary`, which makes one call to the JVM per term."""
     characters = set("".join(vocabulary))
     separator = next(code for code in itertools.count(ord("A")) if chr(code) not in characters)
     splitter = spark._jvm.java.util.regex.Pattern.compile(rf"\x{{{separator:x}}}")
-    in_jvm = splitter.split(chr(separator).join(vocabulary), -1)
+    # A lone separator, with empty parts dropped, gives the empty array.
+    in_jvm = splitter.split(chr(separator).join(vocabulary), -1) if vocabulary else splitter.split(chr(separator), 0)
     return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(in_jvm))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgecast.functions.scores import SUCCESS_THRESHOLD, decision, is_probability, probability_band
-from pledgecast.operators.ordering import RANGE, in_ranges, running_totals, up_to_here
+from pledgecast.operators.ordering import RANGE, running_totals, up_to_here, with_value_range
 from pledgecast.operators.splitting import labelled
 from pledgecast.schemas import LABEL
 
@@ -44,7 +44,7 @@ def auc_from_counts(counts: DataFrame, groups: Sequence[str], score: str, also_s
     beaten_within = F.sum(failures).over(up_to_here([*groups, RANGE], [score])) - failures / 2
     beaten_below = F.sum(failures).over(up_to_here(groups, [RANGE])) - failures
     return (
-        in_ranges(counts, groups, [score])
+        with_value_range(counts, score)
         .withColumn("wins", successes * beaten_within)
         .groupBy(*groups, RANGE)
         .agg(*carried, F.sum("wins").alias("wins"))

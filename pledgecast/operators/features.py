@@ -16,7 +16,7 @@ from pledgecast.functions.codes import or_unknown
 from pledgecast.functions.text import Tokenizer, run_length, run_token
 from pledgecast.operators.categories import category_counts
 from pledgecast.operators.joins import Lookup
-from pledgecast.operators.ordering import with_rank
+from pledgecast.operators.ordering import most_used
 from pledgecast.operators.terms import VOCABULARY_SIZE, inverse_document_frequency, term_statistics
 from pledgecast.schemas import CATEGORY_FEATURES, DOUBLE, INT, MISSING_NUMBER, NUMBER_FEATURES, STRING, layout
 from pledgecast.sources.tables import small_table
@@ -37,6 +37,11 @@ def feature_fingerprint() -> Column:
     return F.xxhash64("text", *number_values(), *map(or_unknown, CATEGORY_FEATURES))
 
 
+def is_usable(tokenizer: Tokenizer) -> Column:
+    """Whether `feature` is anything but the term of a stop word."""
+    return ~F.col("feature").startswith(TERM_PREFIX) | tokenizer.is_term(f"substr(feature, {len(TERM_PREFIX) + 1})")
+
+
 def feature_amounts(rows: DataFrame, keep: Sequence[str], tokenizer: Tokenizer, merge_repeats: bool) -> DataFrame:
     """Each row's features before any weighting: `keep`, `feature`, `amount`. No shuffle.
 
@@ -81,8 +86,7 @@ def choose_features(
     """All categories, and the most used of the terms in at least `min_df` campaigns, with `rank` in their kind."""
     is_category = F.col("kind") != TERM
     eligible = statistics.where(is_category | (F.col("n_campaigns") >= min_df))
-    ranked = with_rank(eligible, [*by, "kind"], [F.desc("n_uses"), "name"])
-    return ranked.where(is_category | (F.col("rank") < vocabulary_size))
+    return most_used(eligible, [*by, "kind"], "n_uses", "name", F.when(~is_category, vocabulary_size))
 
 
 def fit_feature_space(

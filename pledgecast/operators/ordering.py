@@ -28,6 +28,24 @@ def in_ranges(frame: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return frame.repartitionByRange(*groups, *order).withColumn(RANGE, F.spark_partition_id())
 
 
+def with_value_range(frame: DataFrame, number: str) -> DataFrame:
+    """Add `RANGE`, which rises with the column `number` and cuts the rows evenly, without moving any.
+
+    It is a binary search among approximate quantiles, one per shuffle partition.
+    """
+    n_ranges = max(2, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shares = F.expr(f"array({', '.join(f'{cut / n_ranges}D' for cut in range(1, n_ranges))})")
+    # Depending on every column keeps the plan below identical, so that its shuffle is read again, not redone.
+    value = F.when(F.hash(*frame.columns) != 0, F.col(number))
+    cuts = frame.agg(F.percentile_approx(value, shares, 10 * n_ranges)).scalar()
+    strides = F.lit([2**power for power in reversed(range(n_ranges.bit_length()))])
+
+    def advance(below: Column, stride: Column) -> Column:
+        return F.when(F.get("_cuts", below + stride - 1) < F.col(number), below + stride).otherwise(below)
+
+    return frame.withColumn("_cuts", cuts).withColumn(RANGE, F.aggregate(strides, F.lit(0), advance)).drop("_cuts")
+
+
 def up_to_here(groups: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The window from the start of a group to the current row."""
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -65,7 +83,29 @@ def with_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[Column |
     Meant for a fixed handful of groups of any size, such as the columns of a table: the offsets that
     are broadcast have one row per range plus one per group.
     """
+    return _ranked(*checkpoint_measuring(frame, F.count("*")), groups, order)
+
+
+def most_used(frame: DataFrame, groups: Sequence[str], count: str, name: str, limit: Column) -> DataFrame:
+    """Each group's `limit` rows with the greatest `count`, ties going by `name`, and their `rank` from 0.
+
+    `limit` may depend on the group, and null means all. A histogram of the counts shows the least that
+    can make it, so the long tail below is never sorted. The groups are a handful, as for `with_rank`.
+    """
     stored, n_rows = checkpoint_measuring(frame, F.count("*"))
+    if n_rows > ROWS_FOR_ONE_TASK:
+        group = F.struct(F.lit(0), *groups).alias("_group")
+        n_above = F.sum("_rows").over(up_to_here(groups, [F.desc(count)])) - F.col("_rows")
+        histogram = stored.groupBy(*groups, count).agg(F.count("*").alias("_rows"))
+        reached = histogram.withColumn("_is_reached", n_above < limit).where("_is_reached IS NOT FALSE")
+        cuts = reached.groupBy(group).agg(F.min(count).alias("_least"), F.sum("_rows").alias("_rows"))
+        cuts, n_rows = checkpoint_measuring(cuts, F.expr("coalesce(sum(_rows), 0)"))
+        stored = stored.select("*", group).join(F.broadcast(cuts), "_group").where(F.col(count) >= F.col("_least"))
+    ranked = _ranked(stored.select(*frame.columns), n_rows, groups, [F.desc(count), name])
+    return ranked.where(F.coalesce(F.col("rank") < limit, F.lit(True))).drop("group_size")
+
+
+def _ranked(stored: DataFrame, n_rows: int, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     whole = Window.partitionBy(*groups)
     if n_rows <= ROWS_FOR_ONE_TASK:
         rank = F.row_number().over(whole.orderBy(*order)).cast("bigint") - 1
@@ -80,8 +120,10 @@ def with_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[Column |
         .agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
         .withColumns({"_offset": rows_before - F.col("_first"), "group_size": F.sum("_size").over(whole)})
     )
-    ranked = numbered.join(F.broadcast(offsets), stretch)
-    return ranked.select(*frame.columns, F.expr("_row + _offset AS rank"), "group_size")
+    # Unlike the columns themselves, structs of them are equal also where they hold nulls.
+    key = F.struct(*stretch).alias("_stretch")
+    ranked = numbered.select("*", key).join(F.broadcast(offsets.select(key, "_offset", "group_size")), "_stretch")
+    return ranked.select(*stored.columns, F.expr("_row + _offset AS rank"), "group_size")
 
 
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.functions.text import Tokenizer, run_length, run_token
 from pledgecast.operators.joins import Lookup
-from pledgecast.operators.ordering import running_totals, with_rank
+from pledgecast.operators.ordering import most_used, running_totals
 from pledgecast.operators.splitting import labelled
 from pledgecast.schemas import KEY, LABEL
 from pledgecast.sources.scratch import materialize
@@ -77,7 +77,7 @@ def fit_vocabulary(rows: DataFrame, tokenizer: Tokenizer, size: int = VOCABULARY
         place = F.row_number().over(Window.orderBy(*order))
         kept = candidates.orderBy(*order).limit(size).withColumn("rank", place - 1)
     else:
-        kept = with_rank(candidates, [], order).where(F.col("rank") < size)
+        kept = most_used(candidates, [], "n_uses", "term", F.lit(size))
     idf = inverse_document_frequency(rows.agg(F.count("*")).scalar(), F.col("n_campaigns"))
     return kept.select("term", F.col("rank").cast("int").alias("slot"), "n_uses", "n_campaigns", idf.alias("idf"))
 

@@ -205,7 +205,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.assemble(rows, [KEY, "split_name"], tokenizer, space)
 
 
-_FEATURE_SPACE = f"""(
+FEATURE_SPACE = f"""(
 SELECT feature, idf, (row_number() OVER (ORDER BY block, n DESC, feature) - 1)::INTEGER AS slot
 FROM (SELECT 0 AS block, 'term:' || term AS feature, n_uses AS n, idf FROM ({_vocabulary_sql(sql.TRAINING_ROWS)})
       UNION ALL VALUES (1, 'days_campaign', 0, 1), (2, 'days_prep', 0, 1), (3, 'goal', 0, 1)
@@ -214,7 +214,7 @@ FROM (SELECT 0 AS block, 'term:' || term AS feature, n_uses AS n, idf FROM ({_vo
 )"""
 ASSEMBLE_FEATURES_SQL = f"""
 SELECT project_id, {sql.SPLIT_NAME} AS split_name, slot, feature, amount * idf AS feature_value
-FROM {sql.feature_amounts(sql.LABELLED)} JOIN {_FEATURE_SPACE} USING (feature)
+FROM {sql.feature_amounts(sql.LABELLED)} JOIN {FEATURE_SPACE} USING (feature)
 WHERE feature_value != 0"""
 
 
@@ -229,7 +229,7 @@ FEATURE_SCALE_STATS_SQL = f"""
 SELECT feature, count(x) AS n_nonzero, coalesce(sum(x), 0) / n AS mean_value,
        sqrt(greatest(coalesce(sum(x * x), 0) - n * mean_value ** 2, 0) / greatest(n - 1, 1)) AS std_dev,
        least(min(x), if(count(x) < n, 0, NULL)) AS min_value, greatest(max(x), if(count(x) < n, 0, NULL)) AS max_value
-FROM (SELECT feature, (SELECT count(*) FROM {sql.TRAINING_ROWS}) AS n FROM {_FEATURE_SPACE})
+FROM (SELECT feature, (SELECT count(*) FROM {sql.TRAINING_ROWS}) AS n FROM {FEATURE_SPACE})
 LEFT JOIN (SELECT feature, feature_value AS x FROM ({ASSEMBLE_FEATURES_SQL}) WHERE split_name = 'train') USING (feature)
 WHERE n > 0
 GROUP BY feature, n"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.functions.scores import sigmoid
@@ -15,13 +17,15 @@ from pledgecast.models.definition import ModelDefinition
 from pledgecast.models.scoring import Model, margins
 from pledgecast.models.store import ModelRegistry, ModelStore
 from pledgecast.models.training import train
+from pledgecast.models.vectors import non_zero_entries, vector_size
 from pledgecast.operators import evaluation
 from pledgecast.operators.cleaning import fill_categories, fill_numbers
 from pledgecast.operators.features import INTERCEPT
 from pledgecast.operators.splitting import TEST_SPLIT, labelled
 from pledgecast.plans import sql
 from pledgecast.plans.exports import export_folder
-from pledgecast.schemas import KEY, LABEL, NUMBER_FEATURES
+from pledgecast.plans.features import ASSEMBLE_FEATURES_SQL, FEATURE_SPACE
+from pledgecast.schemas import CATEGORY_FEATURES, KEY, LABEL, NUMBER_FEATURES, PREPARED_COLUMNS
 from pledgecast.sources.scratch import scratch_path
 from pledgecast.sources.tables import load, load_tokenizer, table_path
 
@@ -99,6 +103,71 @@ def model_load_score(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_LOAD_SCORE_SQL = sql.scores("prepared_campaigns")
 
 
+def _exported_and_loaded(spark: SparkSession, model: Model) -> PipelineModel:
+    saved, exported = scratch_path(spark, "model"), scratch_path(spark, "export")
+    ModelStore(spark, saved).save(model)
+    jobs.export_saved_model(spark, saved, exported)
+    return PipelineModel.load(exported)
+
+
+def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from the saved model and a fresh one, both exported and loaded by Spark alone, beside the direct ones."""
+    campaigns, (training, _) = _campaigns(spark, data_dir), split_campaigns(spark, data_dir)
+    trained = train(training, base_definition(spark, data_dir))
+    by_saved = _exported_and_loaded(spark, saved_model(spark, data_dir)).transform(campaigns)
+    by_saved = by_saved.select(
+        *PREPARED_COLUMNS,
+        vector_to_array(F.col("rawPrediction"))[1].alias("saved_margin"),
+        F.col("prediction").cast("int").alias("saved_prediction"),
+    )
+    by_both = _exported_and_loaded(spark, trained).transform(by_saved)
+    by_both = by_both.withColumns(
+        {"probability": vector_to_array(F.col("probability"))[1], "prediction": F.col("prediction").cast("int")}
+    )
+    return by_both.join(trained.score(campaigns).selectExpr(KEY, "probability AS direct_probability"), KEY).select(
+        KEY, LABEL, "saved_margin", "saved_prediction", "probability", "direct_probability", "prediction"
+    )
+
+
+def feature_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign's vectors hold, after they are stored as a table on which any Spark learner can train."""
+    table, output = table_path(data_dir, "prepared_campaigns"), scratch_path(spark, "features")
+    stored = jobs.write_feature_table(spark, table, output, base_definition(spark, data_dir))
+    everything = non_zero_entries("features")
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    return stored.select(
+        KEY,
+        LABEL,
+        "split_name",
+        vector_size("term_vector").alias("term_size"),
+        vector_size("features").alias("vector_size"),
+        total(F.unwrap_udt("term_vector")["values"]).alias("term_sum"),
+        *(F.get(non_zero_entries(f"{name}_vector")["slot"], 0).alias(f"{name}_slot") for name in CATEGORY_FEATURES),
+        F.array_join(everything["slot"].cast("array<string>"), " ").alias("slots"),
+        total(F.transform(everything, lambda entry: entry["value"] * (entry["slot"] + 1))).alias("weighted_sum"),
+    )
+
+
+FEATURE_VECTOR_TABLE_SQL = f"""
+WITH entries AS ({ASSEMBLE_FEATURES_SQL}),
+sizes AS (
+    SELECT count(*) FILTER (feature LIKE 'term:%')::INTEGER AS term_size, count(*)::INTEGER AS vector_size,
+           min(slot) FILTER (feature LIKE 'country:%') AS first_country,
+           min(slot) FILTER (feature LIKE 'currency:%') AS first_currency
+    FROM {FEATURE_SPACE})
+SELECT project_id, final_status, {sql.SPLIT_NAME} AS split_name, term_size, vector_size,
+       coalesce(sum(feature_value) FILTER (feature LIKE 'term:%'), 0) AS term_sum,
+       min(slot - first_country) FILTER (feature LIKE 'country:%') AS country_slot,
+       min(slot - first_currency) FILTER (feature LIKE 'currency:%') AS currency_slot,
+       coalesce(string_agg(slot, ' ' ORDER BY slot), '') AS slots,
+       coalesce(sum(feature_value * (slot + 1)), 0) AS weighted_sum
+FROM sizes, {sql.LABELLED} LEFT JOIN entries USING (project_id)
+GROUP BY project_id, final_status, term_size, vector_size"""
+
+
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that move each campaign's score most under the saved model."""
     return saved_model(spark, data_dir).explain(_campaigns(spark, data_dir))
@@ -192,6 +261,14 @@ def tune_min_df(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("min_df", "n_fit", "n_validation", "n_terms", "rmse", "is_best")
 
 
+def tune_supplied_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum document frequencies and elastic-net mixes searched together by AUC, and the winner's test AUC."""
+    table, model_path = table_path(data_dir, "prepared_campaigns"), scratch_path(spark, "model")
+    grid = {"penalty": [max(tuning.PENALTIES)], "min_df": tuning.MIN_DFS, "mix": tuning.MIXES}
+    report = jobs.search_grid(spark, table, model_path, grid, "auc", definition=base_definition(spark, data_dir))
+    return report.select("min_df", "mix", "n_terms", "n_validation", "rmse", "auc", "is_best", "test_auc")
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net mixes compared by AUC in five-fold cross-validation of the whole model."""
     training, _ = split_campaigns(spark, data_dir)

@@ -69,6 +69,8 @@ PREPARED_CAMPAIGNS = layout(
     currency=STRING,
 )
 CAMPAIGN_FEED = layout(*layout(feed_id=BIGINT, changed_at=UTC_TIME, received_at=UTC_TIME), *RAW_CAMPAIGNS)
+# Cleaned messages: several states of a campaign, with what tells its latest.
+PREPARED_MESSAGES = layout(CAMPAIGN_FEED["feed_id"], *PREPARED_CAMPAIGNS, CAMPAIGN_FEED["changed_at"])
 CAMPAIGN_CSV = layout(line_id=BIGINT, file_name=STRING, line=STRING)
 STORY_LINES = layout(line_id=BIGINT, project_id=STRING, value=STRING)
 SCORE_LOG = layout(

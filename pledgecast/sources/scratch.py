@@ -105,6 +105,16 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             files.delete(location, True)
 
 
+@contextmanager
+def lasting_results() -> Iterator[None]:
+    """What is stored within the block outlives any enclosing `short_lived_results`, as a cached value must."""
+    outer = _short_lived.set(None)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+
+
 @contextmanager
 def short_lived_path(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A `scratch_path` whose content is removed as soon as the block ends."""

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Parquet readers skip folders whose names start with an underscore.
+DRAFT_PREFIX, REPLACED = "_draft-", "_replaced"
+
 
 def child(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -19,6 +25,17 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that holds `path`."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).getParent().toString()
+
+
+def literal(path: str) -> str:
+    """`path` as a pattern that matches only itself, for calls that expand wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     files, location = locate(spark, path)
@@ -39,6 +56,12 @@ def has_entry(spark: SparkSession, folder: str, prefix: str) -> bool:
     return bool(files.globStatus(pattern))
 
 
+def find_in_subfolders(spark: SparkSession, folder: str, prefix: str, pattern: str) -> list[tuple[str, str]]:
+    """The sorted `subfolder, name` of what matches `pattern` in the subfolders that start with `prefix`."""
+    files, wanted = locate(spark, child(literal(folder), f"{prefix}*", pattern))
+    return sorted(tuple(found.getPath().toString().split("/")[-2:]) for found in files.globStatus(wanted) or [])
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     files, location = locate(spark, path)
@@ -66,3 +89,28 @@ def create_small_file(spark: SparkSession, path: str, content: str | bytes) -> N
         stream.close()
     if not files.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is free."""
+    (files, old), (_, new) = locate(spark, source), locate(spark, target)
+    files.mkdirs(new.getParent())
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free `path` for a newer output. What is there is kept, in the folder `REPLACED` beside it."""
+    if exists(spark, path):
+        rename(spark, path, child(parent(spark, path), REPLACED, uuid.uuid4().hex, locate(spark, path)[1].getName()))
+
+
+@contextmanager
+def draft_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path in `folder` that readers skip. Whatever the block leaves at it is removed."""
+    path = child(folder, f"{DRAFT_PREFIX}{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        files, location = locate(spark, path)
+        files.delete(location, True)

@@ -1,7 +1,7 @@
 """Outputs that are replaced or extended without ever being half there.
 
-Each version is written into a folder of its own and counts only once its manifest exists. A job that
-stops midway therefore leaves the previous version in force, and a rerun has nothing to clear away.
+Each version is written under a name that Parquet readers skip, and renamed once it is finished. A job
+that stops midway therefore leaves the previous version in force, and a rerun has nothing to clear away.
 One job at a time may write to a versioned folder; any number may read it.
 """
 
@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,23 +21,26 @@ from pledgecast.sources import storage
 
 MANIFEST = "_manifest.json"
 PREFIX = "version="
-# The note of a version that adds rows to the earlier ones instead of replacing them.
-EXTENDS = "extends"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Version:
-    """One version: its place in the sequence, its folder, and what its writer noted about it."""
+    """One version: its place in the sequence and its folder."""
 
+    spark: SparkSession = field(compare=False, repr=False)
     number: int
     path: str
-    notes: dict[str, Any] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
         """Identifies the version wherever its parent folder is moved."""
         return self.path.rsplit("/", 1)[1]
 
+    @cached_property
+    def notes(self) -> dict[str, Any]:
+        """What its writer noted about it. The manifest is opened only when this is asked for."""
+        return json.loads(storage.read_small_file(self.spark, storage.child(self.path, MANIFEST)))["notes"]
+
 
 class VersionedFolder:
     """The finished versions under `path`, as found on opening plus those published through this object."""
@@ -44,13 +48,11 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
-        self.versions: list[Version] = []
+        self.versions = [
+            Version(spark, int(name.removeprefix(PREFIX).split("-")[0]), storage.child(path, name))
+            for name, _ in storage.find_in_subfolders(spark, self.path, PREFIX, MANIFEST)
+        ]
         self._published: set[str] = set()
-        for name in storage.list_names(spark, self.path):
-            manifest = storage.child(self.path, name, MANIFEST)
-            if name.startswith(PREFIX) and storage.exists(spark, manifest):
-                content = json.loads(storage.read_small_file(spark, manifest))
-                self.versions.append(Version(content["number"], storage.child(path, name), content["notes"]))
 
     def find(self, number: int) -> Version | None:
         """The finished version with this number, if any."""
@@ -64,32 +66,27 @@ class VersionedFolder:
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
-        """Hand out a new version to write and annotate. It comes into force if the block ends normally."""
+        """Hand out a new version to write and annotate. If the block ends normally, it moves into force."""
         following = self.versions[-1].number + 1 if self.versions else 0
         number = following if number is None else number
         if number < following:
             raise ValueError(f"{self.path} is already at version {following - 1}; cannot publish {number}")
-        version = Version(number, storage.child(self.path, f"{PREFIX}{number:010d}-{uuid.uuid4().hex[:12]}"))
-        yield version
-        manifest = json.dumps({"number": number, "notes": version.notes})
-        storage.create_small_file(self.spark, storage.child(version.path, MANIFEST), manifest)
+        final_path = storage.child(self.path, f"{PREFIX}{number:010d}-{uuid.uuid4().hex[:12]}")
+        with storage.draft_in(self.spark, self.path) as draft:
+            version = Version(self.spark, number, draft)
+            version.notes = {}
+            yield version
+            storage.create_small_file(self.spark, storage.child(draft, MANIFEST), json.dumps({"notes": version.notes}))
+            storage.rename(self.spark, draft, final_path)
+        version.path = final_path
         self.versions.append(version)
-        self._published.add(version.path)
+        self._published.add(final_path)
 
-    def retire_before(self, number: int) -> None:
-        """Remove the older versions that this very object published. Those of other runs are left alone."""
-        for version in [v for v in self.versions if v.number < number and v.path in self._published]:
+    def retire_all_but(self, numbers: Container[int]) -> None:
+        """Remove the other versions that this very object published. Those of other runs are left alone."""
+        for version in [v for v in self.versions if v.number not in numbers and v.path in self._published]:
             for path in (storage.child(version.path, MANIFEST), version.path):
                 files, location = storage.locate(self.spark, path)
                 files.delete(location, True)
             self.versions.remove(version)
             self._published.remove(version.path)
-
-
-def current_paths(spark: SparkSession, path: str) -> list[str]:
-    """The folders that hold the table at `path`, whether it is plain, replaced by each version or extended by it."""
-    if not storage.has_entry(spark, path, PREFIX):
-        return [str(path)]
-    folder = VersionedFolder(spark, path)
-    in_force = folder.versions if folder.latest().notes.get(EXTENDS) else [folder.latest()]
-    return [version.path for version in in_force]

@@ -2,37 +2,42 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.functions.scores import sigmoid
 from pledgecast.models.definition import ModelDefinition
 from pledgecast.models.scoring import Model
 from pledgecast.models.store import ModelStore
-from pledgecast.models.training import Trial, open_workbench
+from pledgecast.operators.features import INTERCEPT, feature_amounts, is_usable
+from pledgecast.operators.joins import Lookup
 from pledgecast.operators.splitting import TEST_SPLIT, labelled
-from pledgecast.schemas import KEY, MODEL_WEIGHTS
-from pledgecast.sources.tables import small_table
+from pledgecast.schemas import DOUBLE, KEY, LABEL, MODEL_WEIGHTS, layout
+from pledgecast.sources.scratch import checkpoint_measuring
+from pledgecast.sources.tables import read_parquet
 from pledgecast.streaming.job import StreamJob
 
-# A single batch has few rows for its features, so its fit needs a firm penalty.
-BATCH_PENALTY = 0.1
 MODELS_KEPT = 10
+# The log loss bends by at most this much, so steps that assume it never overshoot.
+CURVATURE_BOUND = 0.25
+# Every weight starts as if 20 campaigns had shown it to be 0.
+PRIOR_CURVATURE = 20 * CURVATURE_BOUND
+_STATE = layout(*MODEL_WEIGHTS, curvature=DOUBLE)
 
 
 class OnlineModel(StreamJob):
-    """Fits each batch's training rows on their own and averages the fit into the saved model.
+    """Moves the saved weights by one step per batch, along the gradient of that batch's training rows.
 
-    This is parameter mixing (Mann et al., 2009): the model's margin is the mean of all batches' margins,
-    weighted by their rows. Earlier rows are never read again, and new terms enter as they appear.
-    Each batch must be able to support a fit of its own, so batches of a few rows learn little.
+    Terms, countries and currencies are each hashed into `vocabulary_size` slots, so the model stops
+    growing while no word is ever left out. Beside each weight lies the curvature of all rows so far,
+    which says how firmly it is known, and a batch moves it the less the greater that is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, definition: ModelDefinition) -> None:
         super().__init__(spark, folder)
-        self._definition = definition if definition.penalty else replace(definition, penalty=BATCH_PENALTY)
+        self._definition = definition
         self._store = ModelStore(spark, self.path("model"))
 
     @property
@@ -42,9 +47,9 @@ class OnlineModel(StreamJob):
 
     def model(self) -> Model:
         """The model as of the last finished batch. At first it is empty and gives everything even odds."""
-        if self._store.folder.versions:
-            return self._store.load()
-        return Model(small_table(self.spark, [], MODEL_WEIGHTS), self._definition)
+        if not self._store.folder.versions:
+            return Model(read_parquet(self.spark, _STATE), self._definition, self._definition.vocabulary_size)
+        return replace(self._store.load(), weights=read_parquet(self.spark, _STATE, self._store.folder.latest().path))
 
     def select(self, stream: DataFrame) -> DataFrame:
         return labelled(stream).where(TEST_SPLIT.is_training()).drop(KEY)
@@ -52,27 +57,54 @@ class OnlineModel(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         if self._store.folder.find(number):
             return
-        trial = Trial(self._definition)
-        with open_workbench(batch, [trial]) as bench:
-            fit, n_fresh = bench.fit(trial), bench.n_rows(trial.fit_rows)
-            if fit.objective is None:
-                # Rows of a single label are certain of it. Let them claim only the odds that their number supports.
-                fit = replace(fit, intercept=math.copysign(math.log(n_fresh + 1), fit.intercept))
-            fresh = bench.model(fit)
-        n_learned = self.n_learned + n_fresh
-        self._store.save(average(self.model(), fresh, n_fresh / max(n_learned, 1)), number, n_learned=n_learned)
-        self._store.folder.retire_before(number - MODELS_KEPT + 1)
+        updated, n_rows = learn(self.model(), batch)
+        self._store.save(updated, number, n_learned=self.n_learned + n_rows)
+        self._store.folder.retire_all_but(range(number - MODELS_KEPT + 1, number + 1))
 
     def result(self) -> DataFrame:
         return self.model().weights
 
 
-def average(first: Model, second: Model, second_share: float) -> Model:
-    """The model whose margin is the weighted mean of the two. Their idfs differ, so they go into the weights."""
+def learn(model: Model, rows: DataFrame) -> tuple[Model, int]:
+    """The hashed model after one step on labelled `rows`, and their number.
 
-    def part(model: Model, share: float) -> DataFrame:
-        return model.weights.select("feature", (F.expr("weight * coalesce(idf, 1D)") * share).alias("weight"))
-
-    both = part(first, 1 - second_share).unionByName(part(second, second_share))
-    weights = both.groupBy("feature").agg(F.sum("weight").alias("weight"), F.lit(None).cast("double").alias("idf"))
-    return Model(weights, second.definition)
+    Each weight heads along its gradient divided by its curvature, both taken around the batch's means so
+    that the intercept stays out of it. Since features overlap, going all the way would overshoot; the
+    share that minimises a bound on the loss comes from how much the rows' margins would vary.
+    """
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    amounts = feature_amounts(numbered, ["row", LABEL], model.definition.tokenizer, merge_repeats=True)
+    hashed = amounts.where(is_usable(model.definition.tokenizer)).withColumn("feature", model.stored_name())
+    entries, n_rows = checkpoint_measuring(hashed, F.count_if(F.col("feature") == INTERCEPT))
+    if not n_rows:
+        return model, 0
+
+    def row_sums(table: DataFrame, factor: str) -> DataFrame:
+        known = Lookup.stored(table.select("feature", factor), "feature").join(entries, "left")
+        return known.groupBy("row", LABEL).agg(F.expr(f"coalesce(sum(amount * {factor}), 0) AS total"))
+
+    errors = row_sums(model.weights, "weight").select("row", (sigmoid(F.col("total")) - F.col(LABEL)).alias("error"))
+    errors, mean_error = checkpoint_measuring(errors, F.avg("error"))
+    amount, is_intercept = F.col("amount"), F.col("feature") == INTERCEPT
+    spread = F.when(is_intercept, n_rows).otherwise(F.sum(amount * amount) - F.sum(amount) ** 2 / n_rows)
+    moves = (
+        Lookup.stored(errors, "row")
+        .join(entries)
+        .groupBy("feature")
+        .agg(F.sum(amount * (F.col("error") - mean_error)).alias("gradient"), F.abs(spread).alias("spread"))
+        .join(model.weights.drop("idf"), "feature", "full")
+        .fillna({"gradient": 0.0, "spread": 0.0, "weight": 0.0, "curvature": PRIOR_CURVATURE})
+        .withColumn("new_curvature", F.col("curvature") + CURVATURE_BOUND * F.col("spread"))
+        .withColumn("direction", F.expr("-gradient / new_curvature"))
+    )
+    moves, (gain, resistance) = checkpoint_measuring(
+        moves, F.expr("array(-sum(gradient * direction), sum(curvature * direction * direction))")
+    )
+    mean_shift, variance = row_sums(moves, "direction").agg(F.avg("total"), F.var_pop("total")).first()
+    share = gain / (resistance + CURVATURE_BOUND * n_rows * variance) if resistance else 0.0
+
+    intercept_step = -share * mean_shift - n_rows * mean_error / F.col("new_curvature")
+    step = F.when(is_intercept, intercept_step).otherwise(share * F.col("direction"))
+    weights = moves.withColumn("weight", F.col("weight") + step)
+    state = weights.selectExpr("feature", "weight", "double(null) AS idf", "new_curvature AS curvature")
+    return replace(model, weights=state), n_rows

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 import pytest
 from pyspark.sql import SparkSession
@@ -36,18 +37,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def stopping_before() -> Callable[[str], AbstractContextManager[None]]:
-    """Runs a block that must fail just before it finishes the version whose path contains the given text."""
-    create = storage.create_small_file
+    """Runs a block that must fail just before it moves an output to a path that contains the given text."""
+    rename = storage.rename
 
     @contextmanager
     def stopping(path_part: str) -> Iterator[None]:
-        def create_or_stop(spark: SparkSession, path: str, content: str) -> None:
-            if path_part in path:
+        def rename_or_stop(spark: SparkSession, source: str, target: str) -> None:
+            if path_part in str(target):
                 raise OSError("stopped on purpose")
-            create(spark, path, content)
+            rename(spark, source, target)
+
+        def abandoned_draft(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
+            # A process that is killed does not tidy up.
+            return nullcontext(storage.child(folder, f"{storage.DRAFT_PREFIX}{uuid.uuid4().hex}"))
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-            patch.setattr(storage, "create_small_file", create_or_stop)
+            patch.setattr(storage, "rename", rename_or_stop)
+            patch.setattr(storage, "draft_in", abandoned_draft)
             yield
 
     return stopping

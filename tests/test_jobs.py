@@ -19,8 +19,8 @@ from pledgecast.plans import exports, feeds, models
 from pledgecast.schemas import CAMPAIGN_FEED, KEY, LABEL, PREPARED_CAMPAIGNS, SchemaError
 from pledgecast.sources.tables import load, table_path
 from tests import brute_force
-from tests.odd_rows import message
-from tests.support import assert_matches_sql, frame_of, records_of, rows_of
+from tests.odd_rows import HEADER, csv_line, message
+from tests.support import assert_matches_sql, connect, frame_of, read_records, records_of, rows_of
 
 
 def test_the_chain_goes_on_where_it_stopped(spark, odd_dir, tmp_path, stopping_before):
@@ -50,6 +50,15 @@ def test_the_chain_goes_on_where_it_stopped(spark, odd_dir, tmp_path, stopping_b
     assert all(len(copies[f"c{number}"]) == 1 for number in range(30))
 
 
+def test_a_new_file_in_the_export_is_prepared(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    for name in ("first.csv", "second.csv"):
+        (tmp_path / "export" / name).write_text(f"{HEADER}\n{csv_line()}\n")
+        chain = Chain(spark, tmp_path / "export", tmp_path / "work")
+        assert (chain.run("prepare"), chain.run("prepare")) == (["prepare"], [])
+    assert training.read_prepared(spark, tmp_path / "work" / "prepared").count() == 2
+
+
 def test_training_names_what_is_wrong_with_its_table(spark, odd_dir, tmp_path):
     with pytest.raises(SchemaError, match="missing columns: text, days_campaign, days_prep"):
         training.train_and_evaluate(spark, table_path(odd_dir, "raw_campaigns"), tmp_path / "model")
@@ -92,6 +101,18 @@ def test_merges_may_repeat_stop_and_come_out_of_order(spark, odd_dir, tmp_path,
     assert training.read_prepared(spark, tmp_path).count() == CampaignTable(spark, tmp_path).read().count()
 
 
+def test_a_merge_writes_only_what_changes(spark, odd_dir, tmp_path):
+    table, now = CampaignTable(spark, tmp_path), datetime(2024, 1, 1)
+    table.seed(load(spark, odd_dir, "prepared_campaigns"))
+    seeded = set(tmp_path.rglob("*.parquet"))
+    one_message = frame_of(spark, [message(1, now, now, project_id=table.read().first()[KEY])], CAMPAIGN_FEED)
+
+    assert table.merge(one_message) == 1
+    merged = set(tmp_path.rglob("*.parquet"))
+    assert seeded < merged and spark.read.parquet(*map(str, merged - seeded)).count() == 1
+    assert table.merge(one_message) == 0 and set(tmp_path.rglob("*.parquet")) == merged
+
+
 def test_a_message_without_a_change_time_still_replaces_a_seeded_row(spark, tmp_path):
     table = CampaignTable(spark, tmp_path)
     table.seed(frame_of(spark, [{KEY: "p1", "goal": 5, LABEL: 0}], PREPARED_CAMPAIGNS))
@@ -102,7 +123,7 @@ def test_a_message_without_a_change_time_still_replaces_a_seeded_row(spark, tmp_
 def test_a_stopped_backfill_goes_on_with_the_open_days(spark, odd_dir, tmp_path, stopping_before):
     feed = load(spark, odd_dir, "campaign_feed")
     assert DailyTable(spark, tmp_path).load(feed, first_day=date(2024, 3, 12)) == [date(2024, 3, 12)]
-    with stopping_before("version=0000000002"):
+    with stopping_before("received_day=2024-03-10"):
         DailyTable(spark, tmp_path).load(feed, resume=True, days_per_write=1)
     assert DailyTable(spark, tmp_path).complete_days() == {date(2024, 3, 9), date(2024, 3, 12)}
     assert DailyTable(spark, tmp_path).load(feed, resume=True) == [date(2024, 3, 10), date(2024, 3, 11)]
@@ -113,7 +134,7 @@ def test_a_rerun_replaces_only_its_own_days_and_only_once_it_is_done(spark, odd_
     feed, day = load(spark, odd_dir, "campaign_feed"), date(2024, 3, 10)
     DailyTable(spark, tmp_path).load(feed)
     revised = feed.withColumn("goal", F.lit("4242"))
-    with stopping_before("version="):
+    with stopping_before(f"received_day={day}"):
         DailyTable(spark, tmp_path).load(revised, day, day)
     assert_matches_sql(DailyTable(spark, tmp_path).read(), feeds.PREPARE_DAILY_INCREMENT_SQL, odd_dir)
 
@@ -121,5 +142,49 @@ def test_a_rerun_replaces_only_its_own_days_and_only_once_it_is_done(spark, odd_
     new_goal = f"if(received_day = '{day}', 4242, goal) AS goal"
     expected = f"SELECT * REPLACE ({new_goal}) FROM ({feeds.PREPARE_DAILY_INCREMENT_SQL})"
     assert_matches_sql(DailyTable(spark, tmp_path).read(), expected, odd_dir)
-    prepared = f"SELECT * EXCLUDE (feed_id, received_day) FROM ({expected})"
-    assert_matches_sql(training.read_prepared(spark, tmp_path), prepared, odd_dir)
+    plain = spark.read.parquet(str(tmp_path)).select(*DailyTable(spark, tmp_path).read().columns)
+    assert_matches_sql(plain, expected, odd_dir)
+    (replaced,) = (tmp_path / "_replaced").glob(f"*/received_day={day}")
+    assert spark.read.parquet(str(replaced)).count() == plain.where("goal = 4242").count()
+
+
+def test_a_day_that_is_redone_as_empty_is_empty(spark, odd_dir, tmp_path):
+    feed, table, day = load(spark, odd_dir, "campaign_feed"), DailyTable(spark, tmp_path), date(2024, 3, 10)
+    table.load(feed)
+    assert table.load(feed.where("date(received_at) = '2024-03-12'")) == [date(2024, 3, 12)]
+    assert table.load(feed.limit(0), day, day) == [day]
+    plain = spark.read.parquet(str(tmp_path)).select(*table.read().columns)
+    assert_matches_sql(plain, f"FROM ({feeds.PREPARE_DAILY_INCREMENT_SQL}) WHERE received_day != '{day}'", odd_dir)
+
+
+def test_resuming_completes_a_day_that_was_still_arriving(spark, tmp_path):
+    arrivals = [datetime(2024, 1, 1, 23), datetime(2024, 1, 2, 9), datetime(2024, 1, 2, 15)]
+    feed = frame_of(spark, [message(n, None, at) for n, at in enumerate(arrivals)], CAMPAIGN_FEED)
+    table = DailyTable(spark, tmp_path)
+    table.load(feed.where("feed_id < 2"))
+    assert table.load(feed, resume=True) == [date(2024, 1, 2)] and table.load(feed, resume=True) == []
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("feed_id")) == [(0,), (1,), (2,)]
+
+
+def test_a_campaign_with_many_messages_counts_once_by_its_corrected_label(spark, tmp_path):
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    history = [message(0, late, early, final_status="0"), *(message(n, early, late) for n in range(1, 1000))]
+    DailyTable(spark, tmp_path / "daily").load(frame_of(spark, history, CAMPAIGN_FEED))
+    assert rows_of(training.read_prepared(spark, tmp_path / "daily").select(KEY, LABEL)) == [("p1", 0)]
+    with pytest.raises(ValueError, match="1000 have the project_id 'p1'"):
+        CampaignTable(spark, tmp_path / "table").seed(DailyTable(spark, tmp_path / "daily").read())
+
+
+def test_training_from_the_feed_learns_from_the_latest_states(spark, large_dir):
+    with connect(large_dir) as connection:
+        latest = connection.sql(f"FROM {feeds.LATEST_STATES}").to_arrow_table().to_pylist()
+    fitted, test = brute_force.split(latest)
+    stop_words = {row["word"].lower() for row in read_records(large_dir, "stop_words")}
+    idf = {name: value for name, value in brute_force.learn_scales(fitted, stop_words).items() if name.startswith("term:")}
+
+    found = records_of(feeds.train_from_feed(spark, large_dir))
+    sums = {row[KEY]: sum(n * idf.get(name, 0) for name, n in brute_force.amounts(row, stop_words).items()) for row in latest}
+    assert len(found) == len(latest) and {row[KEY]: row["term_sum"] for row in found} == pytest.approx(sums)
+    judged = [row for row in found if row["split_name"] == "test"]
+    assert {(row[KEY], row[LABEL]) for row in judged} == {(row[KEY], row[LABEL]) for row in test}
+    assert brute_force.auc([row["probability"] for row in judged], brute_force.labels(judged)) > 0.58

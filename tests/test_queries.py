@@ -33,6 +33,7 @@ ROWS_WITHOUT_DATA = {
     "retrain_and_promote": 2,
     "table_shape": 1,
     "tune_min_df": 4,
+    "tune_supplied_grid": 12,
 }
 
 # Queries that join to a lookup, or that rank or accumulate in ranges.

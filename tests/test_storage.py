@@ -10,7 +10,7 @@ from unittest.mock import Mock
 import pytest
 
 from pledgecast.sources import scratch
-from pledgecast.sources.versions import VersionedFolder, current_paths
+from pledgecast.sources.versions import MANIFEST, VersionedFolder
 
 
 def publish(folder, **notes):
@@ -28,7 +28,7 @@ def test_an_unfinished_version_does_not_count(spark, tmp_path):
         raise ZeroDivisionError
 
     assert VersionedFolder(spark, tmp_path).versions == [first]
-    assert current_paths(spark, tmp_path) == [first.path]
+    assert [str(path) for path in tmp_path.iterdir()] == [first.path]
     second = publish(VersionedFolder(spark, tmp_path), by="é")
     assert VersionedFolder(spark, f"{tmp_path}/").versions == [first, second]
 
@@ -43,11 +43,17 @@ def test_versions_are_ordered_by_number_and_cannot_go_back(spark, tmp_path):
         pass
 
 
+def test_opening_a_folder_reads_no_manifest(spark, tmp_path):
+    old, new = (publish(VersionedFolder(spark, tmp_path / "[odd] name*"), by=name) for name in ("old", "new"))
+    Path(old.path, MANIFEST).write_text("")
+    assert VersionedFolder(spark, tmp_path / "[odd] name*").latest().notes == new.notes
+
+
 def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path):
     foreign = publish(VersionedFolder(spark, tmp_path))
     folder = VersionedFolder(spark, tmp_path)
     old, new = publish(folder), publish(folder)
-    folder.retire_before(new.number)
+    folder.retire_all_but({new.number})
     assert [Path(version.path).exists() for version in (foreign, old, new)] == [True, False, True]
 
 

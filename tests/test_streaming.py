@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,16 +13,16 @@ from pyspark.sql import functions as F
 from pledgecast.jobs.training import read_prepared
 from pledgecast.models.definition import ModelDefinition
 from pledgecast.models.scoring import margins
-from pledgecast.models.training import train
 from pledgecast.plans import feeds, models
-from pledgecast.schemas import KEY
+from pledgecast.schemas import KEY, LABEL
+from pledgecast.sources.scratch import shared_folder
 from pledgecast.sources.tables import TABLES, load
 from pledgecast.streaming import feed, state
 from pledgecast.streaming.job import read_stream, replay
-from pledgecast.streaming.learning import OnlineModel, average
+from pledgecast.streaming.learning import OnlineModel
 from pledgecast.streaming.words import WordFrequencies
 from tests import brute_force
-from tests.support import arrow_table, assert_matches_sql, read_records, records_of
+from tests.support import arrow_table, assert_matches_sql, frame_of, physical_plan, read_records, records_of
 
 N_FILES = 4
 SECOND_BATCH = "version=0000000001"
@@ -47,14 +49,15 @@ def arrivals(spark, odd_dir, tmp_path):
     ("kind", "stopped_table", "statement"),
     [
         (feed.PrepareMessages, "prepared", feeds.STREAM_PREPARE_CAMPAIGNS_SQL),
+        (feed.PrepareMessages, "_ids", feeds.STREAM_PREPARE_CAMPAIGNS_SQL),
         (feed.ScoreMessages, "scores", feeds.STREAM_SCORE_CAMPAIGNS_SQL),
-        (feed.FeedQuality, "flags", feeds.STREAM_FEED_QUALITY_SQL),
+        (feed.FeedQuality, "ids", feeds.STREAM_FEED_QUALITY_SQL),
         (feed.FeedQuality, "counts", feeds.STREAM_FEED_QUALITY_SQL),
         (feed.SuccessByCountry, "counts", feeds.STREAM_SUCCESS_BY_COUNTRY_SQL),
         (feed.SuccessByCountry, "states", feeds.STREAM_SUCCESS_BY_COUNTRY_SQL),
         (feed.OutcomeConfusion, "outcomes", feeds.STREAM_OUTCOME_CONFUSION_SQL),
     ],
-    ids=lambda value: getattr(value, "__name__", None) or (value if value.isalpha() else "sql"),
+    ids=lambda value: getattr(value, "__name__", None) or (value if value.isidentifier() else "sql"),
 )
 def test_a_restart_loses_and_doubles_nothing(
     spark, odd_dir, tmp_path, arrivals, stopping_before, monkeypatch, kind, stopped_table, statement
@@ -70,13 +73,43 @@ def test_a_restart_loses_and_doubles_nothing(
 
     with stopping_before(f"/{stopped_table}/{SECOND_BATCH}"):
         job().run(arrivals("campaign_feed", n_files=3))
-    assert_matches_sql(job().run(arrivals("campaign_feed")), statement, odd_dir)
+    result = job().run(arrivals("campaign_feed"))
+    assert_matches_sql(result, statement, odd_dir)
+    for table in (tmp_path / "job" / "prepared", tmp_path / "job" / "scores"):
+        if table.exists():
+            assert_matches_sql(spark.read.parquet(str(table)).select(*result.columns), statement, odd_dir)
 
 
-def test_training_reads_every_batch_of_a_streamed_table(spark, odd_dir, tmp_path, arrivals):
+def test_training_takes_each_campaign_of_a_streamed_table_once(spark, odd_dir, tmp_path, arrivals):
     feed.PrepareMessages(spark, tmp_path / "job").run(arrivals("campaign_feed"))
-    expected = f"SELECT * EXCLUDE (feed_id) FROM ({feeds.STREAM_PREPARE_CAMPAIGNS_SQL})"
-    assert_matches_sql(read_prepared(spark, tmp_path / "job" / "prepared"), expected, odd_dir)
+    assert_matches_sql(read_prepared(spark, tmp_path / "job" / "prepared"), f"FROM {feeds.LATEST_STATES}", odd_dir)
+
+
+def test_one_very_old_copy_does_not_make_a_batch_read_all_ids(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    seen = state.SeenMessages(spark, tmp_path)
+    seen.add(0, spark.range(1_000_000).toDF("feed_id"))
+    batch = spark.range(999_990, 1_000_100).union(spark.range(3, 4)).toDF("feed_id")
+    assert seen.near(batch).count() == 11 and seen.unseen(batch).count() == 100
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(feed_id,3\)", physical_plan(seen.near(batch)))
+
+
+def test_a_large_old_part_is_not_rewritten_for_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "MAX_PARTS", 3)
+    seen = state.SeenMessages(spark, tmp_path)
+    seen.add(0, spark.range(100, 200_000).toDF("feed_id"))
+    (oldest,) = tmp_path.iterdir()
+    for number in range(1, 9):
+        seen.add(number, spark.range(number, number + 1, numPartitions=1).toDF("feed_id"))
+    assert any(oldest.name in file for file in seen.unmerged().inputFiles()) and len(list(tmp_path.iterdir())) <= 4
+    assert state.SeenMessages(spark, tmp_path).read().count() == 199_908
+
+
+def test_a_stream_leaves_no_checkpoints_behind(spark, tmp_path, arrivals):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("rdd-*"))
+    feed.SuccessByCountry(spark, tmp_path / "job").run(arrivals("campaign_feed", n_files=2))
+    assert set(shared.rglob("rdd-*")) <= before
 
 
 @pytest.mark.parametrize("max_parts", [1, 2])
@@ -105,11 +138,12 @@ def test_a_polling_job_takes_in_new_files_and_drops_its_old_snapshots(spark, odd
     assert len(list((tmp_path / "job" / "counts").iterdir())) == 2
 
 
-def test_a_table_of_many_files_is_replayed_in_several_batches(spark, odd_dir, tmp_path, arrivals):
+@pytest.mark.parametrize(("limits", "least"), [({"batches": 2}, 2), ({"batches": 1, "max_batch_bytes": 2500}, 3)])
+def test_a_table_is_replayed_in_several_batches_of_bounded_size(spark, odd_dir, tmp_path, arrivals, limits, least):
     arrivals("story_lines")
-    stream = replay(spark, TABLES["story_lines"], tmp_path / "story_lines", "line_id", batches=2)
+    stream = replay(spark, TABLES["story_lines"], tmp_path / "story_lines", **limits)
     assert_matches_sql(WordFrequencies(spark, tmp_path / "job").run(stream), feeds.STREAM_WORD_COUNT_SQL, odd_dir)
-    assert len(list((tmp_path / "job" / "counts").iterdir())) == 2
+    assert len(list((tmp_path / "job" / "progress" / "commits").glob("[0-9]*"))) >= least
 
 
 def test_the_online_model_learns_each_training_row_once(spark, odd_dir, tmp_path, arrivals, monkeypatch):
@@ -131,11 +165,23 @@ def test_the_online_model_learns_each_training_row_once(spark, odd_dir, tmp_path
     assert job().n_learned == len(brute_force.load(odd_dir)[0])
 
 
-def test_an_averaged_model_gives_the_mean_margin(spark, odd_dir):
-    training, test = models.split_campaigns(spark, odd_dir)
-    first, second = (train(training.where(half), ModelDefinition(penalty=0.1)) for half in ("goal < 10", "goal >= 10"))
-    for row in margins(test, [KEY], {"a": first, "b": second, "mean": average(first, second, 0.25)}).collect():
-        assert row["mean"] == pytest.approx(0.75 * row.a + 0.25 * row.b)
+def test_the_online_model_stops_growing_although_new_words_keep_coming(spark, tmp_path):
+    job, sizes = OnlineModel(spark, tmp_path, ModelDefinition(vocabulary_size=50)), []
+    for number in range(3):
+        rows = [{"text": f"word{number}x{n}", "country": f"{number}x{n}", LABEL: n % 2} for n in range(600)]
+        job.process(frame_of(spark, rows, TABLES["prepared_campaigns"]), number)
+        sizes.append(job.result().count())
+    # Besides terms and countries, there are one currency, three numbers and the intercept.
+    assert sizes == [50 + 50 + 5] * 3
+
+
+def test_the_online_model_also_learns_from_twenty_small_batches(spark, medium_dir, tmp_path):
+    job = OnlineModel(spark, tmp_path, models.base_definition(spark, medium_dir))
+    training, test = models.split_campaigns(spark, medium_dir)
+    for number in range(20):
+        job.process(training.where(f"pmod(hash({KEY}), 20) = {number}"), number)
+    scored = records_of(job.model().score(test, [KEY, LABEL]))
+    assert brute_force.auc([row["probability"] for row in scored], brute_force.labels(scored)) > 0.72
 
 
 def test_the_online_model_ranks_test_campaigns_well(spark, medium_dir):

@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgecast.functions.text import Tokenizer
-from pledgecast.models import vectors
 from pledgecast.models.definition import ModelDefinition
 from pledgecast.models.store import ModelStore
 from pledgecast.models.training import Trial, open_workbench, train
@@ -103,10 +102,39 @@ def test_training_leaves_no_vectors_behind(spark, two_rates):
     assert own_folder.is_dir() and not list(own_folder.glob("vectors-*"))
 
 
-def test_too_many_categories_are_refused(two_rates, monkeypatch):
-    monkeypatch.setattr(vectors, "MAX_CATEGORIES", 5)
+def test_too_many_categories_are_refused(two_rates):
     with pytest.raises(Exception, match="country has over 5 categories"):
-        train(two_rates.withColumn("country", F.col(KEY)), ModelDefinition())
+        train(two_rates.withColumn("country", F.col(KEY)), ModelDefinition(max_categories=5))
+
+
+def test_a_fit_on_several_tasks_reaches_the_optimum(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("pledgecast.models.training.MIN_ROWS_PER_TASK", 20)
+    rows, _, stop_words = brute_force.load(odd_dir)
+    scales = brute_force.learn_scales(rows, stop_words)
+    x = brute_force.matrix(rows, stop_words, scales)
+    optimum = brute_force.minimise(x, brute_force.labels(rows), 0.1)
+
+    training, _ = models.split_campaigns(spark, odd_dir)
+    trial = Trial(replace(models.base_definition(spark, odd_dir).converged(0.1), tolerance=1e-12))
+    with open_workbench(training.repartition(6), [trial]) as bench:
+        assert bench._tasks(trial) > 1
+        scored = by_id(bench.model(bench.fit(trial)).score(training))
+    assert [scored[row[KEY]]["margin"] for row in rows] == pytest.approx(optimum.margins(x), abs=1e-5)
+
+
+def test_without_intercept_and_standardising_the_penalty_falls_on_the_plain_weights(spark):
+    cells = [("red red lamp", 1), ("red", 1), ("lamp", 0), ("blue lamp", 0), ("blue", 1), ("lamp lamp", 0)]
+    rows = [{KEY: f"p{n}", "text": text, "goal": n, LABEL: label} for n, (text, label) in enumerate(cells)]
+    definition = replace(ModelDefinition().converged(0.1), fit_intercept=False, standardise=False, tolerance=1e-12)
+    found = weights_of(train(frame_of(spark, rows, PREPARED_CAMPAIGNS), definition))
+
+    rows = [dict.fromkeys(PREPARED_CAMPAIGNS.names) | row for row in rows]
+    scales = brute_force.learn_scales(rows, set())
+    x, weights = brute_force.matrix(rows, set(), scales), np.array([found[name] for name in scales])
+    gradient = x.T @ (brute_force.sigmoid(x @ weights) - brute_force.labels(rows)) / len(rows) + 0.1 * weights
+    is_constant = np.ptp(x, axis=0) == 0
+    assert found["intercept"] == 0 and not weights[is_constant].any()
+    assert gradient[~is_constant] == pytest.approx(0, abs=1e-6)
 
 
 def test_a_saved_model_replaces_the_earlier_one_and_needs_only_its_folder(spark, two_rates, tmp_path):

@@ -59,6 +59,24 @@ def test_min_df_counts_terms_in_the_fitted_rows_only(spark, medium_dir):
     assert only_best(report)["rmse"] < 0.57
 
 
+def test_a_supplied_grid_is_judged_by_auc_and_only_the_winner_is_tested(spark, medium_dir):
+    report = records_of(models.tune_supplied_grid(spark, medium_dir))
+    assert [(row["min_df"], row["mix"]) for row in report] == [(n, m) for n in (50, 70, 90, 95) for m in (0, 0.5, 1)]
+    assert only_best(report) == max(report, key=lambda row: row["auc"]) and only_best(report)["test_auc"] > 0.72
+    assert all(row["auc"] > 0.72 and 0 < row["rmse"] < 1 and row["is_best"] == bool(row["test_auc"]) for row in report)
+
+
+@pytest.mark.parametrize(("metric", "winner"), [("auc", 0), ("rmse", 1)])
+def test_the_metric_picks_the_winner_among_any_settings(spark, odd_dir, metric, winner):
+    """A threshold of 0 ranks as well as any but errs most, and a tokenizer of digits sees no words."""
+    training, _ = models.split_campaigns(spark, odd_dir)
+    base = models.base_definition(spark, odd_dir).converged(0.1)
+    candidates = base.grid(tokenizer=[base.tokenizer, replace(base.tokenizer, pattern="[0-9]")], threshold=[0.0, 0.5])
+    selection = tuning.tune(training, candidates, [metric], folds=2)
+    assert selection.best.definition == candidates[winner]
+    assert rows_of(selection.report.where("is_best").select("candidate", "fold")) == [(winner, 0), (winner, 1)]
+
+
 def test_a_min_df_that_no_term_reaches_still_gives_a_model(spark, odd_dir):
     training, _ = models.split_campaigns(spark, odd_dir)
     strict = replace(models.base_definition(spark, odd_dir), min_df=10_000)
