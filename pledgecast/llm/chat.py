@@ -121,7 +121,8 @@ def format_conversations(
     if long.is_empty:
         return formatted
     placed = running_totals(long.join(sized, "left_semi"), ["conversation"], order, ["size"])
-    return formatted.union(assemble(placed.withColumn("part", F.expr(f"(running_size - size) DIV {part_bytes}")), False))
+    parts = placed.withColumn("part", F.expr(f"(running_size - size) DIV {part_bytes}"))
+    return formatted.union(assemble(parts, complete=False))
 
 
 def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -139,9 +140,9 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemp
             yield pa.record_batch(list(map(list, zip(*some))), schema=_DIGESTS)
 
     columns, schema = ["conv_id", "part", "text", "loss_spans"], from_arrow_schema(_DIGESTS).toDDL()
-    whole = formatted.where("complete").select(*columns)
-    cut = formatted.where("NOT complete").select(*columns).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return arrow.map_batches(whole, digest, schema).union(arrow.map_batches(cut, digest, schema))
+    whole, cut = (formatted.where(condition).select(*columns) for condition in ("complete", "NOT complete"))
+    gathered = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return arrow.map_batches(whole, digest, schema).union(arrow.map_batches(gathered, digest, schema))
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict], template: ChatTemplate) -> tuple:

@@ -72,7 +72,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     size = stored.agg(F.expr("coalesce(sum(size + 2 * length(digest)), 0)")).first()[0]
     joined = Lookup(stored.drop("size"), "digest", size).join(heads.where("digest IS NOT NULL"), "left")
     complaint = F.concat(F.lit("the archive's payload is missing or damaged: "), F.hex("digest"))
-    payload = F.when(_address(F.col("payload")) == F.col("digest"), F.col("payload")).otherwise(F.raise_error(complaint))
+    is_sound = _address(F.col("payload")) == F.col("digest")
+    payload = F.when(is_sound, F.col("payload")).otherwise(F.raise_error(complaint))
     bare = heads.where("digest IS NULL").select(warc.whole_record(F.col("head"), F.lit(b"")))
     return joined.select(warc.whole_record(F.col("head"), payload).alias("record")).union(bare)
 

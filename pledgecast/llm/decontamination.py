@@ -198,7 +198,10 @@ def _leaks(matches: DataFrame, rule: LeakRule) -> DataFrame:
     return (
         judged.withColumn("word", F.explode(F.array_distinct(F.flatten(spans))))
         .groupBy(*pair)
-        .agg(F.size(F.collect_set("word")).alias("matched_words"), F.expr("any(consistent AND changed) AS reparameterised"))
+        .agg(
+            F.size(F.collect_set("word")).alias("matched_words"),
+            F.expr("any(consistent AND changed) AS reparameterised"),
+        )
         .withColumn("coverage", F.col("matched_words") / F.col("item_words"))
         .where((F.col("matched_words") >= rule.min_words) | (F.col("coverage") >= rule.min_coverage))
     )

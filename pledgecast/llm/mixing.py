@@ -111,7 +111,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     sources = sized.groupBy("source").agg(F.expr("sum(size * n_rows) AS source_size"))
     limit, budget = recipe.max_epochs * F.col("source_size"), recipe.budget * F.sum("source_size").over(_everyone())
     sources = checkpoint(_with_targets(_with_weights(sources, recipe.weights), F.col("weight"), limit, budget))
-    n_sources, total = sources.where("target > 0").selectExpr("count(*)", "coalesce(bigint(round(sum(target))), 0)").first()
+    n_sources, total = sources.selectExpr("count_if(target > 0)", "coalesce(bigint(round(sum(target))), 0)").first()
     block_tokens = recipe.block_tokens or min(MAX_BLOCK_TOKENS, max(1, total // max(1, n_sources * BLOCKS_PER_SOURCE)))
 
     bidders = sources.selectExpr(

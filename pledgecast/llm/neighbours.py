@@ -125,8 +125,8 @@ class PartitionIndex:
 
     def _usable_queries(self, queries: DataFrame) -> DataFrame:
         # Components beyond the longest stored vector only meet zeros.
-        whole = _usable(queries, self.settings.seed)
-        return _usable(whole.withColumn("embedding", F.slice("embedding", 1, self.router.dimension)), self.settings.seed)
+        seed, relevant = self.settings.seed, F.slice("embedding", 1, self.router.dimension)
+        return _usable(_usable(queries, seed).withColumn("embedding", relevant), seed)
 
     def _partition_sizes(self, rows: DataFrame) -> np.ndarray:
         counts = dict(rows.groupBy("partition").count().collect())

@@ -72,7 +72,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, form
         tokenised = materialize(_tokenise(documents, definition, form.end_id), "token-ids", compression="zstd")
         counts = _count_ids(tokenised, encoder.id_type, encoder.n_ids)
         code = HuffmanCode(code_lengths(counts, form.max_code_bits), form.block_tokens)
-        coded = _encode(tokenised, encoder.id_type, code, _shard_bounds(tokenised, int(counts.sum()), form.shard_tokens))
+        bounds = _shard_bounds(tokenised, int(counts.sum()), form.shard_tokens)
+        coded = _encode(tokenised, encoder.id_type, code, bounds)
         shards = write_parquet(coded, storage.child(path, "shards"), compression="none")
 
     schema = StructType().add("code_lengths", "binary").add("block_tokens", "integer")

@@ -93,7 +93,8 @@ class TextEncoder:
         piece_offsets = np.flatnonzero(is_start)
         pieces = binary_array(data, piece_offsets).dictionary_encode()
         id_bytes, offsets = bytes_and_offsets(self._ids_of(pieces.dictionary.to_pylist()).take(pieces.indices))
-        return id_bytes.view(self.id_type), offsets[np.searchsorted(piece_offsets, text_offsets)] // self.id_type.itemsize
+        ids = id_bytes.view(self.id_type)
+        return ids, offsets[np.searchsorted(piece_offsets, text_offsets)] // ids.itemsize
 
     def _ids_of(self, pieces: list[bytes]) -> pa.Array:
         """The ids of distinct pieces, as binaries."""

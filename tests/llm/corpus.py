@@ -33,7 +33,9 @@ def table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> Da
 
 def documents(spark: SparkSession, rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A table of documents from `(doc_id, text)` or `(doc_id, text, source)`."""
-    full = [(doc_id, text, "en", *(source or ["web"]), None if text is None else len(text)) for doc_id, text, *source in rows]
+    full = []
+    for doc_id, text, *source in rows:
+        full.append((doc_id, text, "en", *(source or ["web"]), None if text is None else len(text)))
     return table(spark, full, DOCUMENTS)
 
 

@@ -66,8 +66,9 @@ def test_a_huge_conversation_is_formatted_in_parts_that_make_up_the_whole(spark,
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 5, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "assistant", "")]
-    rows += [(2, 0, "assistant", "twice")] * 2 + [(None, 0, "user", "no id"), (None, -1, "assistant", None), (0, 0, "", "")]
+    rows = [(1, None, "user", "last"), (1, 5, None, None), (1, 0, "user", "b"), (1, 0, "user", "a")]
+    rows += [(1, 0, "assistant", ""), (2, 0, "assistant", "twice"), (2, 0, "assistant", "twice")]
+    rows += [(None, 0, "user", "no id"), (None, -1, "assistant", None), (0, 0, "", "")]
     rows += [(3, 0, "assistant", "long é " * 400_000), (3, 1, "user", "after")]
     formatted = format_conversations(corpus.with_clashing_columns(corpus.table(spark, rows, TURNS)))
     assert rows_of(digest_conversations(formatted).drop("formatted_chars")) == in_order(digests_of(rows))

@@ -99,7 +99,8 @@ def test_query_finds_exactly_the_documents_that_hold_an_item(spark, medium_dir):
 def test_odd_rows(spark):
     halves = [" ".join(PASSAGE.split()[:7]), " ".join(PASSAGE.split()[7:14])]
     clean = [(1, None), (2, ""), (3, halves[0]), (4, halves[1]), (7, "harmless"), (None, "harmless"), (2, "")]
-    leaks = [(5, f"{prose('long', 200_000)} {PASSAGE}"), (6, PASSAGE), (6, PASSAGE), (7, f"{PASSAGE} " * 50), (None, PASSAGE)]
+    leaks = [(5, f"{prose('long', 200_000)} {PASSAGE}"), (6, PASSAGE), (6, PASSAGE)]
+    leaks += [(7, f"{PASSAGE} " * 50), (None, PASSAGE)]
     given = corpus.with_clashing_columns(documents(spark, clean + leaks))
     items = [(9, PASSAGE), (9, PASSAGE), (8, PASSAGE), (1, None), (2, ""), (None, prose("unseen", 20))]
     benchmark = corpus.with_clashing_columns(corpus.table(spark, items, ITEMS))

@@ -54,7 +54,8 @@ def test_query_comes_near_every_target_without_python_in_its_plan(spark, medium_
 
 
 def test_quotas_equal_those_of_handing_out_one_block_at_a_time(spark, as_if_large):
-    bidders = [(0, 53_000.0, 10**6), (1, 24_000.0, 10**6), (2, 24_000.0, 10**6), (3, 90_000.0, 50), (4, 1.0, 9), (5, 0.0, 9)]
+    bidders = [(0, 53_000.0, 10**6), (1, 24_000.0, 10**6), (2, 24_000.0, 10**6)]
+    bidders += [(3, 90_000.0, 50), (4, 1.0, 9), (5, 0.0, 9)]
     won, expected = Counter(), defaultdict(list)
     for turn in range(10_000):
         source = min((-votes / (2 * won[n] + 1), n) for n, votes, capacity in bidders if won[n] < capacity)[1]
@@ -101,7 +102,8 @@ def test_odd_rows(spark):
     mixed = mix.apply(given)
     assert mixed.dtypes == given.dtypes
     copies = records_of(mixed.select("doc_id", "text", "source", "n_chars"))
-    assert Counter((row["doc_id"], row["source"]) for row in copies) == {(3, "a"): 1, (4, "c"): 6, (4, None): 3, (None, "c"): 3}
+    times = Counter((row["doc_id"], row["source"]) for row in copies)
+    assert times == {(3, "a"): 1, (4, "c"): 6, (4, None): 3, (None, "c"): 3}
     assert sum(len(words_of(row["text"])) for row in copies) == sum(row["taken"] for row in report)
     assert all(row["n_chars"] == len(row["text"]) for row in copies)
     assert rows[2][1].startswith(next(row["text"] for row in copies if row["doc_id"] == 3))

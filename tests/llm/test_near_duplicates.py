@@ -55,7 +55,8 @@ def test_groups_are_the_same_on_the_paths_for_large_tables(spark, as_if_large):
 
 
 def test_query_matches_sql(spark, medium_dir):
-    corpus.assert_matches_corpus_sql(queries.near_duplicates(spark, medium_dir), queries.NEAR_DUPLICATES_SQL, medium_dir)
+    found = queries.near_duplicates(spark, medium_dir)
+    corpus.assert_matches_corpus_sql(found, queries.NEAR_DUPLICATES_SQL, medium_dir)
 
 
 LONG = prose("long", 150_000)
@@ -72,7 +73,8 @@ def test_odd_rows(spark):
     found = find_near_duplicates(corpus.with_clashing_columns(documents(spark, ODD_ROWS)))
     components = [1, 2, 3, 4, 5, 5, 7, 8, 9, 10, 10, 12, 13, 13, 14, 14, 5, None]
     assert rows_of(found) == in_order(
-        (doc_id, len(corpus.shingles_of(text)), first, doc_id == first) for (doc_id, text), first in zip(ODD_ROWS, components)
+        (doc_id, len(corpus.shingles_of(text)), first, doc_id == first)
+        for (doc_id, text), first in zip(ODD_ROWS, components)
     )
 
 

@@ -40,7 +40,8 @@ def test_query_finds_nine_in_ten_true_neighbours_with_exact_scores(spark, large_
     found = sorted(rows_of(queries.nearest_neighbours(spark, large_dir)))
     assert [row[:2] for row in found] == sorted(row[:2] for row in expected) and recall(found, expected) >= 0.9
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([np.dot(vectors[q], vectors[v]) for q, _, v, _ in found], rel=1e-12)
+    products = [np.dot(vectors[query_id], vectors[vec_id]) for query_id, _, vec_id, _ in found]
+    assert [row[3] for row in found] == pytest.approx(products, rel=1e-12)
 
 
 def test_parts_are_balanced_and_cut_few_edges():
@@ -69,7 +70,8 @@ def test_probing_everything_is_exact_even_if_a_third_are_copies(spark, as_if_lar
 
 
 def test_odd_rows(spark):
-    unusable = [(10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None]), (14, [1.0, math.nan]), (15, [-math.inf, 1.0])]
+    unusable = [(10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None])]
+    unusable += [(14, [1.0, math.nan]), (15, [-math.inf, 1.0])]
     rows = [(1, [1.0, 2.0]), (2, [-3.0]), (3, [0.5, 0.0]), (3, [0.5, 0.0]), (None, [9.0, 9.0]), *unusable]
     vectors = corpus.with_clashing_columns(corpus.table(spark, rows, VECTORS))
     assert rows_of(PartitionIndex.build(vectors).search(vectors, 20)) == [

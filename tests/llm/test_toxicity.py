@@ -76,7 +76,8 @@ def test_predictions_equal_the_sum_over_all_pairs():
     machine = FactorizationMachine(-0.5, chance.normal(size=5), chance.normal(size=(5, 3)))
     rows = SparseRows(np.array([0, 3, 3, 5]), np.array([0, 2, 4, 1, 2]), chance.random(5))
     x = rows.dense(np.arange(3), 5)
-    pairs = sum(machine.factors[i] @ machine.factors[j] * x[:, i] * x[:, j] for i, j in itertools.combinations(range(5), 2))
+    strengths = machine.factors @ machine.factors.T
+    pairs = sum(strengths[i, j] * x[:, i] * x[:, j] for i, j in itertools.combinations(range(5), 2))
     assert machine.predict(rows) == pytest.approx(brute_force.sigmoid(-0.5 + x @ machine.weights + pairs))
 
 
@@ -87,10 +88,11 @@ def test_odd_rows(spark, examples):
     model = train_toxicity(corpus.with_clashing_columns(texts.union(odd_texts)), labels.union(odd_labels))
 
     long = chatter(0, n_words=200_000)
-    rows = [(1, None), (2, ""), (3, long), (4, long + " GRUMPKIN!" * 5000), (5, "grumpkins"), (5, "grumpkins"), (None, "hi")]
+    rows = [(1, None), (2, ""), (3, long), (4, long + " GRUMPKIN!" * 5000)]
+    rows += [(5, "grumpkins"), (5, "grumpkins"), (None, "hi")]
     given = corpus.with_clashing_columns(documents(spark, rows))
     scored = rows_of(model.score(given))
-    assert [(doc_id, predicted) for doc_id, _, predicted in scored] == [(1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (5, 1), (None, 0)]
+    assert [row[::2] for row in scored] == [(1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (5, 1), (None, 0)]
     assert scored[0][1] == scored[1][1]
 
     kept = model.drop_toxic(given)

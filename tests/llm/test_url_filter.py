@@ -41,7 +41,8 @@ def test_random_rules_whose_short_hashes_collide(spark, as_if_large):
         return chance.choice(["", "/" + "".join(chance.choices("ab/é", k=chance.randint(0, 6)))])
 
     rules = [(chance.choice([ALLOW, BLOCK]), f"{host(['a', 'b', 'ab'])}.a", path()) for _ in range(400)]
-    urls = [f"http://{host(['a', 'A', 'b', 'ab', ''])}{path()}{chance.choice(['', '?x=/a', '#/b'])}" for _ in range(2000)]
+    endings = chance.choices(["", "?x=/a", "#/b"], k=2000)
+    urls = [f"http://{host(['a', 'A', 'b', 'ab', ''])}{path()}{ending}" for ending in endings]
     found = judge_urls(corpus.table(spark, enumerate(urls), PAGES), rule_table(spark, rules), prefix_bytes=1)
     assert rows_of(found) == in_order((n, *judge_plainly(url, rules)) for n, url in enumerate(urls))
 
