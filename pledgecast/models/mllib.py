@@ -104,9 +104,12 @@ def _feature_stages(spark: SparkSession, features: pa.Table, tokenizer: Tokenize
     ]
     idf = _of_kind(features, TERM)["idf"].fill_null(1.0).to_numpy()
     terms, *categories, _ = VECTOR_COLUMNS
+    numbers = [f"{name}_value" for name in NUMBER_FEATURES]
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
-        RegexTokenizer(inputCol="lower_text", outputCol="tokens", pattern=tokenizer.pattern, gaps=False, toLowercase=False),
+        RegexTokenizer(
+            inputCol="lower_text", outputCol="tokens", pattern=tokenizer.pattern, gaps=False, toLowercase=False
+        ),
         StopWordsRemover(
             inputCol="tokens", outputCol=f"{TERM}_values", stopWords=list(tokenizer.stop_words), caseSensitive=True
         ),
@@ -114,5 +117,5 @@ def _feature_stages(spark: SparkSession, features: pa.Table, tokenizer: Tokenize
         ElementwiseProduct(inputCol="term_counts", outputCol=terms, scalingVec=DenseVector(idf)),
         VectorSizeHint(inputCol=terms, size=len(idf), handleInvalid="optimistic"),
         *map(counter, CATEGORY_FEATURES, categories),
-        VectorAssembler(inputCols=[terms, *(f"{name}_value" for name in NUMBER_FEATURES), *categories], outputCol=FEATURES),
+        VectorAssembler(inputCols=[terms, *numbers, *categories], outputCol=FEATURES),
     ]

@@ -46,8 +46,9 @@ class Model:
         feature = F.col("feature")
         if not self.hash_slots:
             return feature
-        slot = F.concat_ws(":#", F.substring_index(feature, ":", 1), F.pmod(F.xxhash64(feature), F.lit(self.hash_slots)))
-        return F.when(~feature.contains(":"), feature).when(is_usable(self.definition.tokenizer), slot)
+        kind, slot = F.substring_index(feature, ":", 1), F.pmod(F.xxhash64(feature), F.lit(self.hash_slots))
+        hashed = F.concat_ws(":#", kind, slot)
+        return F.when(kind == feature, feature).when(is_usable(self.definition.tokenizer), hashed)
 
     def with_weights(self, entries: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have a `feature` to its `weight` and `scale`."""

@@ -180,10 +180,13 @@ def test_training_from_the_feed_learns_from_the_latest_states(spark, large_dir):
         latest = connection.sql(f"FROM {feeds.LATEST_STATES}").to_arrow_table().to_pylist()
     fitted, test = brute_force.split(latest)
     stop_words = {row["word"].lower() for row in read_records(large_dir, "stop_words")}
-    idf = {name: value for name, value in brute_force.learn_scales(fitted, stop_words).items() if name.startswith("term:")}
+    scales = brute_force.learn_scales(fitted, stop_words)
+    sums = dict.fromkeys((row[KEY] for row in latest), 0.0)
+    for row in latest:
+        for name, amount in brute_force.amounts(row, stop_words).items():
+            sums[row[KEY]] += amount * scales.get(name, 0) if name.startswith("term:") else 0
 
     found = records_of(feeds.train_from_feed(spark, large_dir))
-    sums = {row[KEY]: sum(n * idf.get(name, 0) for name, n in brute_force.amounts(row, stop_words).items()) for row in latest}
     assert len(found) == len(latest) and {row[KEY]: row["term_sum"] for row in found} == pytest.approx(sums)
     judged = [row for row in found if row["split_name"] == "test"]
     assert {(row[KEY], row[LABEL]) for row in judged} == {(row[KEY], row[LABEL]) for row in test}

@@ -25,7 +25,8 @@ def five_scores(spark):
 
 def test_lift(five_scores):
     """Each row is two tenths, the tie stays in the fifth, and two rows in five succeed."""
-    expected = [(1, 0.95, 1, 1, 0.5, 2.5), (3, 0.9, 1, 0, 0.5, 0.0), (5, 0.4, 2, 1, 1.0, 1.25), (9, 0.1, 1, 0, 1.0, 0.0)]
+    expected = [(1, 0.95, 1, 1, 0.5, 2.5), (3, 0.9, 1, 0, 0.5, 0.0)]
+    expected += [(5, 0.4, 2, 1, 1.0, 1.25), (9, 0.1, 1, 0, 1.0, 0.0)]
     assert_same_rows(rows_of(evaluation.lift(five_scores, [])), expected)
 
 
@@ -45,7 +46,7 @@ def test_calibration(five_scores):
 def test_score_drift(spark):
     """With one row added per band, a month has 11, 1 and 8 x 1 of 20, and the model 11, 11 and 8 x 1 of 30."""
     months = [(datetime(2024, 1, 31, 23), 0.05), (datetime(2024, 2, 1), 0.95)] * 10 + [(datetime(2024, 3, 1), 1.5)]
-    log = frame_of(spark, [{"model_name": "m", "scored_at": at, "probability": score} for at, score in months], SCORE_LOG)
+    log = frame_of(spark, [{"model_name": "m", "scored_at": at, "probability": p} for at, p in months], SCORE_LOG)
     index = 11 / 60 * math.log(3 / 2) + 19 / 60 * math.log(22 / 3) + 8 / 60 * math.log(3 / 2)
     expected = [("m", "2024-01", 10, 0.05, index), ("m", "2024-02", 10, 0.95, index)]
     assert_same_rows(rows_of(monitoring.score_drift(log)), expected)

@@ -101,7 +101,8 @@ def test_an_application_leaves_no_files_in_the_shared_folder(tmp_path):
     application = f"""
 from pledgecast.session import build_session
 from pledgecast.sources import scratch
-spark = build_session(settings={{"spark.master": "local", "spark.ui.enabled": "false", "spark.checkpoint.dir": "{tmp_path}"}})
+settings = {{"spark.master": "local", "spark.ui.enabled": "false", "spark.checkpoint.dir": "{tmp_path}"}}
+spark = build_session(settings=settings)
 assert scratch.materialize(scratch.checkpoint(spark.range(3)), "copy").count() == 3
 """
     (tmp_path / "not-ours").write_text("")
