@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.llm.chat import format_conversations
 from pledgecast.llm.content_archive import archive_pages, describe_records, read_archive
 from pledgecast.llm.decontamination import find_contamination
 from pledgecast.llm.mixing import plan_mix
@@ -150,6 +151,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of the assistant's turns that bear the loss."""
+    return format_conversations(load(spark, data_dir, "conversations"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the `URL_RULES` allow each page, and which of them decides. Other pages are allowed."""
     return judge_urls(load(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
