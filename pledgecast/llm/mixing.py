@@ -8,6 +8,9 @@ the first shards alone, however many, are again a Sainte-Laguë apportionment of
 Only then are blocks selected. The seed shuffles each source's documents into a stream, which starts
 over when it runs out, and the quotas take its blocks in turn. So no document is repeated before all of
 its source are used, and the end of the mix cuts at most one document per source.
+
+Documents and bids are ranked in ranges, so a large source is spread over many tasks. Only the weights
+and targets, one row per source, are worked out in a single one.
 """
 
 from __future__ import annotations

@@ -149,9 +149,10 @@ def _usable(embeddings: DataFrame, seed: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, n_rows: int) -> pa.Table:
-    """The `n_rows` vectors with the smallest keys. Only about twice as many leave their tasks."""
-    share = min(1, (2 * n_rows + 100) / max(1, vectors.count()))
-    return vectors.where(F.col("key") <= int(share * (2**64 - 1)) - 2**63).orderBy("key").limit(n_rows).toArrow()
+    """The `n_rows` distinct vectors with the smallest keys. Only about twice as many leave their tasks."""
+    share = min(1, (2 * n_rows + 100) / max(1, vectors.agg(F.approx_count_distinct("key")).first()[0]))
+    lowest = vectors.where(F.col("key") <= min(int(share * 2**64), 2**64 - 1) - 2**63)
+    return lowest.dropDuplicates(["key"]).orderBy("key").limit(n_rows).toArrow()
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:

@@ -81,7 +81,7 @@ def test_odd_rows(spark):
     ]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0])]])
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0])] * 5000])
 def test_without_candidates_there_are_no_rows(spark, rows):
     vectors = corpus.table(spark, rows, VECTORS)
-    assert PartitionIndex.build(vectors).search(vectors, 3).count() == 0
+    assert PartitionIndex.build(vectors, IndexSettings(sample_rows=10)).search(vectors, 3).count() == 0
