@@ -31,6 +31,9 @@ from pledgecast.sources.scratch import materialize, materialize_result
 
 # Aggregate: the row with the smallest id, missing ids last.
 _FIRST_ROW = "min(struct(doc_id IS NULL, doc_id, row_key)) AS first"
+# Aggregate: whether the rows are from several components.
+_SPANS = "min(component) < max(component) AS spans"
+_BITMAP_WORDS = 8
 
 
 def find_near_duplicates(documents: DataFrame, banding: TensoredBanding = TensoredBanding()) -> DataFrame:
@@ -194,28 +197,43 @@ def _pairs_across(sets: DataFrame, min_percent: int) -> DataFrame:
     rare to common, a pair's overlap is at most what `remains` of either set at their first common
     shingle. So only a set's rarest shingles are joined on, and a passage that many otherwise
     different documents share yields no pairs.
-    """
-    uses = sets.selectExpr("node", "component", "weight", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    tally = uses.groupBy("shingle").agg(
-        F.count("*").alias("n_uses"),
-        F.max_by("component", "weight").alias("main_component"),
-        F.expr("min(component) < max(component) AS spans"),
-    )
-    spanning = Lookup.computed(tally.where("spans").drop("spans"), "shingle")
-    remains = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_uses"), "shingle")).cast("long")
-    prefixes = spanning.join(uses).select(
-        "shingle", "node", "component", "size", F.expr("component = main_component AS in_main"), remains.alias("remains")
-    )
-    prefixes = materialize(prefixes.where(f"100 * remains >= {min_percent} * size"), "prefixes")
 
+    Near misses, of which a family of edited copies has many, are turned away inside the join: each set
+    carries a parity bitmap, and two sets differ in at least as many shingles as their bitmaps do in bits.
+    """
+    prefixes = materialize(_prefixes(sets, min_percent), "prefixes")
     # Members of a shingle's largest component look only at the others, so they never meet each other.
     smaller = prefixes.where(f"{100 + min_percent} * remains >= {2 * min_percent} * size")
     larger = prefixes.withColumn("in_main", F.expr("explode(if(in_main, array(false), array(false, true)))"))
+    differences = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS))
+    most_overlap = f"least(a.remains, b.remains, (a.n_spanning + b.n_spanning - ({differences})) DIV 2)"
     return (
         smaller.alias("a")
         .join(larger.alias("b").hint("merge"), ["shingle", "in_main"])
-        .where("a.component != b.component AND (a.size, a.node) < (b.size, b.node)")
-        .where(f"{100 + min_percent} * least(a.remains, b.remains) >= {min_percent} * (a.size + b.size)")
+        .where("a.component != b.component AND (a.size < b.size OR a.size = b.size AND a.node < b.node)")
+        .where(f"{100 + min_percent} * {most_overlap} >= {min_percent} * (a.size + b.size)")
         .selectExpr("a.node AS one", "b.node AS other")
         .distinct()
     )
+
+
+def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """One row per set and shingle that could be the first which it has in common with a similar set."""
+    size, shingle = F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+    uses = sets.select("node", "component", "weight", size, shingle)
+    tally = uses.groupBy("shingle").agg(
+        F.count("*").alias("n_uses"), F.max_by("component", "weight").alias("main_component"), F.expr(_SPANS)
+    )
+    spanning = Lookup.computed(tally.where("spans").drop("spans"), "shingle").join(uses)
+
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_uses"), "shingle")
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
+    parities = (F.bit_xor(F.when(word == place, bit).otherwise(0)).over(whole) for place in range(_BITMAP_WORDS))
+    return spanning.select(
+        *("shingle", "node", "component", "size"),
+        F.expr("component = main_component AS in_main"),
+        F.row_number().over(commonest_first).cast("long").alias("remains"),
+        F.count("*").over(whole).alias("n_spanning"),
+        F.array(*parities).alias("bitmap"),
+    ).where(f"100 * remains >= {min_percent} * size")
