@@ -25,8 +25,7 @@ from pledgecast.llm.batches import Batches, list_array, map_batches, rows_array,
 from pledgecast.llm.components import connected_components
 from pledgecast.llm.minhash import TensoredBanding
 from pledgecast.llm.rows import apply_decisions, row_key
-from pledgecast.operators.joins import Lookup
-from pledgecast.operators.ordering import top_per_group
+from pledgecast.operators.joins import Lookup, salted_join
 from pledgecast.sources.scratch import materialize, materialize_result
 
 # Aggregate: the row with the smallest id, missing ids last.
@@ -91,8 +90,8 @@ def _label_rows(documents: DataFrame, banding: TensoredBanding) -> DataFrame:
 def _link_nodes(nodes: DataFrame, texts: DataFrame, banding: TensoredBanding) -> Lookup:
     """The `component` of every `node` that has a link."""
     buckets = materialize(_buckets(nodes, banding), "buckets")
-    candidates = Lookup.computed(buckets.select("node").distinct(), "node").join(nodes.select("node", "row_key"))
-    sets = materialize(_full_sets(Lookup.computed(candidates, "row_key").join(texts), banding), "shingles")
+    candidates = nodes.select("node", "row_key", "n_rows").join(buckets.select("node").distinct(), "node", "left_semi")
+    sets = _full_sets(Lookup.computed(candidates, "row_key").join(texts), banding)
 
     first_links = _confirmed(_likeliest_pairs(buckets, banding.first_partners), sets, banding.min_percent)
     components = Lookup.computed(connected_components(first_links), "node")
@@ -139,51 +138,58 @@ def _buckets(nodes: DataFrame, banding: TensoredBanding) -> DataFrame:
         F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
     )
     # Each row grows to hundreds, so a few megabytes of them are already work for every core.
-    spread = materialize(sides, "shared-halves").repartition(_shuffle_partitions(nodes))
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = materialize(sides, "shared-halves").repartition(tasks)
     members = spread.select("node", "rights", F.explode("lefts").alias("left"))
     members = members.select("node", "left", F.explode("rights").alias("right"))
     members = members.select(F.xxhash64("left", "right").alias("bucket"), "node")
     heads = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    return Lookup.stored(materialize(heads, "pivots"), "bucket").join(members)
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_join(members, materialize(heads, "pivots"), "bucket")
 
 
 def _full_sets(candidates: DataFrame, banding: TensoredBanding) -> DataFrame:
+    """The stored `shingles` of each `node`, once even if its first row is repeated."""
+
     def shingle(batches: Batches) -> Batches:
         for batch in sliced(batches):
             shingles, offsets = banding.shingle_sets(batch["text"])
-            yield pa.record_batch({"node": batch["node"], "shingles": list_array(shingles.view(np.int64), offsets)})
+            yield batch.drop_columns("text").append_column("shingles", list_array(shingles.view(np.int64), offsets))
 
-    sets = map_batches(candidates.select("node", "text"), shingle, "node long, shingles array<long>")
-    return sets.dropDuplicates(["node"])
+    texts = candidates.select("node", "n_rows", "text")
+    sets = materialize(map_batches(texts, shingle, "node long, n_rows long, shingles array<long>"), "shingles")
+    copied = materialize(sets.where("n_rows > 1").dropDuplicates(["node"]), "copied-shingles")
+    return sets.where("n_rows = 1").union(copied).drop("n_rows")
 
 
 def _likeliest_pairs(buckets: DataFrame, partners: int) -> DataFrame:
-    """Each node with the pivots that it meets most often, a small bucket counting for more than a large one."""
-    meetings = buckets.where("node != pivot").groupBy("node", "pivot").agg(F.expr("sum(1 / size) AS evidence"))
-    return top_per_group(meetings, ["node"], [F.desc("evidence"), "pivot"], partners).select("node", "pivot")
+    """Each node with the pivots that it meets most often, and with those that it is alone with in a bucket."""
+    meetings = buckets.where("node != pivot").groupBy("node", "pivot")
+    meetings = meetings.agg(F.count("*").alias("n_tables"), F.expr("any(size = 2) AS alone"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_tables"), "pivot"))
+    return meetings.withColumn("place", place).where(f"alone OR place <= {partners}").select("node", "pivot")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of nodes whose full sets are similar enough. Adaptive execution splits a popular node's pairs."""
-    compared = (
-        pairs.toDF("one", "other")
-        .join(sets.toDF("one", "ones").hint("merge"), "one")
-        .join(sets.toDF("other", "others").hint("merge"), "other")
-    )
+    pairs = Lookup.computed(pairs.toDF("one", "other"), "one")
+    wanted = Lookup.stored(pairs.table.select("other"), "other")
+    others = sets.toDF("other", "others")
+    if wanted.is_broadcast:
+        others = wanted.join(others, "left_semi")
+    compared = pairs.join(sets.toDF("one", "ones")).join(others.hint("merge"), "other")
     common = F.size(F.array_intersect("ones", "others")).cast("long")
     both = F.size("ones").cast("long") + F.size("others")
     return compared.where((100 + min_percent) * common >= min_percent * both).select("one", "other")
 
 
 def _unsettled_nodes(buckets: DataFrame, components: Lookup) -> Lookup:
-    """`node, component, weight` for buckets that span components; `weight` counts the component's such nodes."""
-    members = components.join(buckets.select("node", "bucket"), "left")
+    """`node, component, weight` for buckets that span components; `weight` counts the component's such nodes.
+
+    The two members of a smallest bucket have been compared, which settles it either way.
+    """
+    members = components.join(buckets.where("size > 2").select("node", "bucket"), "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
-    spanning = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS spans")).where("spans")
+    spanning = members.groupBy("bucket").agg(F.expr(_SPANS)).where("spans")
     nodes = Lookup.computed(spanning.select("bucket"), "bucket").join(members, "left_semi")
     nodes = materialize(nodes.select("node", "component").distinct(), "unsettled")
     weights = Lookup.computed(nodes.groupBy("component").agg(F.count("*").alias("weight")), "component")
@@ -224,7 +230,7 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     tally = uses.groupBy("shingle").agg(
         F.count("*").alias("n_uses"), F.max_by("component", "weight").alias("main_component"), F.expr(_SPANS)
     )
-    spanning = Lookup.computed(tally.where("spans").drop("spans"), "shingle").join(uses)
+    spanning = salted_join(uses.drop("weight"), materialize(tally.where("spans").drop("spans"), "tally"), "shingle")
 
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n_uses"), "shingle")
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
