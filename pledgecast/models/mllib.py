@@ -17,6 +17,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorSizeHint,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,11 @@ def vectorise(
     """
     slots = fit_feature_space(training, definition.tokenizer, definition.vocabulary_size, definition.min_df).table
     stages = _feature_stages(rows.sparkSession, _collect(slots, definition).sort_by("slot"), definition.tokenizer)
+    made, no_slots = PipelineModel(stages).transform(rows), array_to_vector(F.array().cast("array<double>"))
+    vectors = {name: F.col(name) if name in made.columns else no_slots for name in VECTOR_COLUMNS}
     # MLlib's description of every slot would otherwise be repeated in every task and file footer.
-    vectors = (F.col(name).alias(name, metadata={}) for name in VECTOR_COLUMNS)
-    return PipelineModel(stages).transform(rows).select(*keep, *vectors), slots
+    bare = (vector.alias(name, metadata={"comment": "see the table of slots"}) for name, vector in vectors.items())
+    return made.select(*keep, *bare), slots
 
 
 def to_pipeline(model: Model) -> PipelineModel:
@@ -91,7 +94,10 @@ def _of_kind(features: pa.Table, kind: str) -> pa.Table:
 
 
 def _feature_stages(spark: SparkSession, features: pa.Table, tokenizer: Tokenizer) -> list[Transformer]:
-    """The stages that make the `VECTOR_COLUMNS`, with terms and categories in the order of `features`."""
+    """The stages that make the `VECTOR_COLUMNS`, with terms and categories in the order of `features`.
+
+    MLlib's stages refuse vectors without any slot, so a kind that has no features gets no column.
+    """
 
     def counter(kind: str, output: str) -> Transformer:
         values = pc.utf8_slice_codeunits(_of_kind(features, kind)["feature"], len(kind) + 1).to_pylist()
@@ -102,20 +108,22 @@ def _feature_stages(spark: SparkSession, features: pa.Table, tokenizer: Tokenize
         *(f"coalesce({name}, {MISSING_NUMBER}) AS {name}_value" for name in NUMBER_FEATURES),
         *(f"array(coalesce({name}, '{MISSING_CATEGORY}')) AS {name}_values" for name in CATEGORY_FEATURES),
     ]
-    idf = _of_kind(features, TERM)["idf"].fill_null(1.0).to_numpy()
+    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")]
+    assembled = [f"{name}_value" for name in NUMBER_FEATURES]
     terms, *categories, _ = VECTOR_COLUMNS
-    numbers = [f"{name}_value" for name in NUMBER_FEATURES]
-    return [
-        SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
-        RegexTokenizer(
-            inputCol="lower_text", outputCol="tokens", pattern=tokenizer.pattern, gaps=False, toLowercase=False
-        ),
-        StopWordsRemover(
-            inputCol="tokens", outputCol=f"{TERM}_values", stopWords=list(tokenizer.stop_words), caseSensitive=True
-        ),
-        counter(TERM, "term_counts"),
-        ElementwiseProduct(inputCol="term_counts", outputCol=terms, scalingVec=DenseVector(idf)),
-        VectorSizeHint(inputCol=terms, size=len(idf), handleInvalid="optimistic"),
-        *map(counter, CATEGORY_FEATURES, categories),
-        VectorAssembler(inputCols=[terms, *numbers, *categories], outputCol=FEATURES),
-    ]
+    if len(idf := _of_kind(features, TERM)["idf"].fill_null(1.0).to_numpy()):
+        splitter = RegexTokenizer(pattern=tokenizer.pattern, gaps=False, toLowercase=False)
+        remover = StopWordsRemover(stopWords=list(tokenizer.stop_words), caseSensitive=True)
+        stages += [
+            splitter.setInputCol("lower_text").setOutputCol("tokens"),
+            remover.setInputCol("tokens").setOutputCol(f"{TERM}_values"),
+            counter(TERM, "term_counts"),
+            ElementwiseProduct(inputCol="term_counts", outputCol=terms, scalingVec=DenseVector(idf)),
+            VectorSizeHint(inputCol=terms, size=len(idf), handleInvalid="optimistic"),
+        ]
+        assembled.insert(0, terms)
+    for kind, output in zip(CATEGORY_FEATURES, categories):
+        if _of_kind(features, kind).num_rows:
+            stages.append(counter(kind, output))
+            assembled.append(output)
+    return [*stages, VectorAssembler(inputCols=assembled, outputCol=FEATURES)]

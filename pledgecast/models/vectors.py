@@ -7,6 +7,7 @@ of categories. Turning rows into vectors needs no shuffle.
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -179,4 +180,5 @@ def count_vectorizer(spark: SparkSession, vocabulary: Sequence[str]) -> CountVec
     splitter = spark._jvm.java.util.regex.Pattern.compile(rf"\x{{{separator:x}}}")
     # A lone separator, with empty parts dropped, gives the empty array.
     in_jvm = splitter.split(chr(separator).join(vocabulary), -1) if vocabulary else splitter.split(chr(separator), 0)
-    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(in_jvm))
+    name = f"counter_{uuid.uuid4().hex[:12]}"
+    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(name, in_jvm))
