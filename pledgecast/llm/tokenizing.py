@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import batched, chain, pairwise
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pledgecast.llm.batches import binary_array, bytes_and_offsets, offsets_of
@@ -33,6 +34,11 @@ def _piece_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _to_list(values: pa.Array) -> list:
+    """Like `to_pylist`, without its Arrow scalar per value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _works_piece_by_piece(definition: dict) -> bool:
     """Whether a tokenizer is a plain byte-level BPE, whose tokens spell the text and never span a cut."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
@@ -92,29 +98,32 @@ class TextEncoder:
         is_start[text_offsets] = True
         piece_offsets = np.flatnonzero(is_start)
         pieces = binary_array(data, piece_offsets).dictionary_encode()
-        id_bytes, offsets = bytes_and_offsets(self._ids_of(pieces.dictionary.to_pylist()).take(pieces.indices))
+        id_bytes, offsets = bytes_and_offsets(self._ids_of(pieces.dictionary).take(pieces.indices))
         ids = id_bytes.view(self.id_type)
         return ids, offsets[np.searchsorted(piece_offsets, text_offsets)] // ids.itemsize
 
-    def _ids_of(self, pieces: list[bytes]) -> pa.Array:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, as binaries."""
         if self._memo_bytes > self._memo_limit:
             self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new = [pieces[place] for place in missing]
-        encodings = (
-            self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for words in batched(map(bytes.decode, new), _PIECES_PER_CALL)
-        )
+        keys = _to_list(pieces)
+        known = pa.array(list(map(self._memo.get, keys)), pa.binary())
+        is_new = known.is_null()
+        new = pieces.filter(is_new)
+        learned = self._tokenise(new)
+        self._memo.update(zip(compress(keys, _to_list(is_new)), _to_list(learned)))
+        self._memo_bytes += new.nbytes + learned.nbytes + len(new) * _BYTES_PER_MEMO_ENTRY
+        return pc.replace_with_mask(known, is_new, learned)
+
+    def _tokenise(self, pieces: pa.Array) -> pa.Array:
+        """Give the tokenizer runs of pieces that it will itself cut apart, and divide the ids by their bytes."""
+        data, offsets = bytes_and_offsets(pieces)
+        begins_run = ~_piece_starts(data)[offsets]
+        begins_run[::_PIECES_PER_CALL] = True
+        runs = _to_list(binary_array(data, offsets[begins_run]).cast(pa.string()))
+        encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
         ids = np.fromiter(chain.from_iterable(encodings), self.id_type)
-        piece_offsets = offsets_of(np.fromiter(map(len, new), np.int64))
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets) * ids.itemsize
-        id_bytes = ids.tobytes()
-        for place, piece, (start, stop) in zip(missing, new, pairwise(bounds.tolist())):
-            found[place] = self._memo[piece] = id_bytes[start:stop]
-        self._memo_bytes += piece_offsets[-1] + len(id_bytes) + len(new) * _BYTES_PER_MEMO_ENTRY
-        return pa.array(found, pa.large_binary())
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 @lru_cache(maxsize=1)
