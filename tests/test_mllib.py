@@ -46,7 +46,8 @@ def test_the_exported_model_ranks_test_campaigns_well(spark, medium_dir):
 def test_an_export_takes_the_place_of_an_earlier_one_and_of_nothing_else(spark, odd_dir, tmp_path):
     model = models.saved_model(spark, odd_dir)
     for threshold in (0.3, 1.0):
-        mllib.export_model(replace(model, definition=replace(model.definition, threshold=threshold)), tmp_path / "export")
+        definition = replace(model.definition, threshold=threshold)
+        mllib.export_model(replace(model, definition=definition), tmp_path / "export")
     scored = PipelineModel.load(str(tmp_path / "export")).transform(load(spark, odd_dir, "prepared_campaigns"))
     assert scored.where("prediction = 1").count() == 0 and list(tmp_path.glob("_replaced/*/export/stages"))
 
