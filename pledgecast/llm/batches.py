@@ -21,13 +21,22 @@ from pledgecast.sources.scratch import scratch_path
 
 # The arrays made from this much text stay within a core's cache.
 SLICE_BYTES = 256 * 1024
+# A task keeps several copies of an Arrow batch outside the JVM's heap, where executors have little room.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 1024 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small unless the session has chosen a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application, by way of the shared folder."""
     if spark.sparkContext in _supplied:
         return
@@ -44,7 +53,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 

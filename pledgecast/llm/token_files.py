@@ -34,7 +34,7 @@ from pledgecast.sources.scratch import materialize, short_lived_results
 from pledgecast.sources.tables import small_table, write_parquet
 
 # The more text is cut into words at once, the more of them repeat; the more blocks, the fewer steps each.
-_LARGE_SLICE_BYTES = 2 * 1024 * 1024
+_LARGE_SLICE_BYTES = 4 * 1024 * 1024
 _SAMPLES_PER_SHARD = 32
 _NO_ID = np.iinfo(np.int64).min
 
@@ -137,7 +137,7 @@ def _tokenise(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
 def _count_ids(tokenised: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         uses = np.zeros(n_ids, np.int64)
-        for batch in arrow.sliced(batches, "ids", _LARGE_SLICE_BYTES):
+        for batch in arrow.sliced(batches, "ids"):
             uses += np.bincount(arrow.bytes_and_offsets(batch["ids"])[0].view(id_type), minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(uses), "uses": uses[uses > 0]})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 
 from pledgecast.llm.batches import binary_array, bytes_and_offsets, offsets_of
 
-MEMO_BYTES = 192 * 1024 * 1024
-_BYTES_PER_MEMO_ENTRY = 130
+# Room for over a million words.
+MEMO_BYTES = 32 * 1024 * 1024
+_MEMO = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
 _PIECES_PER_CALL = 64
 
 
@@ -34,11 +35,6 @@ def _piece_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _to_list(values: pa.Array) -> list:
-    """Like `to_pylist`, without its Arrow scalar per value."""
-    return values.to_numpy(zero_copy_only=False).tolist()
-
-
 def _works_piece_by_piece(definition: dict) -> bool:
     """Whether a tokenizer is a plain byte-level BPE, whose tokens spell the text and never span a cut."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
@@ -74,8 +70,7 @@ class TextEncoder:
         # A byte-level token has one character per byte of text.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes, self._memo_limit = 0, memo_bytes
+        self._memo, self._memo_bytes = _MEMO.empty_table(), memo_bytes
 
     @property
     def n_ids(self) -> int:
@@ -104,23 +99,23 @@ class TextEncoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, as binaries."""
-        if self._memo_bytes > self._memo_limit:
-            self._memo, self._memo_bytes = {}, 0
-        keys = _to_list(pieces)
-        known = pa.array(list(map(self._memo.get, keys)), pa.binary())
-        is_new = known.is_null()
-        new = pieces.filter(is_new)
+        if self._memo.nbytes > self._memo_bytes:
+            self._memo = _MEMO.empty_table()
+        # Looking the memo up among the pieces, and not the other way round, needs only a small hash table.
+        places = pc.index_in(self._memo["piece"], value_set=pieces)
+        known, known_places = self._memo["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(pieces)), known_places)
+        new = pieces.take(new_places)
         learned = self._tokenise(new)
-        self._memo.update(zip(compress(keys, _to_list(is_new)), _to_list(learned)))
-        self._memo_bytes += new.nbytes + learned.nbytes + len(new) * _BYTES_PER_MEMO_ENTRY
-        return pc.replace_with_mask(known, is_new, learned)
+        self._memo = pa.concat_tables([self._memo, pa.table([new, learned], schema=_MEMO)])
+        return pa.concat_arrays([*known.chunks, learned]).take(np.argsort(np.append(known_places, new_places)))
 
     def _tokenise(self, pieces: pa.Array) -> pa.Array:
         """Give the tokenizer runs of pieces that it will itself cut apart, and divide the ids by their bytes."""
         data, offsets = bytes_and_offsets(pieces)
         begins_run = ~_piece_starts(data)[offsets]
         begins_run[::_PIECES_PER_CALL] = True
-        runs = _to_list(binary_array(data, offsets[begins_run]).cast(pa.string()))
+        runs = binary_array(data, offsets[begins_run]).cast(pa.string()).to_pylist()
         encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
         ids = np.fromiter(chain.from_iterable(encodings), self.id_type)
         return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))

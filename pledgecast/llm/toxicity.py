@@ -74,7 +74,7 @@ class ToxicityModel:
         def predict(texts: pa.Array) -> pa.Array:
             return pa.array(self.predict(texts))
 
-        arrow.ship_library(documents.sparkSession)
+        arrow.prepare_workers(documents.sparkSession)
         return F.arrow_udf(predict, "double")(arrow.whole_text())
 
 
