@@ -10,8 +10,9 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +71,11 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """`text` without any control string."""
-        quoted = (rf"\Q{control[0]}\E(?=\Q{control[1:]}\E)" for control in (*self.markers, *self.reserved))
-        return F.regexp_replace(text, "|".join([r"\\", *quoted]), r"$0\\")
+        controls = ("\\", *self.markers, *self.reserved)
+        quoted = "|".join(rf"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
+        # Most texts lack even the first characters, which is far quicker to find out than a match.
+        is_suspect = reduce(or_, map(text.contains, sorted({control[0] for control in controls})))
+        return F.when(is_suspect, F.regexp_replace(text, quoted, r"$0\\")).otherwise(text)
 
     @staticmethod
     def unescape(text: str) -> str:
@@ -97,19 +101,20 @@ def format_conversations(
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are repeated turns. Rows without `conv_id` form one conversation. No rows give no rows.
     """
-    escaped = turns.select(
+    plain = turns.select(
         F.col("conv_id").cast("long"),
         F.concat_ws("", F.col("conv_id").cast("string")).alias("conversation"),
         "turn",
-        *(template.escape(arrow.whole_text(name)).alias(name) for name in ("role", "text")),
+        *map(arrow.whole_text, ("role", "text")),
     )
-    sized = escaped.withColumn("size", F.octet_length("role") + F.octet_length("text") + len("".join(template.markers)))
+    sized = plain.withColumn("size", F.octet_length("role") + F.octet_length("text") + len("".join(template.markers)))
     order = [F.asc_nulls_last("turn"), "role", "text"]
 
     def assemble(parts: DataFrame, complete: bool) -> DataFrame:
         ordered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
+        escaped = (template.escape(F.col(name)).alias(name) for name in ("role", "text"))
         formatted = arrow.map_batches(
-            ordered.select("conv_id", "part", "role", "text"),
+            ordered.select("conv_id", "part", *escaped),
             lambda batches: (_assemble(batch, template) for batch in _whole_parts(batches)),
             _FORMATTED,
         )
@@ -117,7 +122,7 @@ def format_conversations(
 
     totals = sized.groupBy("conversation").agg(F.sum("size").alias("size"))
     long = Lookup.computed(totals.where(F.col("size") > part_bytes).select("conversation"), "conversation")
-    formatted = assemble(long.join(escaped, "left_anti").withColumn("part", F.lit(0).cast("long")), complete=True)
+    formatted = assemble(long.join(plain, "left_anti").withColumn("part", F.lit(0).cast("long")), complete=True)
     if long.is_empty:
         return formatted
     placed = running_totals(long.join(sized, "left_semi"), ["conversation"], order, ["size"])
