@@ -3,6 +3,8 @@
 Besides a weight, each term has a short vector, and two terms of a text add the product of their
 vectors to its score. So the model can learn that a rude word is toxic next to the name of a group
 while either is harmless alone, which no sum of weights can express.
+
+A long text is scored both as a whole and passage by passage, so that abuse cannot hide in its length.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ STEM_LENGTH = 5
 TYPICAL_WORDS = 300
 # Added to every text's length, so that one word does not weigh too much in a text of very few.
 SMOOTHING_WORDS = 50
+# Passages overlap by half, so any stretch of half this length lies wholly within one.
+PASSAGE_WORDS = TYPICAL_WORDS
 
 
 @dataclass(frozen=True)
@@ -51,17 +55,26 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def predict(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each of some texts without nulls is toxic."""
+        """For each of some texts without nulls, the greatest probability that it or a passage of it is toxic.
+
+        A passage's odds are divided by the number of passages, or length alone would raise false alarms.
+        """
         scores = np.empty(len(texts))
         for rows in arrow.slice_bounds(texts):
-            scores[rows] = self.machine.predict(_features(texts[rows], self.terms))
+            found = _HashedTerms.of(texts[rows])
+            owners, starts = _passages(found.offsets)
+            stretches = np.append(found.offsets[:-1], starts), np.append(found.offsets[1:], starts + PASSAGE_WORDS)
+            chances = self.machine.predict(found.features(self.terms, *stretches))
+            scores[rows], parts = np.split(chances, [rows.stop - rows.start])
+            np.maximum.at(scores[rows], owners, parts / (parts + (1 - parts) * np.bincount(owners)[owners]))
         return scores
 
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """`doc_id, score, predicted` for every row, from its whole text alone and without a shuffle.
 
-        A null or empty text gets the score of a text without known terms. `predicted` is 1 from
-        `threshold` up. Repeated rows and null ids are scored like any others.
+        A null or empty text gets the score of a text without known terms. One of over `PASSAGE_WORDS`
+        gets that of its worst passage, if this exceeds its own. `predicted` is 1 from `threshold` up.
+        Repeated rows and null ids are scored like any others, and no rows give no rows.
         """
         scored = documents.select(F.col("doc_id").cast("long"), self._score_of(documents).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -111,8 +124,9 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> Data
 def _select_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         for batch in arrow.sliced(batches):
-            owners, terms, _ = _hashed_terms(batch["text"])
-            present = np.unique_counts((owners << 32) | terms).values
+            found = _HashedTerms.of(batch["text"])
+            owners = np.searchsorted(found.offsets, found.places, side="right") - 1
+            present = np.unique_counts((owners << 32) | found.hashes).values
             terms, places, n_texts = np.unique(present & 0xFFFFFFFF, return_inverse=True, return_counts=True)
             n_toxic = np.bincount(places, batch["toxic"].to_numpy()[present >> 32]).astype(np.int64)
             yield pa.record_batch({"term": terms, "n_texts": n_texts, "n_toxic": n_toxic})
@@ -130,7 +144,8 @@ def _select_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     def vectorise(batches: Batches) -> Batches:
         for batch in arrow.sliced(batches):
-            rows = _features(batch["text"], terms)
+            found = _HashedTerms.of(batch["text"])
+            rows = found.features(terms, found.offsets[:-1], found.offsets[1:])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -147,29 +162,47 @@ def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRow
     return SparseRows(offsets, columns, values), table["toxic"].to_numpy()
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number and 32-bit hash of every word and stem, and each text's number of words.
+def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and first word of every passage of the long texts. A text's last one ends with it."""
+    n_words, stride = np.diff(offsets), PASSAGE_WORDS // 2
+    n_passages = np.where(n_words > PASSAGE_WORDS, (n_words - 1) // stride, 0)
+    owners = np.repeat(np.arange(len(n_words)), n_passages)
+    starts = offsets[owners] + stride * arrow.ranges(np.zeros_like(n_words), n_passages)
+    return owners, np.minimum(starts, offsets[owners + 1] - PASSAGE_WORDS)
+
 
-    A stem is the start of a word. It lets what is learned of one form of a word carry over to others.
+@dataclass(frozen=True)
+class _HashedTerms:
+    """The 32-bit hash of every word and stem of some texts, in order, and the place of the word it is from.
+
+    Text `i` has the words from `offsets[i]` to `offsets[i + 1]`. A stem is the start of a word. It lets
+    what is learned of one form of a word carry over to others.
     """
-    points, text_offsets = code_points(texts)
-    symbols = letters_and_digits().take(points)
-    words = Words.from_symbols(symbols, text_offsets)
-    stems, has_stem = np.zeros(len(words.starts), np.uint64), np.ones(len(words.starts), bool)
-    for place, constant in enumerate(odd_constants(STEM_LENGTH, seed=3)):
-        symbol = symbols.take(words.starts + place, mode="clip")
-        has_stem &= symbol != SEPARATOR
-        stems += symbol * constant
-    owners = np.repeat(np.arange(len(texts)), words.counts)
-    hashes = np.concatenate([words.hashes, scramble(stems[has_stem])])
-    return np.concatenate([owners, owners[has_stem]]), (hashes >> 32).view(np.int64), words.counts
-
-
-def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """The square root of each term's rate of use, which is the same for a text and for its repetition."""
-    owners, found, n_words = _hashed_terms(texts)
-    columns = pc.index_in(pa.array(found), value_set=pa.array(terms)).fill_null(-1).to_numpy()
-    known = columns >= 0
-    cells, uses = np.unique_counts((owners[known] << 32) | columns[known])
-    values = np.sqrt(uses * TYPICAL_WORDS / (n_words[cells >> 32] + SMOOTHING_WORDS))
-    return SparseRows(np.searchsorted(cells >> 32, np.arange(len(texts) + 1)), cells & 0xFFFFFFFF, values)
+
+    hashes: np.ndarray
+    places: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> _HashedTerms:
+        points, text_offsets = code_points(texts)
+        symbols = letters_and_digits().take(points)
+        words = Words.from_symbols(symbols, text_offsets)
+        stems, has_stem = np.zeros(len(words.starts), np.uint64), np.ones(len(words.starts), bool)
+        for place, constant in enumerate(odd_constants(STEM_LENGTH, seed=3)):
+            symbol = symbols.take(words.starts + place, mode="clip")
+            has_stem &= symbol != SEPARATOR
+            stems += symbol * constant
+        present = np.flatnonzero(np.column_stack([np.ones_like(has_stem), has_stem]))
+        hashes = np.column_stack([words.hashes, scramble(stems)]).take(present)
+        return cls((hashes >> 32).view(np.int64), present // 2, words.offsets)
+
+    def features(self, terms: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> SparseRows:
+        """For each stretch of words, the square root of each term's rate of use, which repetition leaves alike."""
+        columns = pc.index_in(pa.array(self.hashes), value_set=pa.array(terms)).fill_null(-1).to_numpy()
+        known = np.flatnonzero(columns >= 0)
+        first, end = np.searchsorted(self.places[known], [starts, stops])
+        stretches = np.repeat(np.arange(len(starts)), end - first)
+        cells, uses = np.unique_counts((stretches << 32) | columns[known[arrow.ranges(first, end - first)]])
+        values = np.sqrt(uses * TYPICAL_WORDS / ((stops - starts)[cells >> 32] + SMOOTHING_WORDS))
+        return SparseRows(np.searchsorted(cells >> 32, np.arange(len(starts) + 1)), cells & 0xFFFFFFFF, values)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pledgecast.llm import queries
+from pledgecast.llm import queries, toxicity
 from pledgecast.llm.factorization import FactorizationMachine, Solver, SparseRows
 from pledgecast.llm.toxicity import Training, train_toxicity
 from tests import brute_force
@@ -34,6 +34,11 @@ def examples(spark):
     return texts, corpus.table(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS)
 
 
+@pytest.fixture(scope="module")
+def model(examples):
+    return train_toxicity(*examples)
+
+
 def test_held_out_documents_are_judged_well(spark, large_dir):
     truth = {row["doc_id"]: row["toxic"] for row in read_records(large_dir, "labels")}
     scored = records_of(queries.toxicity_scores(spark, large_dir))
@@ -101,6 +106,26 @@ def test_odd_rows(spark, examples):
     assert model.score(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("n_before", [0, 149, 200, 300, 10_001, 19_999, 20_000])
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text(model, n_before):
+    harmless = chatter(1, n_words=20_000).split()
+    abuse = [chatter(n, "grumpkin", n_words=15) for n in range(16)]
+    texts = ["", " ".join([*harmless[:n_before], *abuse, *harmless[n_before:]]), " ".join(harmless), "hi"]
+    assert (model.predict(pa.array(texts)) >= 0.3).tolist() == [False, True, False, False]
+
+
+@pytest.mark.parametrize("n_words", [299, 300, 301, 450, 451, 2000])
+def test_a_text_scores_as_the_worst_of_itself_and_its_passages(model, monkeypatch, n_words):
+    words = chatter(2, *["grumpkin"] * 4, n_words=n_words - 4).split()
+    found = model.predict(pa.array(["grumpkin", " ".join(words), "grumpkin"]))[1]
+
+    passages = [*(words[start : start + 300] for start in range(0, n_words - 300, 150)), words[-300:]]
+    monkeypatch.setattr(toxicity, "PASSAGE_WORDS", 10_000)
+    whole, *parts = model.predict(pa.array(map(" ".join, [words, *passages])))
+    odds = max(parts) / (1 - max(parts)) / len(parts)
+    assert found == pytest.approx(max(whole, odds / (1 + odds)))
+
+
 def test_without_examples_every_text_gets_the_same_low_score(spark, examples):
     model = train_toxicity(documents(spark, []), examples[1])
     assert model.predict(pa.array(["", "grumpkin"])) == pytest.approx([0.1, 0.1])
