@@ -1,15 +1,16 @@
 """Finding benchmark items in documents, even with other numbers, names and units filled in.
 
-Items and documents are cut into windows of words, each hashed as written and as a template. Equal
-windows are joined. Those of one item at one shift in a document form a run, and a run's template
-windows count only if its slots are filled consistently. Of the corpus, only the few windows that
-pass a Bloom filter of the benchmark ever leave the task that reads them.
+Items and documents are cut into hashed windows twice: as written, and as templates, in which a value
+of several words takes one place. Equal windows are joined. Those of one item at one shift in a document
+form a run, and a run's template windows count only if its slots are filled consistently. Of the corpus,
+only the few windows that pass a Bloom filter of the benchmark ever leave the task that reads them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -130,19 +131,21 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for batch in sliced(batches):
             templates = Templates.of(batch["text"])
-            n_words = templates.words.counts
-            widths = np.repeat(np.minimum(n_words, rule.window_words), n_words)
-            for width in range(rule.min_item_words, rule.window_words + 1):
-                for verbatim, hashes in templates.hashed_windows(width):
-                    found = templates.describe(np.flatnonzero(widths == width), hashes, width, verbatim)
+            for reading in templates.readings():
+                n_tokens = np.diff(reading.offsets)
+                widths = np.repeat(np.minimum(n_tokens, rule.window_words), n_tokens)
+                for width in range(rule.min_item_words, rule.window_words + 1):
+                    found = reading.describe(np.flatnonzero(widths == width), reading.hashed_windows(width), width)
                     owners = found["owner"].to_numpy()
                     yield pa.record_batch(
                         {
                             "window": found["window"],
                             "item_key": batch["row_key"].take(owners),
                             "item_id": batch["item_id"].take(owners),
-                            "item_words": n_words[owners],
+                            "item_words": templates.words.counts[owners],
                             "item_position": found["position"],
+                            "first_word": found["first_word"],
+                            "n_words": found["n_words"],
                             "width": np.full(len(owners), width),
                             "item_values": found["values"],
                             "slots": found["slots"],
@@ -150,8 +153,8 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
                     )
 
     items = benchmark.select(F.col("item_id").cast("long"), row_key("item_id"), whole_text()).distinct()
-    schema = """window long, item_key string, item_id long, item_words long, item_position long, width long,
-        item_values array<long>, slots array<byte>"""
+    schema = """window long, item_key string, item_id long, item_words long, item_position long, first_word long,
+        n_words long, width long, item_values array<long>, slots array<byte>"""
     return map_batches(items, cut, schema)
 
 
@@ -160,12 +163,10 @@ def _document_windows(documents: DataFrame, widths: Sequence[int], sieve: Window
 
     def scan(batches: Batches) -> Batches:
         for batch in sliced(batches):
-            templates = Templates.of(batch["text"])
-            parts = [
-                templates.describe(sieve.passing(hashes), hashes, width, verbatim)
-                for width in widths
-                for verbatim, hashes in templates.hashed_windows(width)
-            ]
+            parts = []
+            for reading, width in product(Templates.of(batch["text"]).readings(), widths):
+                hashes = reading.hashed_windows(width)
+                parts.append(reading.describe(sieve.passing(hashes), hashes, width))
             found = pa.concat_batches(parts).sort_by("owner")
             offsets = np.searchsorted(found["owner"].to_numpy(), np.arange(len(batch) + 1))
             windows = list_array(found.select(["window", "position", "values"]).to_struct_array(), offsets)
@@ -180,7 +181,7 @@ def _leaks(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """The pairs of row and item that `rule` accepts. No collected set is larger than an item has windows."""
     pair = ["row_key", "item_key", "item_id", "item_words"]
     runs = matches.groupBy(*pair, F.expr("position - item_position AS shift")).agg(
-        F.expr("collect_set(struct(item_position, width, size(slots) = 0 AS verbatim)) AS windows"),
+        F.expr("collect_set(struct(first_word, n_words, size(slots) = 0 AS verbatim)) AS windows"),
         F.expr("array_distinct(flatten(collect_set(arrays_zip(slots, item_values, values)))) AS fillings"),
     )
     fillings = F.filter("fillings", lambda filling: filling["slots"] != Slot.PRONOUN.value)
@@ -194,7 +195,7 @@ def _leaks(matches: DataFrame, rule: LeakRule) -> DataFrame:
         "windows",
     )
     trusted = F.filter("windows", lambda window: window["verbatim"] | F.col("consistent"))
-    spans = F.transform(trusted, lambda at: F.sequence(at["item_position"], at["item_position"] + at["width"] - 1))
+    spans = F.transform(trusted, lambda at: F.sequence(at["first_word"], at["first_word"] + at["n_words"] - 1))
     return (
         judged.withColumn("word", F.explode(F.array_distinct(F.flatten(spans))))
         .groupBy(*pair)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import cache
@@ -12,7 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pledgecast.llm.batches import list_array, offsets_of
-from pledgecast.llm.words import Words, code_points, letters_and_digits, odd_constants, window_hashes
+from pledgecast.llm.words import (
+    SEPARATOR,
+    Words,
+    code_points,
+    letters_and_digits,
+    odd_constants,
+    scramble,
+    window_hashes,
+)
 
 
 class Slot(IntEnum):
@@ -25,8 +32,13 @@ class Slot(IntEnum):
     PRONOUN = 4
 
 
-# The English words that fill a slot whatever their case.
+# The English words that fill a slot whatever their case, and those that open sentences without being names.
 SLOT_WORDS = {
+    Slot.LITERAL: """
+        after also although an and answer as at because before but by calculate can did does during each every
+        finally find for from given has how if in is it last later meanwhile next now of on problem question since
+        so suppose that the then there this to today was what when where which while who why with yesterday
+    """,
     Slot.NUMBER: """
         zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
         seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
@@ -44,6 +56,8 @@ SLOT_WORDS = {
 }
 # A window of little but placeholders would match any table of figures or list of names.
 MIN_LITERAL_WORDS = 3
+# The marks that join two words into one value, as in Mary Ann, twenty-five, 3/4 and 9:30.
+JOINERS = " -/:"
 
 
 @cache
@@ -59,16 +73,20 @@ def _is_digit(points: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Templates:
-    """The words of some texts, without case or punctuation, and the slot that each of them fills."""
+    """The words of some texts, without case or punctuation, and the slot that each of them fills.
+
+    `continues` marks the words that belong to the same name, number or unit as the word before.
+    """
 
     words: Words
     slots: np.ndarray
+    continues: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Templates:
         """A word that starts with a digit is a number, and any capitalised word that is not listed a name.
 
-        That makes a name of most words that open a sentence, but it does so alike in every text.
+        That makes a name of many words that open a sentence, but it does so alike in every text.
         """
         points, text_offsets = code_points(texts)
         symbols = letters_and_digits().take(points)
@@ -78,36 +96,70 @@ class Templates:
         words = Words.from_symbols(symbols, text_offsets)
 
         listed, listed_slots = _listed_words()
-        slots = listed_slots[pc.index_in(pa.array(words.hashes), value_set=listed).fill_null(-1).to_numpy()]
+        entries = pc.index_in(pa.array(words.hashes), value_set=listed).fill_null(-1).to_numpy()
+        slots = listed_slots[entries]
         first, second = words.starts, words.starts + 1
         is_capitalised = (symbols[first] != points[first]) & (symbols[second] == points[second])
-        slots[is_capitalised & (slots == Slot.LITERAL)] = Slot.NAME
+        slots[is_capitalised & (entries < 0)] = Slot.NAME
         slots[_is_digit(points[first])] = Slot.NUMBER
-        return cls(words, slots)
 
-    def hashed_windows(self, width: int) -> Iterator[tuple[bool, np.ndarray]]:
-        """`verbatim, hashes` of the window at every word: first as written, and then with placeholders."""
-        yield True, window_hashes(self.words.hashes, width)
+        later = np.flatnonzero((slots[1:] == slots[:-1]) & (slots[1:] != Slot.LITERAL)) + 1
+        gaps = first[later] - 1
+        is_joined = np.isin(points[gaps], list(map(ord, JOINERS))) & (symbols[gaps - 1] != SEPARATOR)
+        continues = np.zeros(len(slots), bool)
+        continues[later] = is_joined & (slots[later] != Slot.PRONOUN) & ~np.isin(later, words.offsets)
+        return cls(words, slots, continues)
+
+    def readings(self) -> tuple[Reading, Reading]:
+        """The texts as written, and then with one placeholder for each value, however many words it has."""
+        hashes, offsets = self.words.hashes, self.words.offsets
+        written = Reading(hashes, np.zeros_like(self.slots), np.arange(len(hashes) + 1), offsets, is_verbatim=True)
+
+        firsts, later = np.flatnonzero(~self.continues), np.flatnonzero(self.continues)
+        values, owners = hashes[firsts], np.searchsorted(firsts, later) - 1
+        np.add.at(values, owners, scramble(hashes[later] + (later - firsts[owners]).astype(np.uint64)))
+        bounds = np.append(firsts, len(hashes))
+        return written, Reading(values, self.slots[firsts], bounds, np.searchsorted(firsts, offsets), is_verbatim=False)
+
+
+@dataclass(frozen=True)
+class Reading:
+    """Some texts as tokens, each a word or the value of a slot.
+
+    Token `i` has the words from `bounds[i]` to `bounds[i + 1]`, and text `i` the tokens from `offsets[i]`
+    to `offsets[i + 1]`.
+    """
+
+    values: np.ndarray
+    slots: np.ndarray
+    bounds: np.ndarray
+    offsets: np.ndarray
+    is_verbatim: bool
+
+    def hashed_windows(self, width: int) -> np.ndarray:
+        """The hash of the window at every token, with placeholders for its slots."""
         placeholders = odd_constants(len(Slot), seed=4).take(self.slots)
-        yield False, window_hashes(np.where(self.slots, placeholders, self.words.hashes), width)
+        return window_hashes(np.where(self.slots, placeholders, self.values), width)
 
-    def describe(self, firsts: np.ndarray, hashes: np.ndarray, width: int, verbatim: bool) -> pa.RecordBatch:
-        """The windows that begin at the words `firsts`, with the values and kinds of their slots.
+    def describe(self, firsts: np.ndarray, hashes: np.ndarray, width: int) -> pa.RecordBatch:
+        """The windows that begin at the tokens `firsts`: the words they cover, and their slots' values and kinds.
 
         Left out are those that run past their text, and templates with no slot or too few other words.
         """
-        owners = np.searchsorted(self.words.offsets, firsts, side="right") - 1
+        owners = np.searchsorted(self.offsets, firsts, side="right") - 1
         places = firsts[:, None] + np.arange(width)
         slots = self.slots.take(places, mode="clip")
-        is_slot = (slots != Slot.LITERAL) & (not verbatim)
+        is_slot = slots != Slot.LITERAL
         n_slots = is_slot.sum(axis=1)
-        is_telling = verbatim | ((n_slots > 0) & (width - n_slots >= MIN_LITERAL_WORDS))
-        values = self.words.hashes.take(places[is_slot], mode="clip").view(np.int64)
+        is_telling = self.is_verbatim | ((n_slots > 0) & (width - n_slots >= MIN_LITERAL_WORDS))
+        values = self.values.take(places[is_slot], mode="clip").view(np.int64)
         windows = {
             "owner": owners,
             "window": hashes[firsts].view(np.int64),
-            "position": firsts - self.words.offsets[owners],
+            "position": firsts - self.offsets[owners],
+            "first_word": self.bounds[firsts] - self.bounds[self.offsets[owners]],
+            "n_words": self.bounds.take(firsts + width, mode="clip") - self.bounds[firsts],
             "values": list_array(values, offsets_of(n_slots)),
             "slots": list_array(slots[is_slot], offsets_of(n_slots)),
         }
-        return pa.record_batch(windows).filter(is_telling & (firsts + width <= self.words.offsets[owners + 1]))
+        return pa.record_batch(windows).filter(is_telling & (firsts + width <= self.offsets[owners + 1]))

@@ -28,6 +28,7 @@ def question(**changes):
     return QUESTION.format_map(repeats | values)
 
 
+WORDY = question(a="Mary Ann Evans", b="Jean-Luc", n="twenty-five", m="two hundred", unit="km")
 PASSAGE = prose("passage", 60)
 BENCHMARK = [(1, question()), (2, PASSAGE), (3, "Which river flows through the capital?"), (4, "Yes, it does.")]
 # Each text with the item found in it, and whether that has other values in its slots.
@@ -38,6 +39,10 @@ CASES = [
     (question().title(), 1, False),
     (question(a="Émile", b="Zoe", n="1,200", m="seven", unit="km", her="his"), 1, True),
     (question(a="Bob", b="Alice"), 1, True),
+    (WORDY, 1, True),
+    (question(a="John Smith", b="Jane Smith", n="3/4", m="2 million", unit="km"), 1, True),
+    (question(a="Mary Ann", b="Tom", c="Ann Mary", n="twenty one", m=2, unit="km"), None, False),
+    (question(a="Ann", b="Tom", n="twenty one", k="twenty two", unit="km"), None, False),
     (question(a="Ann", b="Tom", c="Eve", d="Max", e="Kim", n=1, m=2, k=3, unit="km"), None, False),
     (question(a="Ann", b="Ann", unit="km"), None, False),
     (question(a="Ann", b="Tom", n=5, k=6, unit="km"), None, False),
@@ -78,6 +83,19 @@ def test_words_get_typed_slots():
     assert [Slot(slot).name[:3] for slot in slots] == "NAM LIT NUM UNI LIT PRO LIT NUM LIT LIT NUM".split()
 
 
+@pytest.mark.parametrize(("item", "text"), [(question(), WORDY), (WORDY, question())])
+def test_values_of_other_lengths_cover_the_whole_item(spark, item, text):
+    found = find_contamination(documents(spark, [(1, f"Question {text}")]), corpus.table(spark, [(1, item)], ITEMS))
+    assert rows_of(found.select("coverage", "reparameterised")) == [(1.0, True)]
+
+
+def test_a_value_ends_at_punctuation_and_with_its_text():
+    texts = ["Then Mary Ann saw Tom, Eve and Max", "Kim\nLee had twenty-five, six", "", "7 degrees Celsius"]
+    _, template = Templates.of(pa.array(texts)).readings()
+    lengths = [part.tolist() for part in np.split(np.diff(template.bounds), template.offsets[1:-1])]
+    assert lengths == [[1, 2, 1, 1, 1, 1, 1], [1, 1, 1, 2, 1], [], [1, 2]]
+
+
 def test_the_filter_passes_all_its_windows_and_few_others(spark):
     windows = spark.range(5000).selectExpr("xxhash64(id) AS window")
     sieve = WindowFilter.of(windows, 5000)
