@@ -3,12 +3,15 @@
 Every vector is stored in the partition that a classifier finds most probable. A query goes to its
 several most probable ones, and what it meets there is ranked exactly. How many it needs depends on how
 clustered the data are, so the number is chosen by measuring recall against a full scan.
+
+Copies of one vector tie, and ties go to the smaller id. So however many there are, only the first few
+can be anyone's neighbours, and only those are compared.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.llm.batches import Batches, map_batches, ranges, rows_array
 from pledgecast.llm.routing import Router
+from pledgecast.operators.joins import Lookup
 from pledgecast.operators.ordering import top_per_group
 from pledgecast.sources.scratch import materialize
 
@@ -30,7 +34,7 @@ _FOUND = "query_id long, query_key long, vec_id long, score double, partition in
 class IndexSettings:
     """The bounds and aims of an index.
 
-    The partitions are learned from `sample_rows` vectors, drawn by hash, each linked to `graph_degree`
+    The partitions are learned from `sample_rows` distinct vectors, drawn by hash, each linked to `graph_degree`
     neighbours. `audit_queries` of the queries, drawn likewise, are also answered by a full scan, and a
     search probes the fewest partitions that find the share `target_recall` of their true neighbours.
     A task compares at most about `block_rows` vectors with as many queries.
@@ -71,7 +75,8 @@ class PartitionIndex:
         if dimension is None:
             router = Router(np.zeros((1, 1)), np.zeros(1))
         else:
-            sample = _matrix(_sample(usable, settings.sample_rows)["embedding"], dimension)
+            points = usable.select("embedding", F.xxhash64(F.lit(settings.seed), "embedding").alias("key"))
+            sample = _matrix(_sample(points, settings.sample_rows)["embedding"], dimension)
             n_partitions = max(1, min(settings.partitions, len(sample) // MIN_SAMPLED_PER_PARTITION))
             router = Router.fit(sample, n_partitions, settings.graph_degree, settings.seed)
         placed = _routed(usable, router, 1).withColumn("partition", F.col("partitions")[0]).drop("partitions")
@@ -101,9 +106,11 @@ class PartitionIndex:
         found as often as it occurs. Neither side is broadcast, so both may be of any size.
         """
         queries = materialize(self._usable_queries(queries).dropDuplicates(["vec_id", "key"]), "queries")
-        n_vectors = self._partition_sizes(self.vectors)
+        contenders = _contenders(self.vectors, k)
+        n_vectors = self._partition_sizes(contenders)
         if probes is None:
-            probes = 1 + int(np.searchsorted(self.recall_by_probes(queries, k), self.settings.target_recall))
+            recalls = replace(self, vectors=contenders).recall_by_probes(queries, k)
+            probes = 1 + int(np.searchsorted(recalls, self.settings.target_recall))
             # However small its partitions are, every query must meet k vectors besides itself.
             probes = max(probes, 1 + int(np.searchsorted(np.sort(n_vectors).cumsum(), k + 1)))
         routed = materialize(_routed(queries, self.router, probes), "routed-queries")
@@ -111,7 +118,7 @@ class PartitionIndex:
 
         # A crowded partition is cut into blocks on both sides, and each pair of blocks is a task's group.
         vector_blocks, query_blocks = self._n_blocks(n_vectors), self._n_blocks(self._partition_sizes(visits))
-        stored = self.vectors.withColumn("vector_block", F.pmod("key", vector_blocks))
+        stored = contenders.withColumn("vector_block", F.pmod("key", vector_blocks))
         stored = stored.withColumn("query_block", F.explode(F.sequence(F.lit(0), query_blocks - 1)))
         visits = visits.withColumn("query_block", F.pmod("key", query_blocks))
         visits = visits.withColumn("vector_block", F.explode(F.sequence(F.lit(0), vector_blocks - 1)))
@@ -148,6 +155,21 @@ def _usable(embeddings: DataFrame, seed: int) -> DataFrame:
     return usable.withColumn("key", F.xxhash64(F.lit(seed), "vec_id", "embedding"))
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among a query's `k` nearest.
+
+    Of a vector's copies, the first `2 * k` are enough once no id has more than `k`: a query skips one id.
+    """
+    hashed = vectors.withColumn("content", F.xxhash64("embedding"))
+    counts = hashed.groupBy("content").count()
+    copied = Lookup.computed(counts.where(F.col("count") > 2 * k).select("content"), "content")
+    if copied.is_empty:
+        return vectors
+    of_each_id = top_per_group(copied.join(hashed, "left_semi"), ["embedding", "vec_id"], ["key"], k)
+    firsts = top_per_group(of_each_id, ["embedding"], ["vec_id"], 2 * k).select(*vectors.columns)
+    return copied.join(hashed, "left_anti").select(*vectors.columns).union(materialize(firsts, "first-copies"))
+
+
 def _sample(vectors: DataFrame, n_rows: int) -> pa.Table:
     """The `n_rows` distinct vectors with the smallest keys. Only about twice as many leave their tasks."""
     share = min(1, (2 * n_rows + 100) / max(1, vectors.agg(F.approx_count_distinct("key")).first()[0]))

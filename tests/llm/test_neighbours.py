@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from pledgecast.llm import queries, routing
-from pledgecast.llm.neighbours import IndexSettings, PartitionIndex
+from pledgecast.llm.neighbours import IndexSettings, PartitionIndex, _contenders
 from tests.llm import corpus
 from tests.support import assert_same_rows, read_records, rows_of
 
@@ -69,6 +69,26 @@ def test_probing_everything_is_exact_even_if_a_third_are_copies(spark, as_if_lar
     assert_same_rows(rows_of(index.search(vectors.where("vec_id < 90"), 5, probes=6)), full_scan(rows, range(90), 5))
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_only_the_first_copies_of_a_vector_are_compared(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("as_if_large")
+    copies = [(1, [1.0, 1.0])] * 50 + [(n, [1.0, 1.0]) for n in range(2, 1000)]
+    rows = [*copies, (1000, [3.0, 0.0]), (1001, [0.0, -1.0])]
+    vectors = corpus.table(spark, rows, VECTORS)
+    index = PartitionIndex.build(vectors)
+    assert index.vectors.count() == len(rows)
+    assert sorted(row.vec_id for row in _contenders(index.vectors, 3).collect()) == [1, 1, 1, 2, 3, 4, 1000, 1001]
+    assert_same_rows(rows_of(index.search(vectors, 3)), full_scan(rows, range(1, 1002), 3))
+
+
+def test_copies_do_not_change_the_learned_partitions(spark):
+    rows = list(enumerate(clusters(400).tolist()))
+    copies = [(n, rows[0][1]) for n in range(400, 600)]
+    plain, crowded = (PartitionIndex.build(corpus.table(spark, some, VECTORS)).router for some in (rows, rows + copies))
+    assert plain.n_partitions == 12 and np.array_equal(plain.weights, crowded.weights)
+
+
 def test_odd_rows(spark):
     unusable = [(10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None])]
     unusable += [(14, [1.0, math.nan]), (15, [-math.inf, 1.0])]
