@@ -2,34 +2,36 @@
 
 Handing each group to one task would not survive a group that is most of the table, and one MLlib fit per
 group would not survive many groups. Newton's method needs neither: an iteration is one aggregation over
-all rows, and what comes back is a gradient and a Hessian of a few numbers per group.
+all rows, after which each group's own row solves for its next step. Only a count leaves the executors.
+
+In the working tables, places run from 0 for the intercept. `b<i>` is a proposed standardised weight and
+`a<i>` the last accepted one; `g<i>` is the gradient, and `h<i>_<j>` the upper half of the Hessian.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import reduce
+from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.functions.scores import log_loss, sigmoid
 from pledgecast.operators.features import INTERCEPT
+from pledgecast.operators.joins import Lookup
 from pledgecast.operators.profiling import for_every_column
 from pledgecast.schemas import LABEL
-from pledgecast.sources.scratch import checkpoint, checkpoint_measuring, materialize
+from pledgecast.sources.scratch import checkpoint_measuring, materialize
 
-# Bounds what is broadcast and collected per iteration. More groups are fitted in several shards.
-GROUPS_PER_SHARD = 100_000
 MAX_ITERATIONS = 200
 # A fit is done once the next step promises to lower the objective by less than this.
 CONVERGED_BELOW = 1e-16
 # A fit that ends where the objective bends less than this has run off towards infinity, or lies in a valley.
 FLAT_BELOW = 1e-13
+# A direction in which it bends less than this is lost in rounding, and no step is taken along it.
+SINGULAR_BELOW = 1e-15
 
 
 class ConvergenceError(RuntimeError):
@@ -37,12 +39,7 @@ class ConvergenceError(RuntimeError):
 
 
 def fit_per_group(
-    rows: DataFrame,
-    group: str,
-    columns: Sequence[str],
-    penalty: float = 0.0,
-    groups_per_shard: int = GROUPS_PER_SHARD,
-    max_iterations: int = MAX_ITERATIONS,
+    rows: DataFrame, group: str, columns: Sequence[str], penalty: float = 0.0, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Fit the 0/1 label on `columns` within each `group` that has both labels. No value may be null.
 
@@ -53,25 +50,27 @@ def fit_per_group(
     Both arrays hold nulls where no single finite optimum exists, as with separable labels and no penalty.
     Raises `ConvergenceError` if any fit needs more than `max_iterations`.
     """
-    values = [f"x{place}" for place in range(len(columns))]
-    cells = rows.groupBy(F.col(group).alias("key"), *(F.col(name).alias(x) for name, x in zip(columns, values)))
-    points = materialize(cells.agg(F.count("*").alias("n"), F.avg(LABEL).alias("rate")), "points")
-    summaries = rows.groupBy(F.col(group).alias("key")).agg(
-        F.count("*").alias("n_rows"),
-        F.avg(LABEL).alias("rate"),
-        F.array(*map(F.avg, columns)).alias("center"),
-        F.array(*map(F.stddev_samp, columns)).alias("spread"),
-    )
-    moments, n_groups = checkpoint_measuring(summaries.where("rate > 0 AND rate < 1"), F.count("*"))
-    fit = partial(_fit_shard, values=values, penalty=penalty, max_iterations=max_iterations)
-    if n_groups <= groups_per_shard:
-        return fit(points, moments.toArrow()).withColumnRenamed("key", group)
-
-    n_shards, shards = math.ceil(n_groups / groups_per_shard), []
-    for shard in range(n_shards):
-        is_own = F.pmod(F.xxhash64("key"), F.lit(n_shards)) == shard
-        shards.append(checkpoint(fit(points.where(is_own), moments.where(is_own).toArrow())))
-    return reduce(DataFrame.unionByName, shards).withColumnRenamed("key", group)
+    if max_iterations < 1:
+        raise ValueError("max_iterations must be at least 1")
+    places, values = range(len(columns) + 1), {f"x{i}": name for i, name in enumerate(columns, start=1)}
+    named = rows.select(F.col(group).alias("key"), LABEL, *(F.col(name).alias(x) for x, name in values.items()))
+    cells = named.groupBy("key", *values).agg(F.count("*").alias("n"), F.avg(LABEL).alias("rate"))
+    points = materialize(cells, "points")
+
+    searches, finished = Lookup.computed(_starting_points(named, places), "key"), []
+    state = searches.table.columns
+    fitted, derivatives = _derivatives(places, penalty)
+    carried = [F.first(name).alias(name) for name in state if name != "key"]
+    steps = [*_inverting_hessian(places), *_stepping(places)]
+    for _ in range(max_iterations):
+        totals = reduce(DataFrame.withColumns, fitted, searches.join(points)).groupBy("key").agg(*carried, *derivatives)
+        moved, n_open = checkpoint_measuring(reduce(DataFrame.withColumns, steps, totals), F.count_if("is_open"))
+        finished.append(moved.where("NOT is_open"))
+        if not n_open:
+            return reduce(DataFrame.union, finished).select(F.col("key").alias(group), "n_rows", *_estimates(places))
+        # The table only shrinks, so its first measure remains a bound.
+        searches = replace(searches, table=moved.where("is_open").select(*state))
+    raise ConvergenceError(f"{n_open} fits did not converge in {max_iterations} iterations")
 
 
 def fit_with_errors(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -99,89 +98,78 @@ def fit_recalibration(scored: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _fit_shard(
-    points: DataFrame, moments: pa.Table, values: Sequence[str], penalty: float, max_iterations: int
-) -> DataFrame:
-    """Damped Newton iterations on standardised columns, for all groups of `moments` at once."""
-    spark, width = points.sparkSession, len(values) + 1
-    n_rows, rate = moments["n_rows"].to_numpy(), moments["rate"].to_numpy()
-    center, spread = (_to_matrix(moments[name], len(values)) for name in ("center", "spread"))
-    unit = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
-
-    search = _NewtonSearch(np.log(rate / (1 - rate)), width, penalty)
-    projections, sums = _derivative_columns(values)
-    for _ in range(max_iterations):
-        active = np.flatnonzero(search.is_active)
-        if not active.size:
-            break
-        state = {"center": center, "unit": unit, "beta": search.proposal}
-        known = pa.table({"key": moments["key"], "number": np.arange(len(rate))} | _to_lists(state)).take(active)
-        joined = points.join(F.broadcast(spark.createDataFrame(known)), "key")
-        totals = reduce(DataFrame.withColumns, projections, joined).groupBy("number").agg(sums).toArrow()
-        numbers = totals["number"].to_numpy()
-        search.advance(numbers, _to_matrix(totals["sums"], search.n_sums) / n_rows[numbers, None])
-    if search.is_active.any():
-        raise ConvergenceError(f"{search.is_active.sum()} fits did not converge in {max_iterations} iterations")
-
-    # Standardising is linear, so the same map takes the weights and their covariance back to raw units.
-    to_raw = np.eye(width) * np.insert(unit, 0, 1.0, axis=1)[:, None, :]
-    to_raw[:, 0, 1:] = -center * unit
-    weights = np.einsum("gij,gj->gi", to_raw, search.proposal)
-    variances = np.einsum("gij,gjk,gik->gi", to_raw, search.inverse_hessian, to_raw) / n_rows[:, None]
-    is_constant = np.eye(width) * np.insert(unit == 0, 0, False, axis=1)[:, None, :]
-    is_flat = np.linalg.eigvalsh(search.hessian + is_constant)[:, 0] < FLAT_BELOW
-    weights[is_flat] = variances[is_flat] = np.nan
-    estimates = _to_lists({"weights": weights, "std_errors": np.sqrt(np.maximum(variances, 0.0))})
-    return spark.createDataFrame(pa.table({"key": moments["key"], "n_rows": moments["n_rows"]} | estimates))
-
-
-class _NewtonSearch:
-    """Where each group's search stands. Steps that would raise the objective are halved until they lower it."""
-
-    def __init__(self, intercepts: np.ndarray, width: int, penalty: float) -> None:
-        self.proposal = np.zeros((len(intercepts), width))
-        self.proposal[:, 0] = intercepts
-        self.is_active = np.ones(len(intercepts), dtype=bool)
-        self.hessian, self.inverse_hessian = np.zeros((2, len(intercepts), width, width))
-        self.n_sums = 1 + width + width * width
-        self._accepted = self.proposal.copy()
-        self._objective = np.full(len(intercepts), np.inf)
-        self._ridge = np.array([0.0] + [penalty] * (width - 1))
-
-    def advance(self, groups: np.ndarray, means: np.ndarray) -> None:
-        """Move on, given the mean loss, gradient and flattened Hessian of `groups` at their proposals."""
-        width, beta = len(self._ridge), self.proposal[groups]
-        objective = means[:, 0] + beta**2 @ self._ridge / 2
-        # The allowance keeps summation noise from being taken for an overshoot.
-        overshot = objective > self._objective[groups] * (1 + 1e-10)
-        self.proposal[groups[overshot]] = (beta + self._accepted[groups])[overshot] / 2
-
-        groups, beta, means = groups[~overshot], beta[~overshot], means[~overshot]
-        gradient = means[:, 1 : 1 + width] + beta * self._ridge
-        self.hessian[groups] = means[:, 1 + width :].reshape(-1, width, width) + np.diag(self._ridge)
-        self.inverse_hessian[groups] = np.linalg.pinv(self.hessian[groups], hermitian=True)
-        step = np.einsum("gij,gj->gi", self.inverse_hessian[groups], gradient)
-        self._accepted[groups], self._objective[groups] = beta, objective[~overshot]
-        self.proposal[groups] = beta - step
-        self.is_active[groups] = (step * gradient).sum(axis=1) / 2 > CONVERGED_BELOW
-
-
-def _derivative_columns(values: Sequence[str]) -> tuple[list[dict[str, Column]], Column]:
-    """The projections and the aggregate that give a group's summed loss, gradient and Hessian."""
-    standardised = {x: F.expr(f"({x} - center[{place}]) * unit[{place}]") for place, x in enumerate(values)}
-    inputs = ["1", *values]
-    margin = F.expr(" + ".join(f"beta[{place}] * {x}" for place, x in enumerate(inputs)))
+def _h(i: int, j: int) -> str:
+    return f"h{min(i, j)}_{max(i, j)}"
+
+
+def _parsed(formulas: dict[str, str]) -> dict[str, Column]:
+    return {name: F.expr(formula) for name, formula in formulas.items()}
+
+
+def _starting_points(named: DataFrame, places: range) -> DataFrame:
+    """For each group with both labels: how to standardise its columns, and the model of its rate alone."""
+    summaries = named.groupBy("key").agg(
+        F.count("*").alias("n_rows"),
+        F.avg(LABEL).alias("rate"),
+        *(F.avg(f"x{i}").alias(f"center{i}") for i in places[1:]),
+        *(F.expr(f"coalesce(try_divide(1D, stddev_samp(x{i})), 0D) AS unit{i}") for i in places[1:]),
+    )
+    weights = {f"{kind}{i}": "0D" if i else "ln(rate / (1 - rate))" for kind in "ab" for i in places}
+    start = _parsed(weights | {"lowest": "double('inf')"})
+    return summaries.where("rate > 0 AND rate < 1").withColumns(start).drop("rate")
+
+
+def _derivatives(places: range, penalty: float) -> tuple[list[dict[str, Column]], list[Column]]:
+    """The projections and aggregates that give a group's `objective`, gradient and Hessian at its proposal."""
+    standardised = _parsed({f"x{i}": f"(x{i} - center{i}) * unit{i}" if i else "1D" for i in places})
+    margin = _parsed({"margin": " + ".join(f"b{i} * x{i}" for i in places)})
     fitted = {"p": sigmoid(F.col("margin")), "loss": log_loss(F.col("margin"), F.col("rate"))}
-    gradient = [f"sum(n * (p - rate) * {x})" for x in inputs]
-    # Sorted factors make the two halves of the Hessian the same expressions, which Spark sums once.
-    hessian = [f"sum(n * p * (1 - p) * {' * '.join(sorted(pair))})" for pair in itertools.product(inputs, repeat=2)]
-    sums = F.expr(f"array({', '.join(['sum(n * loss)', *gradient, *hessian])}) AS sums")
-    return [standardised, {"margin": margin}, fitted], sums
 
+    terms = {"objective": "loss"} | {f"g{i}": f"(p - rate) * x{i}" for i in places}
+    terms |= {_h(i, j): f"p * (1 - p) * x{i} * x{j}" for i, j in combinations_with_replacement(places, 2)}
+    means = {name: f"sum(n * {term}) / first(n_rows)" for name, term in terms.items()}
+    for i in places[1:]:
+        means["objective"] += f" + {penalty}D / 2 * pow(first(b{i}), 2)"
+        means[f"g{i}"] += f" + {penalty}D * first(b{i})"
+        # A constant column has no gradient, so any curvature holds its weight at 0.
+        means[_h(i, i)] += f" + if(first(unit{i}) = 0, 1D, {penalty}D)"
+    return [standardised, margin, fitted], [F.expr(mean).alias(name) for name, mean in means.items()]
+
+
+def _inverting_hessian(places: range) -> Iterator[dict[str, Column]]:
+    """Projections that replace the Hessian by its inverse, and say whether the objective `is_flat` in some direction.
 
-def _to_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
+    This is the sweep operator (Goodnight, "A Tutorial on the SWEEP Operator", 1979).
+    """
+    cells = list(combinations_with_replacement(places, 2))
+    yield {"is_flat": F.lit(False)}
+    for k in places:
+        scale = f"if({_h(k, k)} > {SINGULAR_BELOW}, 1 / {_h(k, k)}, 0D)"
+        others = {_h(i, j): f"{_h(i, j)} - {_h(i, k)} * {_h(k, j)} * {scale}" for i, j in cells if k not in (i, j)}
+        own = {_h(i, k): f"-{scale}" if i == k else f"{_h(i, k)} * {scale}" for i in places}
+        yield _parsed(others | own | {"is_flat": f"is_flat OR {scale} = 0"})
+    trace = " + ".join(f"abs({_h(i, i)})" for i in places)
+    yield _parsed({_h(i, j): f"-{_h(i, j)}" for i, j in cells} | {"is_flat": f"is_flat OR {trace} > 1 / {FLAT_BELOW}"})
+
+
+def _stepping(places: range) -> Iterator[dict[str, Column]]:
+    """Projections to the next proposal: a Newton step, or half way back if the last one raised the objective."""
+    steps = {f"step{i}": " + ".join(f"{_h(i, j)} * g{j}" for j in places) for i in places}
+    # The allowance keeps summation noise from being taken for an overshoot.
+    yield _parsed(steps | {"overshot": "objective > lowest * (1 + 1e-10)"})
+    gain = " + ".join(f"step{i} * g{i} / 2" for i in places)
+    yield _parsed(
+        {f"a{i}": f"if(overshot, a{i}, b{i})" for i in places}
+        | {f"b{i}": f"if(overshot, (a{i} + b{i}) / 2, b{i} - step{i})" for i in places}
+        | {"lowest": "if(overshot, lowest, objective)", "is_open": f"overshot OR {gain} > {CONVERGED_BELOW}"}
+    )
 
 
-def _to_lists(matrices: dict[str, np.ndarray]) -> dict[str, pa.Array]:
-    return {name: pa.array(list(matrix), pa.list_(pa.float64()), from_pandas=True) for name, matrix in matrices.items()}
+def _estimates(places: range) -> Iterator[Column]:
+    """`weights` and `std_errors`. Standardising is linear, so one map takes both back to the columns' own units."""
+    to_raw = [{i: f"(-center{i} * unit{i})" if i else "1D" for i in places}, *({i: f"unit{i}"} for i in places[1:])]
+    weights = [" + ".join(f"{row[i]} * b{i}" for i in row) for row in to_raw]
+    variances = [" + ".join(f"{row[i]} * {_h(i, j)} * {row[j]}" for i in row for j in row) for row in to_raw]
+    errors = [f"sqrt(greatest({variance}, 0D) / n_rows)" for variance in variances]
+    for name, formulas in (("weights", weights), ("std_errors", errors)):
+        yield F.array(*(F.when(~F.col("is_flat"), F.expr(formula)) for formula in formulas)).alias(name)

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import functions as F
 
 from pledgecast.models import small_models
 from pledgecast.operators.cleaning import fill_numbers
+from pledgecast.operators.joins import BROADCAST_LIMIT_SETTING
 from pledgecast.operators.splitting import labelled
 from pledgecast.plans import evaluation, models
 from pledgecast.schemas import DOUBLE, INT, LABEL, NUMBER_FEATURES, STRING, layout
@@ -47,14 +49,34 @@ def test_each_country_gets_the_optimum_of_its_own_rows(spark, data_dir):
         assert found == pytest.approx((len(x), optimum.intercept, *optimum.weights), rel=1e-7, abs=1e-14)
 
 
-def test_shards_give_the_same_models(spark):
+def test_groups_too_many_to_broadcast_give_the_same_models(spark, configure):
     rows = spark.range(3000).selectExpr("id % 7 AS market", "id % 11 AS x", f"int(pmod(hash(id), 15) < x) AS {LABEL}")
-    whole, sharded = (
-        small_models.fit_per_group(rows, "market", ["x"], groups_per_shard=size).selectExpr("market", "weights[1]")
-        for size in (7, 3)
-    )
-    assert whole.count() == 7
-    assert_same_rows(rows_of(sharded), rows_of(whole))
+
+    def slopes():
+        return rows_of(small_models.fit_per_group(rows, "market", ["x"]).selectExpr("market", "weights[1]"))
+
+    broadcast = slopes()
+    configure(BROADCAST_LIMIT_SETTING, -1)
+    assert len(broadcast) == 7
+    assert_same_rows(slopes(), broadcast)
+
+
+def test_very_many_groups_are_fitted_without_being_collected(spark, monkeypatch):
+    """In every group, one of three succeeds at x = 0 and two of three at x = 1."""
+    cells = ["id DIV 6 AS g", "id % 6 DIV 3 AS x", "5 AS constant", f"int(id % 3 <= x) AS {LABEL}"]
+    rows = spark.range(6 * 120_000).selectExpr(*cells)
+    with monkeypatch.context() as patch:
+        for way_out in ("collect", "toArrow", "toPandas"):
+            patch.setattr(type(rows), way_out, None)
+        fitted = small_models.fit_per_group(rows, "g", ["x", "constant"])
+    found = fitted.groupBy(*(F.round(F.col("weights")[place], 9) for place in range(3))).count()
+    assert_same_rows(rows_of(found), [(round(-math.log(2), 9), round(math.log(4), 9), 0.0, 120_000)])
+
+
+def test_columns_that_say_the_same_have_no_weights(spark):
+    rows = small_table(spark, [(0, 0), (0, 0), (0, 1), (1, 0), (1, 1), (3, 1), (3, 0)], POINTS)
+    found = small_models.fit_with_errors(rows.selectExpr("*", "3 * x + 1 AS y"), ["x", "y"])
+    assert rows_of(found) == [("intercept", None, None), ("x", None, None), ("y", None, None)]
 
 
 def test_a_first_step_that_overshoots_is_cut_back(spark):
