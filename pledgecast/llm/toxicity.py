@@ -32,6 +32,8 @@ TYPICAL_WORDS = 300
 SMOOTHING_WORDS = 50
 # Passages overlap by half, so any stretch of half this length lies wholly within one.
 PASSAGE_WORDS = TYPICAL_WORDS
+# Texts that are toxic only in part are taken to be this many times rarer than those that are so throughout.
+PASSAGE_RARITY = 10
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,8 @@ class ToxicityModel:
     def predict(self, texts: pa.Array) -> np.ndarray:
         """For each of some texts without nulls, the greatest probability that it or a passage of it is toxic.
 
-        A passage's odds are divided by the number of passages, or length alone would raise false alarms.
+        A passage's odds are divided by `PASSAGE_RARITY` and by the number of passages, or length alone
+        would raise false alarms.
         """
         scores = np.empty(len(texts))
         for rows in arrow.slice_bounds(texts):
@@ -66,7 +69,8 @@ class ToxicityModel:
             stretches = np.append(found.offsets[:-1], starts), np.append(found.offsets[1:], starts + PASSAGE_WORDS)
             chances = self.machine.predict(found.features(self.terms, *stretches))
             scores[rows], parts = np.split(chances, [rows.stop - rows.start])
-            np.maximum.at(scores[rows], owners, parts / (parts + (1 - parts) * np.bincount(owners)[owners]))
+            discounts = PASSAGE_RARITY * np.bincount(owners)[owners]
+            np.maximum.at(scores[rows], owners, parts / (parts + (1 - parts) * discounts))
         return scores
 
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -122,7 +122,7 @@ def test_a_text_scores_as_the_worst_of_itself_and_its_passages(model, monkeypatc
     passages = [*(words[start : start + 300] for start in range(0, n_words - 300, 150)), words[-300:]]
     monkeypatch.setattr(toxicity, "PASSAGE_WORDS", 10_000)
     whole, *parts = model.predict(pa.array(map(" ".join, [words, *passages])))
-    odds = max(parts) / (1 - max(parts)) / len(parts)
+    odds = max(parts) / (1 - max(parts)) / (toxicity.PASSAGE_RARITY * len(parts))
     assert found == pytest.approx(max(whole, odds / (1 + odds)))
 
 
