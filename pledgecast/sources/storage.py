@@ -68,16 +68,28 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def read_small_file(spark: SparkSession, path: str) -> str:
-    """The content of a manifest or settings file."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file at or below `path` is added, removed or rewritten. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    n_files, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{n_files} files, {digest}"
+
+
+def read_small_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file that fits in memory."""
     files, location = locate(spark, path)
     stream = files.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a manifest or settings file."""
+    return read_small_bytes(spark, path).decode()
+
+
 def create_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a new file so that readers see all of it or nothing."""
     files, location = locate(spark, path)
