@@ -11,23 +11,27 @@ can be anyone's neighbours, and only those are compared.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.llm.array_files import read_arrays, write_arrays
 from pledgecast.llm.batches import Batches, map_batches, ranges, rows_array
 from pledgecast.llm.routing import Router
 from pledgecast.operators.joins import Lookup
 from pledgecast.operators.ordering import top_per_group
+from pledgecast.sources import storage
 from pledgecast.sources.scratch import materialize
+from pledgecast.sources.tables import write_parquet
 
 MIN_SAMPLED_PER_PARTITION = 32
 _SCORES_AT_ONCE = 1_000_000
 _FOUND = "query_id long, query_key long, vec_id long, score double, partition int"
+_VECTORS_TABLE, _ROUTER_FILE = "vectors", "router.npz"
 
 
 @dataclass(frozen=True)
@@ -82,6 +86,22 @@ class PartitionIndex:
         placed = _routed(usable, router, 1).withColumn("partition", F.col("partitions")[0]).drop("partitions")
         return cls(materialize(placed, "vector-index"), router, settings)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PartitionIndex:
+        """A saved index, which gives the answers that it gave before. Its vectors stay in their files."""
+        saved = read_arrays(spark, storage.child(path, _ROUTER_FILE))
+        router = Router(saved.pop("weights"), saved.pop("biases"))
+        settings = IndexSettings(**{name: value.item() for name, value in saved.items()})
+        return cls(spark.read.parquet(storage.child(path, _VECTORS_TABLE)), router, settings)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The classifier comes last, so an unfinished one cannot be loaded."""
+        spark = self.vectors.sparkSession
+        if storage.exists(spark, path):
+            raise FileExistsError(path)
+        write_parquet(self.vectors, storage.child(path, _VECTORS_TABLE))
+        write_arrays(spark, storage.child(path, _ROUTER_FILE), **asdict(self.router), **asdict(self.settings))
+
     def recall_by_probes(self, queries: DataFrame, k: int) -> np.ndarray:
         """The share of the audited queries' true `k` nearest that 1, 2, 3, ... probes find."""
         audited = _sample(self._usable_queries(queries), self.settings.audit_queries)

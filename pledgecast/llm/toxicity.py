@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.llm import batches as arrow
+from pledgecast.llm.array_files import read_arrays, write_arrays
 from pledgecast.llm.batches import Batches
 from pledgecast.llm.factorization import FactorizationMachine, Solver, SparseRows
 from pledgecast.llm.words import SEPARATOR, Words, code_points, letters_and_digits, odd_constants, scramble
@@ -56,6 +57,17 @@ class ToxicityModel:
     terms: np.ndarray
     machine: FactorizationMachine
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """A saved model, which gives exactly the scores that it gave before."""
+        saved = read_arrays(spark, path)
+        return cls(saved["terms"], FactorizationMachine(saved["bias"][()], saved["weights"], saved["factors"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that other corpora can be scored without labels or training."""
+        machine = self.machine
+        write_arrays(spark, path, terms=self.terms, bias=machine.bias, weights=machine.weights, factors=machine.factors)
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         """For each of some texts without nulls, the greatest probability that it or a passage of it is toxic.
 
