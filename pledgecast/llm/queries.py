@@ -59,11 +59,15 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     return train_toxicity(documents, load(documents.sparkSession, data_dir, "labels").where(~is_held_out()))
 
 
+def local_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The URI of `TOKENIZER_FILE` in a folder of this machine, by default TOKENIZER_DIR."""
+    return f"file:{Path(tokenizer_dir or os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).absolute()}"
+
+
 def tokenise_and_read_back(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files and describe each document as decoded from them. The folder defaults to TOKENIZER_DIR."""
-    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).absolute()
+    """Write token files with the `local_tokenizer`, and describe each document as decoded from them."""
     path = scratch_path(documents.sparkSession, "tokens")
-    write_token_files(documents, path, f"file:{tokenizer_file}")
+    write_token_files(documents, path, local_tokenizer(tokenizer_dir))
     return read_token_files(documents.sparkSession, path, with_ids=False)
 
 
