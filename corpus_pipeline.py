@@ -3,17 +3,30 @@
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the side tables, and
 works on all that its predecessor kept. All but the last return the columns they were given, extra ones
 included, and no rows give no rows. Texts of any length are processed in full.
+
+`run` keeps its files until the application ends. `build` keeps them for good and can be restarted:
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--tokenizer FILE]
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgecast.llm.build_folder import BuildFolder
 from pledgecast.llm.decontamination import drop_contaminated
 from pledgecast.llm.mixing import plan_mix
 from pledgecast.llm.near_duplicates import drop_near_duplicates
-from pledgecast.llm.queries import load, tokenise_and_read_back, toxicity_model
+from pledgecast.llm.queries import load, local_tokenizer, tokenise_and_read_back, toxicity_model
+from pledgecast.llm.token_files import write_token_files
+from pledgecast.session import build_session
 from pledgecast.sources.scratch import materialize
+from pledgecast.sources.tables import table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +82,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output_dir: str, tokenizer_file: str | None = None) -> dict[str, int]:
+    """Like `run`, but into a lasting folder per stage under `output_dir`; the last holds the token files.
+
+    Started again, it goes on after the last finished stage, and refuses to if an input has changed.
+    Returns the number of documents at the start and after each stage that selects some.
+    """
+    tokenizer_file = tokenizer_file or local_tokenizer()
+    inputs = {name: table_path(data_dir, name) for name in INPUT_TABLES} | {"tokenizer": tokenizer_file}
+    folder = BuildFolder.open(spark, output_dir, inputs)
+
+    *selecting, (encoding, _) = STAGES
+    docs = load(spark, data_dir, "documents")
+    n_documents = {"documents": docs.count()}
+    for name, stage in selecting:
+        docs = folder.table(name, partial(stage, spark, docs, data_dir))
+        n_documents[name] = docs.count()
+    folder.files(encoding, partial(write_token_files, docs, tokenizer_file=tokenizer_file))
+    return n_documents
+
+
+def main() -> None:
+    """`build` from the command line."""
+    parser = ArgumentParser(description="Turn a raw corpus into token files, going on where an earlier run stopped.")
+    parser.add_argument("data_dir", help=f"a folder with the Parquet tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output_dir", help="a new folder, or that of an unfinished build")
+    parser.add_argument("--tokenizer", help="a tokenizers JSON file; by default the byte-level BPE in TOKENIZER_DIR")
+    args = parser.parse_args()
+    with build_session() as spark:
+        for name, count in build(spark, args.data_dir, args.output_dir, args.tokenizer).items():
+            print(f"{name:<16}{count:>16,}")
+
+
+if __name__ == "__main__":
+    main()
