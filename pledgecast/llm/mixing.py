@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame functions alone.
 
-Tokens are words: runs without ASCII whitespace. The mix is made of blocks of equally many tokens.
-A source with target `t` bids `t/1, t/3, t/5, ...` for its first, second and further blocks, and the
-highest bids win. Shards take the winners in that order, so every shard gets whole-number quotas, and
-the first shards alone, however many, are again a Sainte-Laguë apportionment of the targets.
+Tokens are words: runs without ASCII whitespace. Each source's target is divided into blocks of equally
+many tokens, and a last one that holds the rest, so that a source smaller than a block gets its share too.
+A source with target `t` bids `t/1, t/3, t/5, ...` for its first, second and further blocks. Shards take
+the highest bids first, so every shard gets whole-number quotas, and the first shards alone, however
+many, are a Sainte-Laguë apportionment in which no source gets more blocks than its target needs.
 
 Only then are blocks selected. The seed shuffles each source's documents into a stream, which starts
 over when it runs out, and the quotas take its blocks in turn. So no document is repeated before all of
@@ -44,7 +45,8 @@ class Recipe:
     to the sources again and again in code point order, null last. The sources share `budget` times the
     corpus's tokens. No source gives more than `max_epochs` times its size; the others share the excess
     by weight. Without `block_tokens`, blocks have `MAX_BLOCK_TOKENS`, or fewer if an average source would
-    otherwise get under `BLOCKS_PER_SOURCE`. A source misses its target by about a block.
+    otherwise get under `BLOCKS_PER_SOURCE`. Whatever the block size, a source gets its target rounded to
+    whole tokens, and at least one if the target is positive.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (1, 2, 3)
@@ -66,8 +68,8 @@ class Recipe:
 class Mix:
     """A planned mix.
 
-    sources  `source_no, source, source_size, weight, target`
-    quotas   `shard, source_no, first_block, blocks`
+    sources  `source_no, source, source_size, weight, target, stream_end`, the last being the target in whole tokens
+    quotas   `shard, source_no, first_block, blocks`; a source's last block stops at its `stream_end`
     rows     `row_key, repeat, n_rows, doc_id, size, source_no`, one per input row
     spans    `row_key, repeat, n_rows, doc_id, size, source_no, epoch, shard, first_token, tokens`:
              the stretches of documents that fill each shard
@@ -113,21 +115,23 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> Mix:
 
     sources = sized.groupBy("source").agg(F.expr("sum(size * n_rows) AS source_size"))
     limit, budget = recipe.max_epochs * F.col("source_size"), recipe.budget * F.sum("source_size").over(_everyone())
-    sources = checkpoint(_with_targets(_with_weights(sources, recipe.weights), F.col("weight"), limit, budget))
+    sources = _with_targets(_with_weights(sources, recipe.weights), F.col("weight"), limit, budget)
+    sources = checkpoint(sources.selectExpr("*", "if(target > 0, greatest(bigint(round(target)), 1), 0) AS stream_end"))
     n_sources, total = sources.selectExpr("count_if(target > 0)", "coalesce(bigint(round(sum(target))), 0)").first()
     block_tokens = recipe.block_tokens or min(MAX_BLOCK_TOKENS, max(1, total // max(1, n_sources * BLOCKS_PER_SOURCE)))
 
     bidders = sources.selectExpr(
-        "source_no", "target AS votes", f"{recipe.max_epochs} * source_size DIV {block_tokens} AS capacity"
+        "source_no", "target AS votes", f"(stream_end + {block_tokens - 1}) DIV {block_tokens} AS capacity"
     )
-    quotas = checkpoint(sainte_lague(bidders, round(total / block_tokens), recipe.blocks_per_shard))
+    (n_blocks,) = bidders.selectExpr("coalesce(sum(capacity), 0)").first()
+    quotas = checkpoint(sainte_lague(bidders, n_blocks, recipe.blocks_per_shard))
 
     name = F.to_json(F.struct("source")).alias("name")
     numbered = Lookup.stored(sources.select(name, "source_no"), "name").join(sized.select("*", name))
     rows = numbered.selectExpr(
         "row_key", "explode(sequence(1, n_rows)) AS repeat", "n_rows", "doc_id", "size", "source_no"
     )
-    return Mix(block_tokens, sources, quotas, rows, _select_blocks(rows, quotas, block_tokens, recipe))
+    return Mix(block_tokens, sources, quotas, rows, _select_blocks(rows, sources, quotas, block_tokens, recipe))
 
 
 def sainte_lague(bidders: DataFrame, n_blocks: int, blocks_per_shard: int) -> DataFrame:
@@ -179,7 +183,9 @@ def _with_targets(sources: DataFrame, weight: Column, limit: Column, budget: Col
     return levelled.select(*sources.columns, F.least(limit, weight * F.max("level").over(_everyone())).alias("target"))
 
 
-def _select_blocks(rows: DataFrame, quotas: DataFrame, block_tokens: int, recipe: Recipe) -> DataFrame:
+def _select_blocks(
+    rows: DataFrame, sources: DataFrame, quotas: DataFrame, block_tokens: int, recipe: Recipe
+) -> DataFrame:
     """The stretches of documents in the blocks that the quotas take from the seeded streams."""
 
     def blocks_between(first: str, last: str) -> Column:
@@ -187,18 +193,19 @@ def _select_blocks(rows: DataFrame, quotas: DataFrame, block_tokens: int, recipe
 
     shuffled = rows.where("size > 0").withColumn("draw", F.xxhash64(F.lit(recipe.seed), "row_key", "repeat"))
     streams = running_totals(shuffled, ["source_no"], ["draw", "row_key", "repeat"], ["size"])
-    ends = quotas.groupBy("source_no").agg((F.sum("blocks") * block_tokens).alias("stream_end"))
+    ends = sources.select("source_no", "stream_end")
     laps = (
         Lookup.stored(ends, "source_no")
         .join(streams)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .withColumn("start", F.expr("epoch * total_size + running_size - size"))
         .where("start < stream_end")
+        .withColumn("stop", F.expr("least(start + size, stream_end)"))
     )
-    pieces = laps.select("*", blocks_between(f"start DIV {block_tokens}", f"(start + size - 1) DIV {block_tokens}"))
+    pieces = laps.select("*", blocks_between(f"start DIV {block_tokens}", f"(stop - 1) DIV {block_tokens}"))
     granted = quotas.select("source_no", "shard", blocks_between("first_block", "first_block + blocks - 1"))
     first_token = F.expr(f"greatest(block * {block_tokens} - start, 0)")
-    end_token = F.expr(f"least((block + 1) * {block_tokens} - start, size)")
+    end_token = F.expr(f"least((block + 1) * {block_tokens}, stop) - start")
     return (
         pieces.join(granted.hint("merge"), ["source_no", "block"])
         .groupBy(*rows.columns, "epoch", "shard")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -72,12 +73,35 @@ def test_shards_are_filled_by_their_quotas_and_the_seed_picks_the_documents(spar
     assert_follows_default_recipe(report, rows, block_tokens=16)
     assert max(Counter(row["source"] for row in report if row["taken"] % row["size"]).values()) == 1
     filled = mix.spans.groupBy("shard", "source_no").sum("tokens")
-    assert rows_of(filled) == rows_of(mix.quotas.selectExpr("shard", "source_no", "blocks * 16"))
+    granted = mix.quotas.join(mix.sources, "source_no").selectExpr(
+        "shard", "source_no", "least(blocks * 16, bigint(round(target)) - first_block * 16)"
+    )
+    assert rows_of(filled) == rows_of(granted)
+    assert [math.ceil(tokens / 16) for *_, tokens in rows_of(filled)] == [blocks for *_, blocks in rows_of(mix.quotas)]
 
     reseeded = plan_mix(documents(spark, rows), Recipe(block_tokens=16, blocks_per_shard=100, seed=1))
     assert rows_of(reseeded.quotas) == rows_of(mix.quotas) and rows_of(reseeded.report()) != rows_of(mix.report())
 
 
+def test_rare_sources_get_their_whole_targets_beside_a_huge_one(spark):
+    rows = [(n, prose(n, 1_000), "huge") for n in range(50)]
+    rows += [(size, prose(size, size), f"rare{size}") for size in (100, 200, 300, 500)]
+    given = documents(spark, rows)
+    mix = plan_mix(given, Recipe(block_tokens=512))
+    taken = dict(mix.report().groupBy("source").sum("taken").collect())
+    assert taken == {"huge": 47_800, "rare100": 300, "rare200": 600, "rare300": 900, "rare500": 1_500}
+    rare = mix.apply(given).where("source != 'huge'").select("doc_id", "text", "source")
+    assert Counter(rows_of(rare)) == dict.fromkeys(rows[50:], 3)
+
+
+@pytest.mark.parametrize("block_tokens", [7, 512])
+def test_targets_are_met_to_the_word_whatever_the_block_size(spark, block_tokens):
+    rows = [(n, prose(n, 100), source) for n, source in enumerate("abcd")]
+    recipe = Recipe({"a": 149.6, "b": 50.3, "c": 0.1}, budget=0.5, block_tokens=block_tokens)
+    report = plan_mix(documents(spark, rows), recipe).report()
+    assert dict(report.groupBy("source").sum("taken").collect()) == {"a": 150, "b": 50, "c": 1, "d": 0}
+
+
 def test_a_rerun_agrees_however_the_rows_are_partitioned(spark, request):
     given = documents(spark, lopsided_rows())
     first = rows_of(plan_mix(given).report())
