@@ -53,10 +53,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out rows so that the sources, null last, have words in the ratio 1, 2, 3, 1, ...
 
-    A row occurs up to three times, with its id, and one text per source may be cut short. Rows without
-    words are left out. Repeated rows and rows without an id each count.
+    A row occurs up to three times, with its id, and always whole. A source thus misses its share by up
+    to half a text, or by more if its first text, which always stays, is over twice that share. Rows
+    without words are left out. Repeated rows and rows without an id each count.
     """
-    return plan_mix(docs).apply(docs)
+    return plan_mix(docs).apply(docs, whole_texts=True)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -71,8 +71,8 @@ class Mix:
     sources  `source_no, source, source_size, weight, target, stream_end`, the last being the target in whole tokens
     quotas   `shard, source_no, first_block, blocks`; a source's last block stops at its `stream_end`
     rows     `row_key, repeat, n_rows, doc_id, size, source_no`, one per input row
-    spans    `row_key, repeat, n_rows, doc_id, size, source_no, epoch, shard, first_token, tokens`:
-             the stretches of documents that fill each shard
+    spans    `row_key, repeat, n_rows, doc_id, size, source_no, epoch, start, shard, first_token, tokens`:
+             the stretches of documents that fill each shard; `start` is the document's place in its stream
     """
 
     block_tokens: int
@@ -87,12 +87,16 @@ class Mix:
         rows = Lookup.stored(self.sources, "source_no").join(self.rows).join(taken, ["row_key", "repeat"], "left")
         return rows.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
 
-    def apply(self, documents: DataFrame) -> DataFrame:
+    def apply(self, documents: DataFrame, whole_texts: bool = False) -> DataFrame:
         """The planned `documents` with all their columns, each as often as the mix takes it.
 
         A text that is taken in part ends after its last taken word, and `n_chars`, if present, follows.
+        With `whole_texts` it is instead taken whole if at least half of it is planned, and else left out,
+        which brings its source nearest the target. A source's first text always stays, so that none vanishes.
         """
-        copies = self.spans.groupBy("row_key", "repeat", "epoch", "n_rows", "size").agg(F.sum("tokens").alias("tokens"))
+        copies = self.spans.groupBy("row_key", "repeat", "start", "n_rows", "size").agg(F.sum("tokens").alias("tokens"))
+        if whole_texts:
+            copies = copies.where("2 * tokens >= size OR start = 0").withColumn("tokens", F.col("size"))
         copies = materialize(copies.selectExpr("row_key", "n_rows", "int(nullif(tokens, size)) AS cut"), "mix-copies")
         taken = apply_decisions(documents, row_key("doc_id", "source"), copies)
         text = F.array_join(F.slice(F.split("row.text", _WORD_END), 1, F.col("cut")), "")
@@ -208,6 +212,6 @@ def _select_blocks(
     end_token = F.expr(f"least((block + 1) * {block_tokens}, stop) - start")
     return (
         pieces.join(granted.hint("merge"), ["source_no", "block"])
-        .groupBy(*rows.columns, "epoch", "shard")
+        .groupBy(*rows.columns, "epoch", "start", "shard")
         .agg(F.min(first_token).alias("first_token"), F.sum(end_token - first_token).alias("tokens"))
     )
