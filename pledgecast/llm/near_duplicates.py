@@ -185,12 +185,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 def _unsettled_nodes(buckets: DataFrame, components: Lookup) -> Lookup:
     """`node, component, weight` for buckets that span components; `weight` counts the component's such nodes.
 
-    The two members of a smallest bucket have been compared, which settles it either way.
+    The two members of a smallest bucket have been compared, which settles it either way. Near copies meet
+    in hundreds of buckets but under few pivots, so buckets with the same pivot are judged as one. That can
+    only add nodes, and the prefix filter is exact on any of them.
     """
-    members = components.join(buckets.where("size > 2").select("node", "bucket"), "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    spanning = members.groupBy("bucket").agg(F.expr(_SPANS)).where("spans")
-    nodes = Lookup.computed(spanning.select("bucket"), "bucket").join(members, "left_semi")
+    members = materialize(buckets.where("size > 2").select("node", "pivot").distinct(), "members")
+    members = components.join(members, "left").withColumn("component", F.coalesce("component", "node"))
+    spanning = members.groupBy("pivot").agg(F.expr(_SPANS)).where("spans")
+    nodes = Lookup.computed(spanning.select("pivot"), "pivot").join(members, "left_semi")
     nodes = materialize(nodes.select("node", "component").distinct(), "unsettled")
     weights = Lookup.computed(nodes.groupBy("component").agg(F.count("*").alias("weight")), "component")
     return Lookup.computed(weights.join(nodes), "node")

@@ -11,6 +11,7 @@ from pledgecast.llm import near_duplicates, queries
 from pledgecast.llm.components import connected_components
 from pledgecast.llm.minhash import TensoredBanding
 from pledgecast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from pledgecast.operators.joins import Lookup
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 from tests.support import in_order, rows_of
@@ -102,6 +103,26 @@ def test_neither_a_shared_passage_nor_a_large_group_yields_pairs(spark):
     assert near_duplicates._pairs_across(sets, 75).count() == 0
 
 
+def test_a_family_is_not_looked_up_once_for_each_bucket_that_it_shares(spark, monkeypatch):
+    """Two families of 50 each meet in 200 buckets. Only node 49 is not yet linked to its family."""
+    buckets = spark.range(100 * 200).selectExpr(
+        "id DIV 50 AS bucket", "id % 100 AS node", "id % 100 DIV 50 * 50 AS pivot", "50 AS size"
+    )
+    linked = spark.range(100).where("id != 49").selectExpr("id AS node", "id DIV 50 * 50 AS component")
+    join, joined = Lookup.join, []
+
+    def recorded_join(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(Lookup, "join", recorded_join)
+    unsettled = near_duplicates._unsettled_nodes(buckets, Lookup.stored(linked, "node"))
+    assert rows_of(unsettled.table.select("node", "component", "weight")) == in_order(
+        [*((node, 0, 49) for node in range(49)), (49, 49, 1)]
+    )
+    assert max(rows.count() for rows in joined) <= 100
+
+
 def test_components_of_a_graph_that_needs_many_tasks(spark):
     chance = random.Random(1)
     path = chance.sample(range(300), 300)
