@@ -75,3 +75,17 @@ def test_leaving_out_idle_slots_changes_no_fit_and_leaves_no_files(spark, monkey
         assert found.weights == pytest.approx(expected.weights, abs=1e-9)
         assert (found.intercept, found.objective) == pytest.approx((expected.intercept, expected.objective), abs=1e-9)
     assert not list(Path(scratch_path(spark, "probe").removeprefix("file:")).parent.glob("vectors-*"))
+
+
+@pytest.mark.parametrize("settings", [{}, {"fit_intercept": False}, {"standardise": False}])
+def test_terms_that_cannot_overcome_the_l1_penalty_are_listed_but_not_sent(spark, monkeypatch, widths, settings):
+    """Without standardising, being rare does not bound a term's slope, so all are sent."""
+    trial = Trial(replace(SHORT_FIT.converged(0.12, mix=0.5), tolerance=1e-12, **settings))
+    with open_workbench(campaigns_with_own_words(spark, 1500, 1), [trial]) as bench:
+        expected = bench.fit(trial)
+        monkeypatch.setattr(training, "MAX_IDLE_SLOTS", 0)
+        found = bench.fit(trial)
+    assert widths == [1501 + N_OTHER_FEATURES, (1 if trial.definition.standardise else 1501) + N_OTHER_FEATURES]
+    assert found.n_features == expected.n_features and expected.weights.any()
+    assert found.weights == pytest.approx(expected.weights, abs=1e-6)
+    assert found.objective == pytest.approx(expected.objective, abs=1e-10)
