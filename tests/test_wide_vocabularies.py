@@ -63,6 +63,13 @@ def test_an_early_year_is_fitted_without_the_words_of_later_ones(spark, widths):
     assert sorted(widths) == [100 + N_OTHER_FEATURES, 40_100 + N_OTHER_FEATURES]
 
 
+def test_a_small_share_is_fitted_without_the_words_of_larger_ones(spark, widths):
+    curve = experiments.learning_curve(campaigns_with_own_words(spark, 200, 300), SHORT_FIT, percents=(10, 80))
+    sizes = sorted(curve.select("n_train", "n_features").collect())
+    assert sorted(widths) == [n_features for _, n_features in sizes]
+    assert all(n_features == 300 * n_train + 1 + N_OTHER_FEATURES for n_train, n_features in sizes)
+
+
 def test_leaving_out_idle_slots_changes_no_fit_and_leaves_no_files(spark, monkeypatch, widths):
     settings = [{}, {"standardise": False}, {"feature_groups": ["numbers"]}, {"feature_groups": []}]
     trials = [Trial(replace(SHORT_FIT, max_iterations=5, **each), "goal < 2") for each in settings]
